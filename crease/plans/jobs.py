@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import auction, batting, bowling, players, teams
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from crease.operators import auction, batting, bowling, ingest, players, quality, teams
 from crease.sources.sinks import run_folder
-from crease.sources.tables import Tables
+from crease.sources.tables import Tables, read_table
 from crease.sources.tables import describe_tables as _describe_tables
 
 DEFAULT_TEAM_ID = 2
@@ -254,3 +257,74 @@ def top_players_by_role(spark: SparkSession, location: str) -> DataFrame:
 
 def describe_tables(spark: SparkSession, location: str) -> DataFrame:
     return _describe_tables(spark, location)
+
+
+# Data quality ---------------------------------------------------------------------------------
+
+def referential_integrity_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.referential_integrity_report(_t(spark, location))
+
+
+def name_collision_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.name_collision_report(_t(spark, location))
+
+
+def late_delivery_audit(spark: SparkSession, location: str) -> DataFrame:
+    return quality.late_delivery_audit(_t(spark, location))
+
+
+def clean_players(spark: SparkSession, location: str) -> DataFrame:
+    """Writes the cleaned player table and the failed-check counts; returns the table."""
+    folder = run_folder(spark, "clean_players")
+    cleaned = quality.clean_players(_t(spark, location))
+    cleaned.write.mode("overwrite").parquet(f"{folder}/players")
+    published = spark.read.schema(cleaned.schema).parquet(f"{folder}/players")
+    quality.failed_check_counts(published).write.mode("overwrite").parquet(f"{folder}/failed_checks")
+    return published
+
+
+# Ingest and publish ---------------------------------------------------------------------------
+
+def _publish(spark: SparkSession, job: str, checked: ingest.Checked) -> DataFrame:
+    folder = run_folder(spark, job)
+    return ingest.publish(checked, f"{folder}/clean", f"{folder}/quarantine")
+
+
+def ingest_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    return _publish(spark, "ingest_deliveries", ingest.ingest_deliveries(_t(spark, location)))
+
+
+def ingest_dismissals(spark: SparkSession, location: str) -> DataFrame:
+    return _publish(spark, "ingest_dismissals", ingest.ingest_dismissals(_t(spark, location)))
+
+
+def ingest_extras(spark: SparkSession, location: str) -> DataFrame:
+    return _publish(spark, "ingest_extras", ingest.ingest_extras(_t(spark, location)))
+
+
+def ingest_squads(spark: SparkSession, location: str) -> DataFrame:
+    return _publish(spark, "ingest_squads", ingest.ingest_squads(_t(spark, location)))
+
+
+def upsert_match_results(spark: SparkSession, location: str) -> DataFrame:
+    """Merges the match sheets in two loads, first publications then corrections, and merges
+    the first load again to show that a replayed load changes nothing."""
+    versions = read_table(spark, location, "match_info")
+    order = Window.partitionBy("match_id").orderBy("updated_at")
+    ranked = versions.withColumn("_n", F.row_number().over(order))
+    first = ranked.where(F.col("_n") == 1).drop("_n")
+    corrections = ranked.where(F.col("_n") > 1).drop("_n")
+    return ingest.upsert_match_results(spark, [first, corrections, first], run_folder(spark, "upsert_match_results"))
+
+
+def career_batting_totals_merge(spark: SparkSession, location: str) -> DataFrame:
+    """Merges the delivery log year of arrival by year of arrival into the career totals."""
+    raw = read_table(spark, location, "ball_by_ball")
+    batches = ingest.batches_by_arrival_year(raw)
+    return ingest.career_batting_totals_merge(spark, batches, run_folder(spark, "career_batting_totals_merge"))
+
+
+def delivery_fact_table(spark: SparkSession, location: str) -> DataFrame:
+    """Publishes the fact table partitioned by season and returns it read back."""
+    fact = ingest.delivery_fact_table(_t(spark, location))
+    return ingest.write_by_season(fact, run_folder(spark, "delivery_fact_table"))

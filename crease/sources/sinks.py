@@ -93,3 +93,18 @@ class VersionedTable:
         the lineage of the merge that produced it."""
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(version))
         return self.spark.read.schema(self.schema).parquet(self.path(version))
+
+
+class AppendLog(VersionedTable):
+    """An append-only table kept as one immutable part per batch number.
+
+    Part ``n`` holds only the rows batch ``n`` added; the table as of batch ``n`` is the union of
+    the committed parts up to ``n``. Each batch writes only its own rows (no rewrite of what is
+    already stored), and rewriting part ``n`` on a retry replaces it with the same rows.
+    """
+
+    def read(self, at_most: int | None = None) -> tuple[int, DataFrame]:
+        parts = [v for v in self.versions() if at_most is None or v <= at_most]
+        if not parts:
+            return 0, self.spark.createDataFrame([], self.schema)
+        return parts[-1], self.spark.read.schema(self.schema).parquet(*[self.path(v) for v in parts])
