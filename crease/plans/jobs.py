@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crease.operators import auction, batting, bowling, ingest, players, quality, teams
+from crease.operators import approx, auction, batting, bowling, graph, ingest, players, quality, teams
 from crease.sources.sinks import run_folder
 from crease.sources.tables import Tables, read_table
 from crease.sources.tables import describe_tables as _describe_tables
@@ -328,3 +328,23 @@ def delivery_fact_table(spark: SparkSession, location: str) -> DataFrame:
     """Publishes the fact table partitioned by season and returns it read back."""
     fact = ingest.delivery_fact_table(_t(spark, location))
     return ingest.write_by_season(fact, run_folder(spark, "delivery_fact_table"))
+
+
+# Approximate aggregates -----------------------------------------------------------------------
+
+def approx_distinct_batters_per_venue(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_distinct_batters_per_venue(_t(spark, location))
+
+
+def approx_innings_total_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_innings_total_quantiles(_t(spark, location))
+
+
+def approx_most_active_batters(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_most_active_batters(_t(spark, location))
+
+
+# Graphs ---------------------------------------------------------------------------------------
+
+def dismissal_network_rank(spark: SparkSession, location: str) -> DataFrame:
+    return graph.dismissal_network_rank(_t(spark, location))
