@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crease.operators.batting import batting_consistency
 from crease.operators.bowling import bowler_named_wickets
 from crease.operators.players import career_runs
+from crease.sources.sinks import checkpointed
 from crease.sources.tables import Tables
 
 ROLES = ["batter", "bowler", "all-rounder"]
@@ -132,6 +133,9 @@ def squad_budget_by_role(
         .withColumn("value", F.col("score") / F.col("price"))
         .select("role", "player_id", "price", "value")
     )
+    # Each role's pick reads the valued players; checkpointing them (one row per player) to the
+    # shared folder computes the scores once instead of once per role.
+    valued = checkpointed(valued)
     picks = None
     for role, quota in quotas.items():
         best = valued.where(F.col("role") == role).orderBy(F.desc("value"), "player_id").limit(quota)

@@ -3,7 +3,7 @@
 The stationary score is found by power iteration expressed as DataFrame joins and aggregations,
 so both the edge list and the score vector stay distributed: each step joins the scores to the
 edges on the source player, sums the contributions per target player and adds the teleport and
-dangling-node shares. Every few steps the score vector is checkpointed to the cluster's shared
+dangling-node shares. Every step the score vector is checkpointed to the cluster's shared
 checkpoint folder, which cuts the growing lineage and lets a lost executor recompute from there.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.bowling import credited_dismissals
-from crease.sources.sinks import shared_folder
+from crease.sources.sinks import checkpointed
 from crease.sources.tables import Tables
 
 
@@ -27,14 +27,6 @@ def dismissal_edges(t: Tables) -> DataFrame:
     )
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once."""
-    cached = df.persist()
-    done = cached.checkpoint()
-    cached.unpersist()
-    return done
-
-
 def stationary_scores(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, max_iterations: int = 1000, check_every: int = 5
 ) -> DataFrame:
@@ -47,17 +39,15 @@ def stationary_scores(
     previous vector once per step, and normalises y to sum 1 at the end. It stops when the
     largest relative change over ``check_every`` steps is below ``tolerance``.
     """
-    spark = edges.sparkSession
-    shared_folder(spark)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     # Transitions and nodes are hash-partitioned on the player they are joined on; checkpointed
     # DataFrames keep that partitioning, so each step shuffles only the per-target sums.
-    transitions = _materialise(
+    transitions = checkpointed(
         edges.join(out_weight, "src")
         .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"))
         .repartition("src")
     )
-    nodes = _materialise(
+    nodes = checkpointed(
         edges.select(F.col("src").alias("player_id"))
         .union(edges.select(F.col("dst").alias("player_id")))
         .distinct()
@@ -84,7 +74,7 @@ def stationary_scores(
             )
         # Materialising every step keeps each plan one step deep; a deeper chain costs more to
         # re-plan after each stage than the step itself costs to run.
-        y = _materialise(y)
+        y = checkpointed(y)
         if step % check_every == 0:
             change = (
                 y.alias("a").join(previous.alias("b"), "player_id")

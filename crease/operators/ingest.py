@@ -234,11 +234,23 @@ def career_batting_totals_merge(spark: SparkSession, batches: list[DataFrame], s
     return totals
 
 
-def batches_by_arrival_year(raw_deliveries: DataFrame) -> list[DataFrame]:
-    """Split the delivery log into batches by the calendar year it reached the log."""
-    year = F.year("ingested_at")
-    years = sorted(r[0] for r in raw_deliveries.select(year.alias("y")).distinct().collect() if r[0] is not None)
-    return [raw_deliveries.where(year == y) for y in years] + [raw_deliveries.where(F.col("ingested_at").isNull())]
+def batches_by_arrival(raw_deliveries: DataFrame, windows: int = 4) -> list[DataFrame]:
+    """Split the delivery log into ``windows`` batches covering equal spans of arrival time, in
+    arrival order (rows without an arrival time come last)."""
+    bounds = raw_deliveries.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
+    if bounds.lo is None:
+        return [raw_deliveries]
+    step = (bounds.hi - bounds.lo) / windows
+    cuts = [bounds.lo + step * i for i in range(1, windows)]
+    arrived = F.col("ingested_at")
+    batches, previous = [], None
+    for cut in cuts:
+        upper = arrived < F.lit(cut)
+        batches.append(raw_deliveries.where(upper if previous is None else upper & (arrived >= F.lit(previous))))
+        previous = cut
+    batches.append(raw_deliveries.where(arrived >= F.lit(previous)) if previous is not None else raw_deliveries.where(arrived.isNotNull()))
+    batches.append(raw_deliveries.where(arrived.isNull()))
+    return batches
 
 
 # --------------------------------------------------------------------------------------------

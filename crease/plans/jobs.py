@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crease.operators import approx, auction, batting, bowling, graph, ingest, players, quality, teams
+from crease.operators import approx, auction, batting, bowling, graph, ingest, models, players, quality, teams
 from crease.sources.sinks import run_folder
 from crease.sources.tables import Tables, read_table
 from crease.sources.tables import describe_tables as _describe_tables
@@ -318,9 +318,9 @@ def upsert_match_results(spark: SparkSession, location: str) -> DataFrame:
 
 
 def career_batting_totals_merge(spark: SparkSession, location: str) -> DataFrame:
-    """Merges the delivery log year of arrival by year of arrival into the career totals."""
+    """Merges the delivery log into the career totals in four batches of arrival time."""
     raw = read_table(spark, location, "ball_by_ball")
-    batches = ingest.batches_by_arrival_year(raw)
+    batches = ingest.batches_by_arrival(raw)
     return ingest.career_batting_totals_merge(spark, batches, run_folder(spark, "career_batting_totals_merge"))
 
 
@@ -348,3 +348,13 @@ def approx_most_active_batters(spark: SparkSession, location: str) -> DataFrame:
 
 def dismissal_network_rank(spark: SparkSession, location: str) -> DataFrame:
     return graph.dismissal_network_rank(_t(spark, location))
+
+
+# Learned models -------------------------------------------------------------------------------
+
+def win_probability_model(spark: SparkSession, location: str) -> DataFrame:
+    return models.win_probability_model(_t(spark, location))
+
+
+def player_role_clusters(spark: SparkSession, location: str) -> DataFrame:
+    return models.player_role_clusters(_t(spark, location))

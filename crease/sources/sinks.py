@@ -108,3 +108,16 @@ class AppendLog(VersionedTable):
         if not parts:
             return 0, self.spark.createDataFrame([], self.schema)
         return parts[-1], self.spark.read.schema(self.schema).parquet(*[self.path(v) for v in parts])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared checkpoint folder.
+
+    Cuts the lineage (a lost executor recomputes from the checkpoint, not from the sources) and,
+    because the rows are cached while the checkpoint is written, runs the plan only once.
+    """
+    shared_folder(df.sparkSession)
+    cached = df.persist()
+    done = cached.checkpoint()
+    cached.unpersist()
+    return done
