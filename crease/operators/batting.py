@@ -414,17 +414,47 @@ FROM bi LEFT JOIN m ON m.match_id = bi.match_id WHERE bi.runs >= 50
 
 def rolling_batting_form(t: Tables, window_innings: int = 5) -> DataFrame:
     """Each batter's mean runs over the current and up to four previous innings, at every
-    innings, ordered by match date, match id and innings number."""
+    innings, ordered by match date, match id and innings number.
+
+    A batter who bats in a large share of all matches must not become one window partition, so
+    no step groups by batter alone over innings:
+
+    1. each innings gets its position in the batter's career from per-day counts: a running sum
+       over the batter's match days (a group no longer than the calendar, whatever the data size)
+       plus the innings' place within its day;
+    2. each innings adds its runs to the windows of itself and the next ``window_innings - 1``
+       innings (an explode of five keys), and a plain aggregation per (batter, position) gives
+       each window's mean and size; every group holds at most five rows.
+    """
     innings = with_match(batter_innings(t), t, "match_date", how="left")
-    history = (
-        Window.partitionBy("striker")
-        .orderBy("match_date", "match_id", "innings_no")
-        .rowsBetween(-(window_innings - 1), Window.currentRow)
+    day_order = Window.partitionBy("striker").orderBy("match_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = (
+        innings.groupBy("striker", "match_date")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            F.col("striker").alias("_day_striker"),
+            F.col("match_date").alias("_day"),
+            (F.sum("_n").over(day_order) - F.col("_n")).alias("_before"),
+        )
+    )
+    within_day = Window.partitionBy("striker", "match_date").orderBy("match_id", "innings_no")
+    same_day = (F.col("striker") == F.col("_day_striker")) & F.col("match_date").eqNullSafe(F.col("_day"))
+    placed = (
+        innings.join(days, same_day)
+        .drop("_day_striker", "_day")
+        .withColumn("_pos", F.col("_before") + F.row_number().over(within_day))
+    )
+    windows = (
+        placed.select(
+            "striker", "runs",
+            F.explode(F.sequence(F.col("_pos"), F.col("_pos") + (window_innings - 1))).alias("_pos"),
+        )
+        .groupBy("striker", "_pos")
+        .agg(F.avg("runs").alias("form_runs"), F.count(F.lit(1)).cast("int").alias("innings_in_window"))
     )
-    return innings.select(
+    return placed.join(windows, ["striker", "_pos"]).select(
         F.col("striker").alias("player_id"), "match_id", "innings_no", "match_date", "runs",
-        F.avg("runs").over(history).alias("form_runs"),
-        F.count(F.lit(1)).over(history).cast("int").alias("innings_in_window"),
+        "form_runs", "innings_in_window",
     )
 
 
