@@ -85,11 +85,17 @@ def bowler_named_wickets(t: Tables) -> DataFrame:
     )
 
 
-def bowler_distinct_wickets(t: Tables) -> DataFrame:
-    """Per bowler: distinct deliveries on which they took a wicket naming a player."""
+def bowler_distinct_wickets(t: Tables, short_key: bool = False) -> DataFrame:
+    """Per bowler: distinct deliveries on which they took a wicket naming a player.
+
+    ``short_key=True`` counts distinct (match_id, innings_no, ball_id) instead, as the original
+    script did, so two wickets in one innings on the same ball number of different overs count
+    once.
+    """
+    key = ["match_id", "innings_no", "ball_id"] if short_key else DELIVERY_KEY
     return (
         credited_dismissals(t, named_only=True)
-        .select(*DELIVERY_KEY, "bowler")
+        .select(*key, "bowler")
         .distinct()
         .groupBy(F.col("bowler").alias("player_id"))
         .agg(F.count(F.lit(1)).alias("total_wickets"))
@@ -126,15 +132,20 @@ GROUP BY bs.bowling_skill
 # Venue rankings
 
 
-def bowler_venue_totals(t: Tables) -> DataFrame:
+def bowler_venue_totals(t: Tables, short_key: bool = False) -> DataFrame:
     """Per (venue name, bowler): wickets naming a player on their deliveries, distinct matches
-    bowled at that venue name, and their ratio; wicketless bowlers stay with 0."""
-    named = t.dismissals.where(F.col("player_out").isNotNull()).groupBy(*DELIVERY_KEY).agg(
+    bowled at that venue name, and their ratio; wicketless bowlers stay with 0.
+
+    ``short_key=True`` matches dismissals on (match_id, ball_id) only, as the original script
+    did, crediting a bowler with every named dismissal on that ball number of the match.
+    """
+    key = ["match_id", "ball_id"] if short_key else DELIVERY_KEY
+    named = t.dismissals.where(F.col("player_out").isNotNull()).groupBy(*key).agg(
         F.count(F.lit(1)).alias("outs")
     )
     per_match = (
         t.deliveries.select(*DELIVERY_KEY, "bowler")
-        .join(named, DELIVERY_KEY, "left")
+        .join(named, key, "left")
         .groupBy("match_id", "bowler")
         .agg(F.coalesce(F.sum("outs"), F.lit(0)).cast("long").alias("outs"))
     )
@@ -148,24 +159,24 @@ def bowler_venue_totals(t: Tables) -> DataFrame:
     )
 
 
-def _ranked_bowlers(t: Tables, rank_fn) -> DataFrame:
+def _ranked_bowlers(t: Tables, rank_fn, short_key: bool) -> DataFrame:
     by_venue = Window.partitionBy("venue_name").orderBy(F.desc("avg_wickets"))
     return (
-        bowler_venue_totals(t)
+        bowler_venue_totals(t, short_key)
         .select("venue_name", "bowler_id", "avg_wickets", rank_fn().over(by_venue).cast("int").alias("bowler_rank"))
         .orderBy("venue_name", "bowler_rank", "bowler_id")
     )
 
 
-def bowler_venue_rank(t: Tables) -> DataFrame:
+def bowler_venue_rank(t: Tables, short_key: bool = False) -> DataFrame:
     """Bowlers ranked at each venue name by wickets per match bowled there; ties share a rank
-    and leave a gap."""
-    return _ranked_bowlers(t, F.rank)
+    and leave a gap. ``short_key`` is passed to ``bowler_venue_totals``."""
+    return _ranked_bowlers(t, F.rank, short_key)
 
 
-def bowler_venue_dense_rank(t: Tables) -> DataFrame:
+def bowler_venue_dense_rank(t: Tables, short_key: bool = False) -> DataFrame:
     """As ``bowler_venue_rank`` but ties leave no gap."""
-    return _ranked_bowlers(t, F.dense_rank)
+    return _ranked_bowlers(t, F.dense_rank, short_key)
 
 
 _BOWLER_VENUE_TOTALS_SQL = CLEAN_VIEWS_SQL + """,

@@ -255,12 +255,13 @@ WHERE coalesce(r.runs, 0) >= 200 AND wk.wickets >= 15
 """
 
 
-def elite_all_rounders(t: Tables, min_runs: int = 500, min_wickets: int = 25) -> DataFrame:
-    """Players who batted and took wickets, with high career runs and distinct wicket deliveries."""
+def elite_all_rounders(t: Tables, min_runs: int = 500, min_wickets: int = 25, short_key: bool = False) -> DataFrame:
+    """Players who batted and took wickets, with high career runs and distinct wicket deliveries
+    (``short_key`` is passed to ``bowler_distinct_wickets``)."""
     return (
         t.player.select("player_id", "player_name")
         .join(career_runs(t), "player_id")
-        .join(bowler_distinct_wickets(t), "player_id")
+        .join(bowler_distinct_wickets(t, short_key), "player_id")
         .where((F.col("total_runs") >= min_runs) & (F.col("total_wickets") >= min_wickets))
         .select("player_id", "player_name", "total_runs", "total_wickets")
         .orderBy(F.desc("total_runs"), F.desc("total_wickets"), "player_id")

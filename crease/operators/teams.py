@@ -116,20 +116,39 @@ GROUP BY v.venue_name
 # Season totals and year over year
 
 
-def team_season_totals(t: Tables) -> DataFrame:
-    """Runs off the bat (extras excluded) and wickets lost (dismissal rows naming a player) per
-    batting team and season year."""
-    named = t.dismissals.where(F.col("player_out").isNotNull()).groupBy(*DELIVERY_KEY).agg(
-        F.count(F.lit(1)).alias("outs")
+def short_key_outs(t: Tables) -> DataFrame:
+    """Dismissal rows per (match_id, ball_id): all rows and those naming a player.
+
+    Used to reproduce the original script, which matched dismissals to deliveries on the match
+    and ball number only; pre-aggregating gives its fan-out arithmetically instead of by a
+    many-to-many join.
+    """
+    return t.dismissals.groupBy("match_id", "ball_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("player_out").alias("outs")
     )
-    per_match = (
-        t.deliveries.select(*DELIVERY_KEY, "team_batting", "runs_scored")
-        .join(named, DELIVERY_KEY, "left")
-        .groupBy("match_id", "team_batting")
-        .agg(
-            F.sum("runs_scored").cast("long").alias("runs"),
-            F.coalesce(F.sum("outs"), F.lit(0)).cast("long").alias("outs"),
+
+
+def team_season_totals(t: Tables, short_key: bool = False) -> DataFrame:
+    """Runs off the bat (extras excluded) and wickets lost (dismissal rows naming a player) per
+    batting team and season year.
+
+    ``short_key=True`` matches dismissals on (match_id, ball_id) only, as the original script
+    did: every delivery with that ball number in the match, for either side, collects the
+    dismissals, and its runs count once per dismissal row.
+    """
+    d = t.deliveries.select(*DELIVERY_KEY, "team_batting", "runs_scored")
+    if short_key:
+        joined = d.join(short_key_outs(t), ["match_id", "ball_id"], "left").withColumn(
+            "runs_scored", F.col("runs_scored") * F.coalesce("_rows", F.lit(1))
+        )
+    else:
+        named = t.dismissals.where(F.col("player_out").isNotNull()).groupBy(*DELIVERY_KEY).agg(
+            F.count(F.lit(1)).alias("outs")
         )
+        joined = d.join(named, DELIVERY_KEY, "left")
+    per_match = joined.groupBy("match_id", "team_batting").agg(
+        F.sum("runs_scored").cast("long").alias("runs"),
+        F.coalesce(F.sum("outs"), F.lit(0)).cast("long").alias("outs"),
     )
     return (
         with_season_year(per_match, t)
@@ -146,14 +165,15 @@ GROUP BY ALL
 """
 
 
-def team_year_over_year(t: Tables) -> DataFrame:
+def team_year_over_year(t: Tables, short_key: bool = False) -> DataFrame:
     """Each batting team's season runs and wickets lost against the calendar year before.
 
     The previous year is fetched with a one-year range frame rather than ``lag``, so a team that
     skipped a year gets 'No Previous Data' instead of a comparison with an older season. Wickets
-    are wickets lost, so 'Better' needs more of them; extras are left out.
+    are wickets lost, so 'Better' needs more of them; extras are left out. ``short_key`` is passed
+    to ``team_season_totals``.
     """
-    totals = team_season_totals(t)
+    totals = team_season_totals(t, short_key)
     prev_year = Window.partitionBy("team_id").orderBy("season_year").rangeBetween(-1, -1)
     cur_r, cur_w = F.col("current_runs"), F.col("current_wickets")
     prev_r, prev_w = F.col("previous_runs"), F.col("previous_wickets")

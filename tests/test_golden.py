@@ -146,3 +146,19 @@ def test_empty_league_gives_one_row_aggregates(spark):
     assert teams.team_season_wins(empty, "Alpha", 2011).first().wins == 0
     assert players.senior_player_count(empty).first().player_count == 0
     assert batting.runs_per_innings(empty).count() == 0
+
+
+def test_short_key_reproduces_the_original_partial_key_join(t):
+    assert rows(teams.team_year_over_year(t, short_key=True)) == [
+        (1, 2011, 12, 2, None, None, "No Previous Data"),
+        (1, 2012, 1, 1, 12, 2, "Worse"),
+        (1, 2014, 1, 0, None, None, "No Previous Data"),
+        (2, 2011, 4, 4, None, None, "No Previous Data"),
+        (2, 2012, 2, 1, 4, 4, "Worse"),
+        (2, 2014, 0, 0, None, None, "No Previous Data"),
+    ]
+    assert rows(bowling.bowler_venue_rank(t, short_key=True)) == [
+        ("North", 1, 1.5, 2), ("North", 2, 4.0, 1), ("North", 3, 1.0, 3), ("South", 1, 0.0, 1), ("South", 3, 0.0, 1),
+    ]
+    assert rows(players.elite_all_rounders(t, 0, 1, short_key=True)) == [(1, "Ash", 6, 1), (2, "Bo", 7, 1)]
+    assert rows(players.elite_all_rounders(t, 0, 1)) == [(1, "Ash", 6, 1), (2, "Bo", 7, 2)]
