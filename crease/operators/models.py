@@ -1,5 +1,5 @@
-"""Learned analyses with Spark MLlib: the chance the side batting first wins, and playing roles
-found by clustering career profiles.
+"""Learned analyses with Spark MLlib: the chance the side batting first wins, the chasing side's
+chance after every ball, and playing roles found by clustering career profiles.
 
 Features are built with DataFrame aggregations (one row per match or per player), and the
 estimators (logistic regression, k-means) train with distributed tree aggregation, so neither the
@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.joins import names, with_dismissals, with_extras, with_season_year
@@ -161,3 +161,88 @@ def player_role_clusters(t: Tables, clusters: int = 4, seed: int = 7) -> DataFra
         .join(names(t), "player_id", "left")
         .select("player_id", "player_name", F.col("cluster").cast("int").alias("cluster"), "role", *PROFILE_FEATURES)
     )
+
+
+# --------------------------------------------------------------------------------------------
+# Chase win probability, ball by ball
+
+# Balls in a full innings and wickets a side can lose.
+INNINGS_BALLS = 120
+INNINGS_WICKETS = 10
+
+CHASE_FEATURES = ["runs_needed", "balls_left", "wickets_left", "required_rate"]
+
+
+def chase_states(deliveries: DataFrame, extras: DataFrame, dismissals: DataFrame) -> DataFrame:
+    """The state of the chase after every second-innings delivery: runs still needed to pass
+    the first-innings total, legal balls left, wickets left and the required rate.
+
+    Running totals are windows over one innings (a group of about 120 deliveries), ordered by
+    over and ball; extras and dismissals are reduced to one row per delivery first.
+    """
+    ext = extras.groupBy(*DELIVERY_KEY).agg(
+        F.sum("extra_runs").alias("_ext"),
+        F.bool_or(F.lower(F.trim("extra_type")).isin("wides", "noballs")).alias("_illegal"),
+    )
+    wk = dismissals.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("_wk"))
+    d = (
+        deliveries.where(F.col("innings_no").isin(1, 2))
+        .select(*DELIVERY_KEY, "team_batting", "runs_scored")
+        .join(ext, DELIVERY_KEY, "left")
+        .join(wk, DELIVERY_KEY, "left")
+        .select(
+            *DELIVERY_KEY, "team_batting",
+            (F.coalesce("runs_scored", F.lit(0)) + F.coalesce("_ext", F.lit(0))).alias("_runs"),
+            F.when(F.coalesce("_illegal", F.lit(False)), 0).otherwise(1).alias("_legal"),
+            F.coalesce("_wk", F.lit(0)).alias("_wk"),
+        )
+    )
+    target = d.where(F.col("innings_no") == 1).groupBy("match_id").agg((F.sum("_runs") + 1).alias("target"))
+    so_far = Window.partitionBy("match_id", "innings_no").orderBy("over_id", "ball_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    chase = d.where(F.col("innings_no") == 2).join(target, "match_id")
+    states = chase.select(
+        *DELIVERY_KEY, F.col("team_batting").alias("chasing_team"), "target",
+        (F.col("target") - F.sum("_runs").over(so_far)).alias("runs_needed"),
+        F.greatest(F.lit(INNINGS_BALLS) - F.sum("_legal").over(so_far), F.lit(0)).alias("balls_left"),
+        F.greatest(F.lit(INNINGS_WICKETS) - F.sum("_wk").over(so_far), F.lit(0)).alias("wickets_left"),
+    )
+    return states.withColumn(
+        "required_rate", F.col("runs_needed") * 6.0 / F.greatest(F.col("balls_left"), F.lit(1))
+    ).select(*DELIVERY_KEY, "chasing_team", "target", *[F.col(c).cast("double").alias(c) for c in CHASE_FEATURES])
+
+
+def chase_training_rows(t: Tables) -> DataFrame:
+    """Chase states of decided matches labelled with whether the chasing side won."""
+    decided = t.matches.where(
+        F.col("match_winner").isNotNull() & F.col("match_winner").isin(F.col("team_1"), F.col("team_2"))
+    ).select("match_id", "match_winner", "season_id")
+    return (
+        chase_states(t.deliveries, t.extras, t.dismissals)
+        .join(decided, "match_id")
+        .withColumn("label", (F.col("match_winner") == F.col("chasing_team")).cast("double"))
+    )
+
+
+def train_chase_model(t: Tables, exclude_latest_seasons: int = 0):
+    """Fit the chase model (standardised state features, logistic regression) on decided
+    matches, leaving out the latest ``exclude_latest_seasons`` season years."""
+    rows = with_season_year(chase_training_rows(t), t)
+    if exclude_latest_seasons:
+        latest = rows.select("season_year").distinct().orderBy(F.desc("season_year")).limit(exclude_latest_seasons)
+        rows = rows.join(latest, "season_year", "left_anti")
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=CHASE_FEATURES, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
+    ])
+    return pipeline.fit(rows)
+
+
+def score_chase(model, states: DataFrame) -> DataFrame:
+    """Win chance of the chasing side after each delivery in ``states``."""
+    return model.transform(states).select(
+        *DELIVERY_KEY, "chasing_team", *CHASE_FEATURES,
+        vector_to_array("probability")[1].alias("p_chasing_side_wins"),
+    )

@@ -46,3 +46,44 @@ def test_role_clusters_cover_every_player_once(spark):
     assert sorted(r.player_id for r in clusters) == [1, 2, 3, 4]
     by_player = {r.player_id: r for r in clusters}
     assert by_player[3].role == "bowler" and by_player[4].role == "bowler"
+
+
+def test_chase_state_counts_legal_balls_extras_and_wickets(spark):
+    # Invented: first innings makes 10 (a six and a four); the chase faces a wide, a two and a wicket.
+    t = league(spark, ball_by_ball=[
+        delivery(1, 1, 1, 1, 1, 2, 1, 2, 3, 6), delivery(1, 1, 1, 2, 1, 2, 1, 2, 3, 4),
+        delivery(1, 2, 1, 1, 2, 1, 3, 4, 1, 0), delivery(1, 2, 1, 2, 2, 1, 3, 4, 1, 2),
+        delivery(1, 2, 1, 3, 2, 1, 3, 4, 1, 0),
+    ], extra_runs=[(1, 2, 1, 1, "Wides", 1)], wicket_taken=[(1, 2, 1, 3, 3, "bowled", None)])
+    states = sorted(
+        (r.ball_id, r.runs_needed, r.balls_left, r.wickets_left)
+        for r in models.chase_states(t.deliveries, t.extras, t.dismissals).collect()
+    )
+    assert states == [(1, 10.0, 120.0, 10.0), (2, 8.0, 119.0, 10.0), (3, 8.0, 118.0, 9.0)]
+
+
+def test_live_scores_match_batch_scores_and_survive_replay(spark):
+    import tempfile
+
+    from crease.sources.tables import SCHEMAS
+    from crease.streaming import streams
+
+    t = made_up_league(spark, seasons=3, matches_per_season=8)
+    root = tempfile.mkdtemp(prefix="crease-live-")
+    models.train_chase_model(t).save(f"{root}/model")
+    scorer = streams.LiveChaseScorer(spark, f"{root}/state", f"{root}/model")
+    rows = t.raw["ball_by_ball"].collect()
+    first = [r for r in rows if r.match_id <= 12]
+    second = [r for r in rows if r.match_id > 12]
+    for batch_id, part in ((0, first), (1, second), (1, second)):
+        events = streams._as_events(spark.createDataFrame(part, SCHEMAS["ball_by_ball"]), "deliveries")
+        scorer(events, batch_id)
+    live = {tuple(r[:4]): r.p_chasing_side_wins for r in streams.read_live_scores(spark, f"{root}/state").collect()}
+    model = scorer.model
+    batch = {
+        tuple(r[:4]): r.p_chasing_side_wins
+        for r in models.score_chase(model, models.chase_states(t.deliveries, t.extras, t.dismissals)).collect()
+    }
+    assert live.keys() == batch.keys() and len(live) == 24
+    for key, p in batch.items():
+        assert abs(live[key] - p) < 1e-12
