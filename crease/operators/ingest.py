@@ -1,8 +1,9 @@
 """Ingest and publish: validate the raw logs, quarantine bad rows, drop repeats, merge match sheet
 versions and incremental delivery batches, and publish the wide delivery fact table.
 
-Validation functions return two lazy DataFrames (clean, quarantine); ``publish`` writes both with
-overwrite semantics, so rerunning a job replaces its output instead of appending to it.
+Validation functions return two lazy DataFrames (clean, quarantine); ``publish`` writes both as a
+new version of the published tables, so rerunning a job replaces its output instead of appending
+to it, without deleting anything.
 """
 
 from __future__ import annotations
@@ -132,12 +133,16 @@ def ingest_squads(t: Tables) -> Checked:
     return Checked(checked.clean.distinct(), checked.quarantine)
 
 
-def publish(checked: Checked, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write (replacing) the clean and quarantine tables and return the clean one read back."""
+def publish(checked: Checked, root: str) -> DataFrame:
+    """Publish the clean and quarantine tables as the next version under ``root`` and return the
+    clean table read back. A rerun publishes a new version that replaces the previous one as the
+    current table; earlier versions stay untouched."""
     spark = checked.clean.sparkSession
-    checked.clean.write.mode("overwrite").parquet(clean_path)
-    checked.quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.schema(checked.clean.schema).parquet(clean_path)
+    clean = VersionedTable(spark, f"{root}/clean", checked.clean.schema)
+    quarantine = VersionedTable(spark, f"{root}/quarantine", checked.quarantine.schema)
+    version = max(clean.read()[0], quarantine.read()[0]) + 1
+    quarantine.write(checked.quarantine, version)
+    return clean.write(checked.clean, version)
 
 
 # --------------------------------------------------------------------------------------------
@@ -302,8 +307,8 @@ LEFT JOIN m ON m.match_id = d.match_id
 
 
 def write_by_season(df: DataFrame, path: str, partition_column: str = "season_id") -> DataFrame:
-    """Write ``df`` partitioned by ``partition_column`` (replacing) and return it read back in
-    its own column order.
+    """Write ``df`` as a new table at ``path`` partitioned by ``partition_column`` (failing if
+    ``path`` already holds data) and return it read back in its own column order.
 
     Rows are range-partitioned on (season, match) first, so each task writes a contiguous slice
     of few seasons: files stay large and few, and no season lands in a single task.
@@ -312,7 +317,7 @@ def write_by_season(df: DataFrame, path: str, partition_column: str = "season_id
     (
         df.repartitionByRange(partition_column, "match_id")
         .sortWithinPartitions(partition_column)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(partition_column)
         .parquet(path)
     )

@@ -277,17 +277,16 @@ def clean_players(spark: SparkSession, location: str) -> DataFrame:
     """Writes the cleaned player table and the failed-check counts; returns the table."""
     folder = run_folder(spark, "clean_players")
     cleaned = quality.clean_players(_t(spark, location))
-    cleaned.write.mode("overwrite").parquet(f"{folder}/players")
+    cleaned.write.mode("errorifexists").parquet(f"{folder}/players")
     published = spark.read.schema(cleaned.schema).parquet(f"{folder}/players")
-    quality.failed_check_counts(published).write.mode("overwrite").parquet(f"{folder}/failed_checks")
+    quality.failed_check_counts(published).write.mode("errorifexists").parquet(f"{folder}/failed_checks")
     return published
 
 
 # Ingest and publish ---------------------------------------------------------------------------
 
 def _publish(spark: SparkSession, job: str, checked: ingest.Checked) -> DataFrame:
-    folder = run_folder(spark, job)
-    return ingest.publish(checked, f"{folder}/clean", f"{folder}/quarantine")
+    return ingest.publish(checked, run_folder(spark, job))
 
 
 def ingest_deliveries(spark: SparkSession, location: str) -> DataFrame:

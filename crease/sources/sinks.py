@@ -51,48 +51,62 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-_VERSION = re.compile(r"^v(\d{9})$")
+_VERSION = re.compile(r"^v(\d{9})\.([0-9a-f]{32})$")
 
 
 class VersionedTable:
     """A Parquet table kept as numbered, immutable versions under one root folder.
 
-    Merges never rewrite the version they read: each writes ``v<n>`` next to it and the table's
-    current state is the highest version whose write committed (Spark's ``_SUCCESS`` marker).
-    Writing version ``n`` again overwrites it with the same rows, so a retried merge (a restarted
-    stream replaying a micro-batch, or a rerun job) is idempotent.
+    Merges never rewrite what they read: version ``n`` is written next to the others, into a
+    fresh attempt folder ``v<n>.<id>``, and counts once Spark's ``_SUCCESS`` marker shows its
+    write committed. The current state is the highest committed version. Writing a version that
+    already committed returns the stored rows instead of writing again, so a retried merge (a
+    restarted stream replaying a micro-batch, or a rerun step) changes nothing, and nothing is
+    ever deleted or overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def versions(self) -> list[int]:
+    def committed(self) -> dict[int, str]:
+        """Committed versions and, for each, its first committed attempt folder."""
         fs, root = _fs(self.spark, self.root)
         if not fs.exists(root):
-            return []
-        found = []
+            return {}
+        path_cls = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        found: dict[int, str] = {}
         for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+            name = status.getPath().getName()
+            m = _VERSION.match(name)
+            if m and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
+                v = int(m.group(1))
+                found[v] = min(found.get(v, name), name)
+        return {v: f"{self.root}/{name}" for v, name in found.items()}
+
+    def versions(self) -> list[int]:
+        return sorted(self.committed())
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v{version:09d}"
+    def _load(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, at_most: int | None = None) -> tuple[int, DataFrame]:
         """The latest committed version (not above ``at_most``) and its rows; version 0 is empty."""
-        eligible = [v for v in self.versions() if at_most is None or v <= at_most]
+        done = self.committed()
+        eligible = [v for v in done if at_most is None or v <= at_most]
         if not eligible:
             return 0, self.spark.createDataFrame([], self.schema)
-        v = eligible[-1]
-        return v, self.spark.read.schema(self.schema).parquet(self.path(v))
+        v = max(eligible)
+        return v, self._load([done[v]])
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Commit ``df`` as ``version`` and return it read back from storage, which also cuts
-        the lineage of the merge that produced it."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(version))
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
+        """Commit ``df`` as ``version`` (unless that version already committed) and return the
+        version's rows read back from storage, which also cuts the lineage that produced them."""
+        done = self.committed()
+        if version not in done:
+            target = f"{self.root}/v{version:09d}.{uuid.uuid4().hex}"
+            df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
+            done[version] = target
+        return self._load([done[version]])
 
 
 class AppendLog(VersionedTable):
@@ -104,10 +118,11 @@ class AppendLog(VersionedTable):
     """
 
     def read(self, at_most: int | None = None) -> tuple[int, DataFrame]:
-        parts = [v for v in self.versions() if at_most is None or v <= at_most]
+        done = self.committed()
+        parts = sorted(v for v in done if at_most is None or v <= at_most)
         if not parts:
             return 0, self.spark.createDataFrame([], self.schema)
-        return parts[-1], self.spark.read.schema(self.schema).parquet(*[self.path(v) for v in parts])
+        return parts[-1], self._load([done[v] for v in parts])
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

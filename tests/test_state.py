@@ -99,3 +99,14 @@ def test_delivery_stream_resumes_without_repeats(spark):
     streams.deliveries_to_table(spark, landing, sink, checkpoint)
     keys = sorted((r.over_id, r.ball_id) for r in streams.read_delivery_table(spark, sink).collect())
     assert keys == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
+
+
+def test_publishing_again_adds_a_version_and_deletes_nothing(spark):
+    root = fresh("publish")
+    good = spark.createDataFrame([(1, "Alpha", "AL")], SCHEMAS["team"])
+    bad = spark.createDataFrame([(9, "Zed", "ZZ", "unknown")], "team_id long, team_name string, short_code string, reason string")
+    first = ingest.publish(ingest.Checked(good, bad), root)
+    again = ingest.publish(ingest.Checked(good.union(good.limit(0)), bad), root)
+    assert first.count() == again.count() == 1
+    versions = sorted(os.listdir(os.path.join(root, "clean")))
+    assert len(versions) == 2 and all(v.startswith("v00000000") for v in versions)
