@@ -113,8 +113,8 @@ class AppendLog(VersionedTable):
     """An append-only table kept as one immutable part per batch number.
 
     Part ``n`` holds only the rows batch ``n`` added; the table as of batch ``n`` is the union of
-    the committed parts up to ``n``. Each batch writes only its own rows (no rewrite of what is
-    already stored), and rewriting part ``n`` on a retry replaces it with the same rows.
+    the committed parts up to ``n``. Each batch writes only its own rows, never what is already
+    stored, and writing part ``n`` again on a retry reuses the part that already committed.
     """
 
     def read(self, at_most: int | None = None) -> tuple[int, DataFrame]:
