@@ -44,6 +44,12 @@ def batter_innings_totals(t: Tables) -> DataFrame:
     )
 
 
+BATTER_INNINGS_TOTALS_SQL = CLEAN_VIEWS_SQL + """
+SELECT striker, sum(runs_scored) AS total_runs, count(DISTINCT (match_id, innings_no)) AS total_innings
+FROM d GROUP BY striker
+"""
+
+
 def runs_per_innings(t: Tables) -> DataFrame:
     """Each batter's career runs divided by the innings in which they faced a ball (not by
     dismissals), rounded to 2 decimals; namesakes stay separate rows."""
@@ -131,6 +137,12 @@ def batter_match_runs(t: Tables) -> DataFrame:
     )
 
 
+BATTER_MATCH_RUNS_SQL = CLEAN_VIEWS_SQL + """
+SELECT striker, match_id, sum(runs_scored) AS match_runs
+FROM d GROUP BY striker, match_id HAVING sum(runs_scored) IS NOT NULL
+"""
+
+
 def batting_consistency(t: Tables) -> DataFrame:
     """Population standard deviation of each batter's runs per match (one match gives 0)."""
     return (
@@ -215,6 +227,20 @@ def batter_season_spread(t: Tables) -> DataFrame:
     )
 
 
+BATTER_SEASON_SPREAD_SQL = CLEAN_VIEWS_SQL + """,
+sr AS (
+  SELECT d.striker AS player_id, s.season_year, sum(d.runs_scored) AS runs_in_season
+  FROM d JOIN m ON m.match_id = d.match_id JOIN season s ON s.season_id = m.season_id
+  WHERE d.striker IN (SELECT player_id FROM player)
+  GROUP BY ALL)
+SELECT player_id, count(*) AS seasons_played,
+       (2 * 100 * sum(runs_in_season) + count(runs_in_season)) // (2 * count(runs_in_season)) / 100.0
+         AS avg_runs_per_season,
+       round(stddev_pop(runs_in_season), 2) AS runs_stddev
+FROM sr GROUP BY player_id
+"""
+
+
 def consistent_batters(t: Tables, min_seasons: int = 3, max_stddev: float = 100) -> DataFrame:
     """Batters with at least ``min_seasons`` seasons, a season-total spread below ``max_stddev``
     and a mean season total strictly above the league mean of those means (short careers

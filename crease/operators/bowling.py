@@ -76,6 +76,12 @@ def bowler_wicket_totals(t: Tables) -> DataFrame:
     )
 
 
+BOWLER_WICKET_TOTALS_SQL = CLEAN_VIEWS_SQL + """
+SELECT d.bowler AS player_id, count(w.match_id) AS total_wickets
+FROM d LEFT JOIN w USING (match_id, innings_no, over_id, ball_id) GROUP BY d.bowler
+"""
+
+
 def bowler_named_wickets(t: Tables) -> DataFrame:
     """Per bowler with such a row: dismissal rows with a non-NULL player_out on their deliveries."""
     return (
@@ -102,6 +108,17 @@ def bowler_distinct_wickets(t: Tables, short_key: bool = False) -> DataFrame:
     )
 
 
+BOWLER_DISTINCT_WICKETS_SQL = CLEAN_VIEWS_SQL + """
+SELECT d.bowler AS player_id, count(DISTINCT (w.match_id, w.innings_no, w.over_id, w.ball_id)) AS total_wickets
+FROM w JOIN d USING (match_id, innings_no, over_id, ball_id) WHERE w.player_out IS NOT NULL GROUP BY d.bowler
+"""
+
+BOWLER_DISTINCT_WICKETS_SHORT_KEY_SQL = CLEAN_VIEWS_SQL + """
+SELECT d.bowler AS player_id, count(DISTINCT (w.match_id, w.innings_no, w.ball_id)) AS total_wickets
+FROM w JOIN d USING (match_id, innings_no, over_id, ball_id) WHERE w.player_out IS NOT NULL GROUP BY d.bowler
+"""
+
+
 def wickets_by_bowling_style(t: Tables) -> DataFrame:
     """Dismissal rows per bowling style label; bowlers without a known style drop out."""
     per_bowler = credited_dismissals(t).groupBy(F.col("bowler").alias("player_id")).agg(
@@ -203,6 +220,40 @@ FROM tot a
 """
 
 
+BOWLER_VENUE_TOTALS_SQL = _BOWLER_VENUE_TOTALS_SQL + """
+SELECT venue_name, bowler_id, total_wickets, matches_played, total_wickets / matches_played AS avg_wickets FROM tot
+"""
+
+# The original script's join: a dismissal meets every delivery of its match with the same ball
+# number, whichever over, innings or side bowled it.
+_BOWLER_VENUE_TOTALS_SHORT_KEY_SQL = CLEAN_VIEWS_SQL + """,
+dv AS (SELECT d.*, v.venue_name FROM d JOIN m ON m.match_id = d.match_id JOIN venue v ON v.venue_id = m.venue_id),
+tot AS (
+  SELECT dv.venue_name, dv.bowler AS bowler_id,
+         count(w.player_out) AS total_wickets, count(DISTINCT dv.match_id) AS matches_played
+  FROM dv LEFT JOIN w ON w.match_id = dv.match_id AND w.ball_id = dv.ball_id
+  GROUP BY ALL)
+"""
+
+BOWLER_VENUE_TOTALS_SHORT_KEY_SQL = _BOWLER_VENUE_TOTALS_SHORT_KEY_SQL + """
+SELECT venue_name, bowler_id, total_wickets, matches_played, total_wickets / matches_played AS avg_wickets FROM tot
+"""
+
+BOWLER_VENUE_RANK_SHORT_KEY_SQL = _BOWLER_VENUE_TOTALS_SHORT_KEY_SQL + """
+SELECT venue_name, bowler_id, total_wickets / matches_played AS avg_wickets,
+       CAST(rank() OVER (PARTITION BY venue_name ORDER BY total_wickets / matches_played DESC) AS INTEGER)
+         AS bowler_rank
+FROM tot
+"""
+
+BOWLER_VENUE_DENSE_RANK_SHORT_KEY_SQL = _BOWLER_VENUE_TOTALS_SHORT_KEY_SQL + """
+SELECT venue_name, bowler_id, total_wickets / matches_played AS avg_wickets,
+       CAST(dense_rank() OVER (PARTITION BY venue_name ORDER BY total_wickets / matches_played DESC) AS INTEGER)
+         AS bowler_rank
+FROM tot
+"""
+
+
 def bowler_venue_wickets(t: Tables) -> DataFrame:
     """Deliveries on which each bowler took a dismissal (every kind), per venue id."""
     wicket_balls = t.dismissals.select(*DELIVERY_KEY).distinct()

@@ -30,10 +30,10 @@ WHERE s.season_year = 2014 AND year(p.dob) < 1989
 """
 
 
-def player_win_influence(t: Tables, min_matches: int = 10, min_wins: int = 5) -> DataFrame:
-    """Batting side's win rate in matches where a player batted, grouped by player name (so
-    namesakes merge). A match without a winner counts as played, not won."""
-    appearances = (
+def batter_appearances(t: Tables) -> DataFrame:
+    """Distinct (match, batter name, batting side, match winner) for every batter who faced a
+    ball; namesakes who batted in the same match for the same side are one appearance."""
+    return (
         t.deliveries.select("match_id", "striker", "team_batting")
         .distinct()
         .join(names(t).withColumnRenamed("player_id", "striker"), "striker")
@@ -41,8 +41,19 @@ def player_win_influence(t: Tables, min_matches: int = 10, min_wins: int = 5) ->
         .select("match_id", "player_name", "team_batting", "match_winner")
         .distinct()
     )
+
+
+BATTER_APPEARANCES_SQL = CLEAN_VIEWS_SQL + """
+SELECT DISTINCT d.match_id, p.player_name, d.team_batting, m.match_winner
+FROM d JOIN player p ON p.player_id = d.striker JOIN m ON m.match_id = d.match_id
+"""
+
+
+def player_win_influence(t: Tables, min_matches: int = 10, min_wins: int = 5) -> DataFrame:
+    """Batting side's win rate in matches where a player batted, grouped by player name (so
+    namesakes merge). A match without a winner counts as played, not won."""
     return (
-        appearances.groupBy("player_name")
+        batter_appearances(t).groupBy("player_name")
         .agg(
             F.count(F.lit(1)).alias("matches_played"),
             count_when(F.col("team_batting") == F.col("match_winner")).alias("matches_won"),
@@ -187,12 +198,25 @@ SELECT *, players = 11 AND captains = 1 AND keepers = 1 AS valid FROM allsq
 # All-rounders
 
 
+def batter_runs_per_ball(t: Tables) -> DataFrame:
+    """Per striker: career runs, deliveries with a recorded score and their unrounded ratio
+    (NULL when no delivery has a score)."""
+    return t.deliveries.groupBy(F.col("striker").alias("player_id")).agg(
+        F.sum("runs_scored").cast("long").alias("runs"), F.count("runs_scored").alias("scored_balls")
+    ).withColumn("avg_runs", safe_ratio("runs", "scored_balls"))
+
+
+BATTER_RUNS_PER_BALL_SQL = CLEAN_VIEWS_SQL + """
+SELECT striker AS player_id, sum(runs_scored) AS runs, count(runs_scored) AS scored_balls,
+       CASE WHEN count(runs_scored) > 0 THEN CAST(sum(runs_scored) AS DOUBLE) / count(runs_scored) END AS avg_runs
+FROM d GROUP BY striker
+"""
+
+
 def above_average_all_rounders(t: Tables) -> DataFrame:
     """Players whose runs per ball beat the plain mean over all batters and whose dismissal rows
     beat the plain mean over all bowlers (wicketless bowlers included)."""
-    bat = t.deliveries.groupBy(F.col("striker").alias("player_id")).agg(
-        F.sum("runs_scored").cast("long").alias("runs"), F.count("runs_scored").alias("scored_balls")
-    ).withColumn("avg_exact", safe_ratio("runs", "scored_balls"))
+    bat = batter_runs_per_ball(t).withColumnRenamed("avg_runs", "avg_exact")
     bowl = bowler_wicket_totals(t)
     mean_avg = bat.agg(F.avg("avg_exact")).scalar()
     bowl_stats = bowl.agg(F.sum("total_wickets").alias("s"), F.count(F.lit(1)).alias("n"))
@@ -230,6 +254,11 @@ def career_runs(t: Tables) -> DataFrame:
     )
 
 
+BATTER_CAREER_RUNS_SQL = CLEAN_VIEWS_SQL + """
+SELECT striker AS player_id, sum(runs_scored) AS total_runs FROM d GROUP BY striker
+"""
+
+
 def all_rounders(t: Tables, min_runs: int = 200, min_wickets: int = 15) -> DataFrame:
     """Players with at least ``min_runs`` career runs and ``min_wickets`` wickets naming a player.
     A player who never batted has 0 runs; one without such a wicket has NULL wickets and fails
@@ -276,3 +305,13 @@ SELECT p.player_id, p.player_name, r.runs AS total_runs, wk.wickets AS total_wic
 FROM player p JOIN r ON r.player_id = p.player_id JOIN wk ON wk.player_id = p.player_id
 WHERE r.runs >= 500 AND wk.wickets >= 25
 """
+
+
+ELITE_ALL_ROUNDERS_SHORT_KEY_SQL = CLEAN_VIEWS_SQL + """,
+r AS (SELECT striker AS player_id, sum(runs_scored) AS runs FROM d GROUP BY striker),
+wk AS (SELECT d.bowler AS player_id, count(DISTINCT (w.match_id, w.innings_no, w.ball_id)) AS wickets
+       FROM w JOIN d USING (match_id, innings_no, over_id, ball_id) WHERE w.player_out IS NOT NULL GROUP BY d.bowler)
+SELECT p.player_id, p.player_name, r.runs AS total_runs, wk.wickets AS total_wickets
+FROM player p JOIN r ON r.player_id = p.player_id JOIN wk ON wk.player_id = p.player_id
+WHERE r.runs >= 500 AND wk.wickets >= 25
+"""

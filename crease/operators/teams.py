@@ -165,6 +165,20 @@ GROUP BY ALL
 """
 
 
+# The original script's join: a dismissal meets every delivery of its match with the same ball
+# number, whichever over, innings or side bowled it.
+_TEAM_SEASON_TOTALS_SHORT_KEY_SQL = CLEAN_VIEWS_SQL + """,
+tot AS (
+  SELECT d.team_batting AS team_id, s.season_year, sum(d.runs_scored) AS total_runs,
+         count(w.player_out) AS total_wickets
+  FROM d LEFT JOIN w ON w.match_id = d.match_id AND w.ball_id = d.ball_id
+  JOIN m ON m.match_id = d.match_id JOIN season s ON s.season_id = m.season_id
+  GROUP BY ALL)
+"""
+
+TEAM_SEASON_TOTALS_SHORT_KEY_SQL = _TEAM_SEASON_TOTALS_SHORT_KEY_SQL + "SELECT * FROM tot"
+
+
 def team_year_over_year(t: Tables, short_key: bool = False) -> DataFrame:
     """Each batting team's season runs and wickets lost against the calendar year before.
 
@@ -213,6 +227,17 @@ FROM tot c LEFT JOIN tot p ON p.team_id = c.team_id AND p.season_year = c.season
 """
 
 
+TEAM_YEAR_OVER_YEAR_SHORT_KEY_SQL = _TEAM_SEASON_TOTALS_SHORT_KEY_SQL + """
+SELECT c.team_id, c.season_year, c.total_runs AS current_runs, c.total_wickets AS current_wickets,
+       p.total_runs AS previous_runs, p.total_wickets AS previous_wickets,
+       CASE WHEN p.total_runs IS NULL THEN 'No Previous Data'
+            WHEN c.total_runs > p.total_runs AND c.total_wickets > p.total_wickets THEN 'Better'
+            WHEN c.total_runs = p.total_runs AND c.total_wickets = p.total_wickets THEN 'Same'
+            ELSE 'Worse' END AS performance_status
+FROM tot c LEFT JOIN tot p ON p.team_id = c.team_id AND p.season_year = c.season_year - 1
+"""
+
+
 # --------------------------------------------------------------------------------------------
 # Win shares
 

@@ -357,3 +357,75 @@ def win_probability_model(spark: SparkSession, location: str) -> DataFrame:
 
 def player_role_clusters(spark: SparkSession, location: str) -> DataFrame:
     return models.player_role_clusters(_t(spark, location))
+
+
+# Building blocks ------------------------------------------------------------------------------
+# The per-player, per-venue and per-season tables the analyses above are built from, published
+# on their own so that their rows can be checked and reused before the analyses filter them.
+
+def batter_innings_totals(spark: SparkSession, location: str) -> DataFrame:
+    return batting.batter_innings_totals(_t(spark, location))
+
+
+def batter_runs_per_ball(spark: SparkSession, location: str) -> DataFrame:
+    return players.batter_runs_per_ball(_t(spark, location))
+
+
+def bowler_wicket_totals(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.bowler_wicket_totals(_t(spark, location))
+
+
+def batter_match_runs(spark: SparkSession, location: str) -> DataFrame:
+    return batting.batter_match_runs(_t(spark, location))
+
+
+def bowler_venue_totals(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.bowler_venue_totals(_t(spark, location))
+
+
+def batter_season_spread(spark: SparkSession, location: str) -> DataFrame:
+    return batting.batter_season_spread(_t(spark, location)).drop("_avg_cents")
+
+
+def batter_career_runs(spark: SparkSession, location: str) -> DataFrame:
+    return players.career_runs(_t(spark, location))
+
+
+def bowler_distinct_wickets(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.bowler_distinct_wickets(_t(spark, location))
+
+
+def batter_appearances(spark: SparkSession, location: str) -> DataFrame:
+    return players.batter_appearances(_t(spark, location))
+
+
+# Partial-key variants -------------------------------------------------------------------------
+# The original analysis script matched dismissals to deliveries on part of the delivery key.
+# These jobs reproduce its numbers exactly, for users comparing against it.
+
+def team_season_totals_short_key(spark: SparkSession, location: str) -> DataFrame:
+    return teams.team_season_totals(_t(spark, location), short_key=True)
+
+
+def team_year_over_year_short_key(spark: SparkSession, location: str) -> DataFrame:
+    return teams.team_year_over_year(_t(spark, location), short_key=True)
+
+
+def bowler_venue_totals_short_key(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.bowler_venue_totals(_t(spark, location), short_key=True)
+
+
+def bowler_venue_rank_short_key(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.bowler_venue_rank(_t(spark, location), short_key=True)
+
+
+def bowler_venue_dense_rank_short_key(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.bowler_venue_dense_rank(_t(spark, location), short_key=True)
+
+
+def bowler_distinct_wickets_short_key(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.bowler_distinct_wickets(_t(spark, location), short_key=True)
+
+
+def elite_all_rounders_short_key(spark: SparkSession, location: str) -> DataFrame:
+    return players.elite_all_rounders(_t(spark, location), short_key=True)
