@@ -9,7 +9,7 @@ import pytest
 from crease.operators import ingest
 from crease.sources.sinks import AppendLog, VersionedTable, save_new_table
 from crease.sources.tables import SCHEMAS
-from crease.streaming import streams
+from crease.streaming import innings_state, streams
 from league import T0, delivery, sheet
 
 
@@ -65,25 +65,37 @@ def test_career_merge_counts_each_delivery_once_in_any_order(spark):
     assert sorted(tuple(r) for r in backward.collect()) == expected
 
 
-def test_scoreboard_replayed_batch_counts_once(spark):
+def test_scoreboard_counts_each_row_once_across_restarts_and_replays(spark):
     root = fresh("board")
-    merge = streams.ScoreboardMerge(spark, root)
-    events = streams._as_events(
-        spark.createDataFrame(
+    land = {n: f"{root}/landing/{n}" for n in ("ball_by_ball", "extra_runs", "wicket_taken")}
+    logs = {
+        "ball_by_ball": spark.createDataFrame(
             [delivery(1, 1, 1, 1, 1, 2, 10, 11, 20, 4), delivery(1, 1, 1, 1, 1, 2, 10, 11, 20, 4),
              delivery(1, 1, 2, 1, 1, 2, 11, 10, 21, None)],
             SCHEMAS["ball_by_ball"],
         ),
-        "deliveries",
-    ).unionByName(streams._as_events(
-        spark.createDataFrame([(1, 1, 1, 1, 10, "bowled", None)], SCHEMAS["wicket_taken"]), "dismissals"
-    )).unionByName(streams._as_events(
-        spark.createDataFrame([(1, 1, 2, 1, "wides", 1)], SCHEMAS["extra_runs"]), "extras"
-    ))
-    merge(events, 0)
-    merge(events, 0)  # the same micro-batch replayed after a failure
-    merge(events, 1)  # the same rows arriving again in a later batch
-    board = [tuple(r) for r in streams.read_scoreboard(spark, root).collect()]
+        "wicket_taken": spark.createDataFrame([(1, 1, 1, 1, 10, "bowled", None)], SCHEMAS["wicket_taken"]),
+        "extra_runs": spark.createDataFrame([(1, 1, 2, 1, "wides", 1)], SCHEMAS["extra_runs"]),
+    }
+
+    def land_all():
+        for name, df in logs.items():
+            df.write.mode("append").parquet(land[name])
+
+    def run():
+        streams.innings_scoreboard(
+            spark, land["ball_by_ball"], land["extra_runs"], land["wicket_taken"], f"{root}/state", f"{root}/checkpoint"
+        )
+
+    land_all()
+    run()
+    land_all()  # the same rows arriving again in a later batch
+    run()
+    run()  # a restart with nothing new
+    streams.BoardSink(spark, f"{root}/state")(
+        spark.createDataFrame([(1, 1, 9, 9, 9, 9, 9, 0)], innings_state.UPDATE_SCHEMA), 0
+    )  # the first micro-batch replayed after a failure: its committed part is kept
+    board = [tuple(r) for r in streams.read_scoreboard(spark, root + "/state").collect()]
     assert board == [(1, 1, 4, 1, 5, 1, 2, 2)]
 
 
@@ -110,3 +122,29 @@ def test_publishing_again_adds_a_version_and_deletes_nothing(spark):
     assert first.count() == again.count() == 1
     versions = sorted(os.listdir(os.path.join(root, "clean")))
     assert len(versions) == 2 and all(v.startswith("v00000000") for v in versions)
+
+
+def test_scoreboard_row_arriving_after_its_innings_state_expired_still_adds(spark):
+    root = fresh("board-expiry")
+    land = {n: f"{root}/landing/{n}" for n in ("ball_by_ball", "extra_runs", "wicket_taken")}
+    spark.createDataFrame([], SCHEMAS["wicket_taken"]).write.mode("append").parquet(land["wicket_taken"])
+    spark.createDataFrame([], SCHEMAS["extra_runs"]).write.mode("append").parquet(land["extra_runs"])
+
+    def run():
+        streams.innings_scoreboard(
+            spark, land["ball_by_ball"], land["extra_runs"], land["wicket_taken"], f"{root}/state", f"{root}/checkpoint"
+        )
+
+    spark.createDataFrame([delivery(1, 1, 1, 1, 1, 2, 10, 11, 20, 4)], SCHEMAS["ball_by_ball"]).write.mode(
+        "append").parquet(land["ball_by_ball"])
+    run()
+    # A match 90 days later moves the arrival watermark past the first innings, whose state expires.
+    later = delivery(2, 1, 1, 1, 1, 2, 10, 11, 20, 1, at=T0 + dt.timedelta(days=90))
+    spark.createDataFrame([later], SCHEMAS["ball_by_ball"]).write.mode("append").parquet(land["ball_by_ball"])
+    run()
+    run()
+    spark.createDataFrame([(1, 1, 1, 1, "wides", 2)], SCHEMAS["extra_runs"]).write.mode("append").parquet(
+        land["extra_runs"])
+    run()
+    board = sorted(tuple(r) for r in streams.read_scoreboard(spark, root + "/state").collect())
+    assert board == [(1, 1, 4, 2, 6, 0, 1, 1), (2, 1, 1, 0, 1, 0, 1, 1)]
