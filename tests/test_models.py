@@ -62,28 +62,45 @@ def test_chase_state_counts_legal_balls_extras_and_wickets(spark):
     assert states == [(1, 10.0, 120.0, 10.0), (2, 8.0, 119.0, 10.0), (3, 8.0, 118.0, 9.0)]
 
 
-def test_live_scores_match_batch_scores_and_survive_replay(spark):
+def test_live_chase_matches_the_batch_chase_and_survives_replays(spark, small_dir):
     import tempfile
 
-    from crease.sources.tables import SCHEMAS
-    from crease.streaming import streams
+    from pyspark.sql import functions as F
 
-    t = made_up_league(spark, seasons=3, matches_per_season=8)
+    from crease.sources.tables import Tables, read_table
+    from crease.streaming import chase_state, streams
+
+    t = Tables.load(spark, small_dir)
     root = tempfile.mkdtemp(prefix="crease-live-")
     models.train_chase_model(t).save(f"{root}/model")
-    scorer = streams.LiveChaseScorer(spark, f"{root}/state", f"{root}/model")
-    rows = t.raw["ball_by_ball"].collect()
-    first = [r for r in rows if r.match_id <= 12]
-    second = [r for r in rows if r.match_id > 12]
-    for batch_id, part in ((0, first), (1, second), (1, second)):
-        events = streams._as_events(spark.createDataFrame(part, SCHEMAS["ball_by_ball"]), "deliveries")
-        scorer(events, batch_id)
-    live = {tuple(r[:4]): r.p_chasing_side_wins for r in streams.read_live_scores(spark, f"{root}/state").collect()}
-    model = scorer.model
-    batch = {
-        tuple(r[:4]): r.p_chasing_side_wins
-        for r in models.score_chase(model, models.chase_states(t.deliveries, t.extras, t.dismissals)).collect()
-    }
-    assert live.keys() == batch.keys() and len(live) == 24
-    for key, p in batch.items():
-        assert abs(live[key] - p) < 1e-12
+    land = {n: f"{root}/landing/{n}" for n in ("ball_by_ball", "extra_runs", "wicket_taken")}
+    dates = t.matches.select("match_id", "match_date")
+    middle = dates.agg(F.percentile_approx("match_date", 0.5)).first()[0]
+
+    def land_phase(early: bool):
+        for name in land:
+            rows = read_table(spark, small_dir, name).join(dates, "match_id")
+            rows = rows.where((F.col("match_date") < middle) == early).drop("match_date")
+            rows.write.mode("append").parquet(land[name])
+
+    def run():
+        streams.live_win_probability(
+            spark, land["ball_by_ball"], land["extra_runs"], land["wicket_taken"], f"{root}/model",
+            f"{root}/state", f"{root}/checkpoint",
+        )
+
+    land_phase(True)
+    run()
+    land_phase(False)
+    run()
+    land_phase(False)  # the same rows arriving again
+    run()
+    sink = streams.LiveChaseSink(spark, f"{root}/state", f"{root}/model")
+    sink(spark.createDataFrame([(0, 2, 1, 1, 0, 1.0, 1.0, 1.0, 1.0)], chase_state.CHASE_SCHEMA), 0)  # replayed
+    live = sorted(tuple(r) for r in streams.read_live_scores(spark, f"{root}/state").collect())
+    states = models.chase_states(t.deliveries, t.extras, t.dismissals).join(dates, "match_id", "left_semi")
+    batch = sorted(tuple(r) for r in models.score_chase(sink.model, states).collect())
+    assert len(live) == len(batch) > 100
+    for got, want in zip(live, batch):
+        assert got[:9] == want[:9]
+        assert abs(got[9] - want[9]) < 1e-9
