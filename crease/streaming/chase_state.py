@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import types as T
 
 from crease.operators.models import CHASE_FEATURES, INNINGS_BALLS, INNINGS_WICKETS
-from crease.streaming.innings_state import DISMISSAL_IDENTITY, EXTRAS_IDENTITY, signatures
+from crease.streaming.innings_state import column, signature
 
 # Extras that do not count as a legal ball.
 ILLEGAL_EXTRAS = ("wides", "noballs")
@@ -47,17 +47,10 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _codes(rows):
-    return (
-        rows["innings_no"].astype("int64") * 1_000_000
-        + rows["over_id"].astype("int64") * 1000
-        + rows["ball_id"].astype("int64")
-    )
-
-
 def update_chase(key, batches, state):
     """Fold one match's newly arrived rows into its state and emit the chase state after each
-    second-innings delivery first seen in this batch (once a first innings exists)."""
+    second-innings delivery first seen in this batch (once a first innings exists). A group is
+    one match (a few hundred rows), so the rows are folded in plain Python."""
     import pandas as pd
 
     if state.hasTimedOut:
@@ -73,30 +66,34 @@ def update_chase(key, batches, state):
         balls, extras, extras_seen, outs_seen, out_codes, last_arrival = {}, [], set(), set(), [], None
     new_balls = set()
     for pdf in batches:
-        d = pdf[(pdf["source"] == "deliveries") & pdf["innings_no"].isin([1, 2])]
-        if len(d):
-            newest = int(d["arrival_ms"].max())
-            last_arrival = newest if last_arrival is None else max(int(last_arrival), newest)
-            d = d.assign(_code=_codes(d)).drop_duplicates("_code")
-            d = d[~d["_code"].isin(list(balls))]
-            for code, runs, team in zip(d["_code"], d["runs_scored"].fillna(0), d["team_batting"]):
-                balls[int(code)] = (int(runs), int(team))
-                new_balls.add(int(code))
-        e = pdf[pdf["source"] == "extras"]
-        if len(e):
-            e = e.assign(_sig=signatures(e, ["innings_no", *EXTRAS_IDENTITY])).drop_duplicates("_sig")
-            e = e[~e["_sig"].isin(extras_seen)]
-            illegal = e["extra_type"].astype("string").str.strip().str.lower().isin(ILLEGAL_EXTRAS).fillna(False)
-            extras += [
-                (int(c), int(r), bool(i)) for c, r, i in zip(_codes(e), e["extra_runs"].fillna(0), illegal)
-            ]
-            extras_seen.update(e["_sig"])
-        w = pdf[pdf["source"] == "dismissals"]
-        if len(w):
-            w = w.assign(_sig=signatures(w, ["innings_no", *DISMISSAL_IDENTITY])).drop_duplicates("_sig")
-            w = w[~w["_sig"].isin(outs_seen)]
-            out_codes += [int(c) for c in _codes(w)]
-            outs_seen.update(w["_sig"])
+        cols = {c: column(pdf, c) for c in (
+            "source", "innings_no", "over_id", "ball_id", "team_batting", "runs_scored", "extra_type", "extra_runs",
+            "player_out", "kind_out", "fielder", "arrival_ms",
+        )}
+        for i, source in enumerate(cols["source"]):
+            innings, over, ball = cols["innings_no"][i], cols["over_id"][i], cols["ball_id"][i]
+            if innings not in (1, 2):
+                continue
+            code = innings * 1_000_000 + over * 1000 + ball
+            if source == "deliveries":
+                arrival = cols["arrival_ms"][i]
+                if arrival is not None:
+                    last_arrival = arrival if last_arrival is None else max(last_arrival, arrival)
+                if code not in balls:
+                    balls[code] = (cols["runs_scored"][i] or 0, cols["team_batting"][i])
+                    new_balls.add(code)
+            elif source == "extras":
+                kind, runs = cols["extra_type"][i], cols["extra_runs"][i]
+                sig = signature(innings, over, ball, kind, runs)
+                if sig not in extras_seen:
+                    extras_seen.add(sig)
+                    illegal = kind is not None and kind.strip(" ").lower() in ILLEGAL_EXTRAS
+                    extras.append((code, runs or 0, illegal))
+            elif source == "dismissals":
+                sig = signature(innings, over, ball, cols["player_out"][i], cols["kind_out"][i], cols["fielder"][i])
+                if sig not in outs_seen:
+                    outs_seen.add(sig)
+                    out_codes.append(code)
     codes = sorted(balls)
     state.update((
         codes, [balls[c][0] for c in codes], [balls[c][1] for c in codes],
