@@ -160,3 +160,9 @@ def masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(kept, ""), F.substring(text, done["at"] + 1, F.length(text)))
 
     return F.when(F.size(spans) > 0, F.aggregate(ordered, begin, add, rebuilt)).otherwise(text)
+
+
+def without_personal_data(text: Column) -> Column:
+    """``text`` with all its personal data masked; a null text stays null."""
+    # As the only element of an array, the spans are found once however often the mask uses them.
+    return F.aggregate(F.array(personal_data(text)), text, masked)

@@ -32,13 +32,13 @@ def encode_all(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-class _Words:
+class WordMemory:
     """What a worker remembers of one tokenizer: a value for each word it has met."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable]):
+    def __init__(self, encode: Callable[[list], Iterable]):
         self.encode, self.known = encode, {}
 
-    def learn(self, texts: list[list[bytes]]) -> dict:
+    def learn(self, texts: list[list]) -> dict:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         new = list(set(chain.from_iterable(texts)).difference(self.known))
@@ -54,8 +54,8 @@ def _specials(path: str) -> tuple[bytes, ...]:
 
 
 @functools.cache
-def _word_counts(path: str) -> _Words:
-    return _Words(lambda words: map(len, encode_all(load(path), [w.decode() for w in words])))
+def _word_counts(path: str) -> WordMemory:
+    return WordMemory(lambda words: map(len, encode_all(load(path), [w.decode() for w in words])))
 
 
 def count_tokens(path: str, texts: list[bytes]) -> list[int]:
@@ -83,12 +83,12 @@ def _evenly_spaced(text: bytes) -> bool:
 
 
 @functools.cache
-def _word_ids(path: str) -> _Words:
+def _word_ids(path: str) -> WordMemory:
     def encode(words: list[bytes]) -> Iterable[bytes]:
         spaced = [w.decode() if w[:1] == b"\n" else " " + w.decode() for w in words]
         return (np.array(ids, dtype=np.uint32).tobytes() for ids in encode_all(load(path), spaced))
 
-    return _Words(encode)
+    return WordMemory(encode)
 
 
 def encode_ids(path: str, texts: list[bytes]) -> list[np.ndarray]:
