@@ -31,6 +31,8 @@ from crease.llm.word_hashes import in_chunks, mix, shingle_sets
 COORDINATES = 32
 BLOCK_TEXTS = 256
 """Texts still apart are compared with each other in blocks of about this many."""
+SPREAD = 64
+"""Number of tasks over which the texts of one cluster are dealt when its size is joined to them."""
 MISS_CHANCE = 1e-6
 """Chance that a pair exactly at the asked similarity agrees in too few coordinates."""
 
@@ -136,15 +138,13 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, matches: int) -> D
 def _linked_in_blocks(texts: DataFrame, percent: int, matches: int) -> DataFrame:
     """Links (a, b) between texts of one cluster that are in different groups.
 
-    A cluster of several blocks is compared block by block, every pair of blocks in a task of its
-    own; clusters that fit one block share tasks.
+    ``blocks`` says into how many blocks the text's cluster is cut. A cluster of several blocks is
+    compared block by block, every pair of blocks in a task of its own; clusters that fit one block
+    share tasks.
     """
     shared_tasks = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = texts.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     own = F.pmod(F.hash("id"), "blocks").alias("block")
-    dealt = texts.join(sizes, "cluster").select("*", own).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
+    dealt = texts.select("*", own).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     task = F.when(
         F.col("blocks") > 1, F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
     ).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(shared_tasks)))
@@ -208,8 +208,13 @@ def near_copy_groups(
     placed = components(met).select("id", F.col("component").alias("cluster")).join(groups, "id", "left").select(
         "id", "cluster", F.coalesce("component", "id").alias("group")
     )
-    apart = placed.groupBy("cluster").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = full.join(placed.join(apart.select("cluster"), "cluster", "left_semi"), "id")
+    apart = placed.groupBy("cluster").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks")
+    ).where("low < high")
+    # One cluster may hold a large share of all texts, so the join spreads each over several tasks.
+    spread = apart.select("cluster", "blocks", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
+    open_ = placed.withColumn("share", F.pmod(F.hash("id"), F.lit(SPREAD))).join(spread, ["cluster", "share"]).drop("share")
+    left = full.join(open_, "id")
     more = stored(_linked_in_blocks(left, percent, matches), "near_copies_more")
     groups = components(links.union(more))
 
