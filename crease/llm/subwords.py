@@ -44,7 +44,7 @@ class WordMemory:
         new = list(set(chain.from_iterable(texts)).difference(self.known))
         for i in range(0, len(new), WORDS_PER_CALL):
             part = new[i : i + WORDS_PER_CALL]
-            self.known.update(zip(part, self.encode(part)))
+            self.known.update(zip(part, self.encode(part), strict=True))
         return self.known
 
 
@@ -70,6 +70,8 @@ def count_tokens(path: str, texts: list[bytes]) -> list[int]:
 
 
 _ODD_SPACE = (b"\t", b"\r", b"\v", b"\f", b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe3\x80\x80", b"\xe2\x81\x9f")
+_SPACE_SYMBOLS = "ĠĊ"
+"""How byte-level vocabularies spell a space and a line feed."""
 _GENERAL_PUNCTUATION = b"\xe2\x80"
 
 
@@ -84,9 +86,17 @@ def _evenly_spaced(text: bytes) -> bool:
 
 @functools.cache
 def _word_ids(path: str) -> WordMemory:
+    vocabulary = load(path).get_vocab()
+    begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    begins[[i for token, i in vocabulary.items() if token[0] in _SPACE_SYMBOLS]] = True
+
     def encode(words: list[bytes]) -> Iterable[bytes]:
-        spaced = [w.decode() if w[:1] == b"\n" else " " + w.decode() for w in words]
-        return (np.array(ids, dtype=np.uint32).tobytes() for ids in encode_all(load(path), spaced))
+        # Encoded as one text, which costs a third of single words: each starts with white space.
+        text = b"".join([w if w[:1] == b"\n" else b" " + w for w in words]).decode()
+        ids = np.array(encode_all(load(path), [text])[0], dtype=np.uint32)
+        cuts = (4 * np.flatnonzero(begins[ids])).tolist()
+        data = ids.tobytes()
+        return (data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)], strict=True))
 
     return WordMemory(encode)
 

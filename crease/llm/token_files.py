@@ -95,4 +95,5 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)],
                 })
 
-    return placed.repartition("path").mapInPandas(read, _DOCUMENTS)
+    # A task per file: the rows here are too few and small for Spark to spread them by itself.
+    return placed.repartitionByRange(max(1, files.count()), "path").mapInPandas(read, _DOCUMENTS)
