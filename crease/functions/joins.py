@@ -14,21 +14,6 @@ from pyspark.sql import functions as F
 from crease.functions.measures import ILLEGAL_EXTRAS, NOT_BOWLER_WICKETS, norm_label
 from crease.sources.tables import DELIVERY_KEY, Tables
 
-# Largest dimension we ship to every executor. A dimension is broadcast only after a bounded
-# count proves it holds at most this many rows; beyond it the join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large the table
-    grows; when the bound fails the plain DataFrame is returned and Spark chooses a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def extras_per_delivery(t: Tables) -> DataFrame:
     """One row per K that has extras: all extra runs, those charged to the bowler, and flags."""
@@ -95,7 +80,7 @@ def with_match(df: DataFrame, t: Tables, *cols: str, how: str = "inner") -> Data
 
 def with_season_year(df: DataFrame, t: Tables, how: str = "inner") -> DataFrame:
     """Attach ``season_year`` through the match sheet's ``season_id``."""
-    seasons = bounded_broadcast(t.season.select("season_id", "season_year"))
+    seasons = t.season.select("season_id", "season_year")
     with_id = df if "season_id" in df.columns else with_match(df, t, "season_id", how=how)
     return with_id.join(seasons, "season_id", how)
 

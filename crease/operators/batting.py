@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.joins import (
-    bounded_broadcast,
     names,
     with_extras,
     with_match,
@@ -87,7 +86,7 @@ def top_strike_rates(t: Tables, last_seasons: int = 4, k: int = 10) -> DataFrame
     """The k fastest scorers (100 x runs / deliveries faced, wides included, no minimum of balls)
     over the latest seasons; ties go to the smaller player id."""
     recent_matches = t.matches.join(
-        bounded_broadcast(latest_seasons(t, last_seasons)), "season_id", "left_semi"
+        latest_seasons(t, last_seasons), "season_id", "left_semi"
     ).select("match_id")
     per_batter = (
         t.deliveries.join(recent_matches, "match_id", "left_semi")
@@ -223,7 +222,7 @@ def batter_season_spread(t: Tables) -> DataFrame:
         exact_ratio(F.sum("runs_in_season"), F.count("runs_in_season"), 2).alias("avg_runs_per_season"),
         F.round(F.stddev_pop("runs_in_season"), 2).alias("runs_stddev"),
         # The mean in whole hundredths, so the league comparison below stays exact.
-        (exact_ratio(F.sum("runs_in_season"), F.count("runs_in_season"), 2) * 100).cast("long").alias("_avg_cents"),
+        F.round(exact_ratio(F.sum("runs_in_season"), F.count("runs_in_season"), 2) * 100).cast("long").alias("_avg_cents"),
     )
 
 
@@ -286,7 +285,7 @@ def batter_venue_performance(t: Tables, min_innings: int = 5) -> DataFrame:
         .agg(F.sum("runs").cast("long").alias("total_runs"), F.count(F.lit(1)).alias("innings_played"))
         .where(F.col("innings_played") >= min_innings)
     )
-    venues = bounded_broadcast(t.venue.select("venue_id", "venue_name"))
+    venues = t.venue.select("venue_id", "venue_name")
     return (
         pairs.join(names(t), "player_id")
         .join(venues, "venue_id")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.joins import (
-    bounded_broadcast,
     names,
     with_dismissals,
     with_extras,
@@ -124,9 +123,7 @@ def wickets_by_bowling_style(t: Tables) -> DataFrame:
     per_bowler = credited_dismissals(t).groupBy(F.col("bowler").alias("player_id")).agg(
         F.count(F.lit(1)).alias("wickets")
     )
-    styles = bounded_broadcast(
-        t.bowling_style.select(F.col("bowling_id").alias("style_id"), F.col("bowling_skill").alias("bowling_style"))
-    )
+    styles = t.bowling_style.select(F.col("bowling_id").alias("style_id"), F.col("bowling_skill").alias("bowling_style"))
     return (
         per_bowler.join(t.player.select("player_id", F.col("bowling_skill").alias("style_id")), "player_id")
         .join(styles, "style_id")
@@ -166,7 +163,7 @@ def bowler_venue_totals(t: Tables, short_key: bool = False) -> DataFrame:
         .groupBy("match_id", "bowler")
         .agg(F.coalesce(F.sum("outs"), F.lit(0)).cast("long").alias("outs"))
     )
-    venues = bounded_broadcast(t.venue.select("venue_id", "venue_name"))
+    venues = t.venue.select("venue_id", "venue_name")
     return (
         with_match(per_match, t, "venue_id")
         .join(venues, "venue_id")
@@ -263,7 +260,7 @@ def bowler_venue_wickets(t: Tables) -> DataFrame:
         .groupBy("match_id", "bowler")
         .agg(F.count(F.lit(1)).alias("wickets"))
     )
-    venues = bounded_broadcast(t.venue.select("venue_id", "venue_name"))
+    venues = t.venue.select("venue_id", "venue_name")
     return (
         with_match(per_match, t, "venue_id")
         .groupBy(F.col("bowler").alias("player_id"), "venue_id")
@@ -567,9 +564,7 @@ def hand_vs_style_matchups(t: Tables) -> DataFrame:
         F.coalesce(F.sum("outs"), F.lit(0)).cast("long").alias("dismissals"),
     )
     hands = t.player.select(F.col("player_id").alias("striker"), "batting_hand")
-    styles = bounded_broadcast(
-        t.bowling_style.select(F.col("bowling_id").alias("style_id"), F.col("bowling_skill").alias("bowling_style"))
-    )
+    styles = t.bowling_style.select(F.col("bowling_id").alias("style_id"), F.col("bowling_skill").alias("bowling_style"))
     bowler_styles = t.player.select(F.col("player_id").alias("bowler"), F.col("bowling_skill").alias("style_id"))
     return (
         pairs.join(hands, "striker", "left")

@@ -37,7 +37,7 @@ def stationary_scores(
     proportional to y = (I - d P^T)^-1 1, with P the out-weight-normalised transitions (rows of
     nodes without out-edges left empty). The loop iterates y <- d P^T y + 1, which reads the
     previous vector once per step, and normalises y to sum 1 at the end. It stops when the
-    largest relative change over ``check_every`` steps is below ``tolerance``.
+    largest relative change over ``check_every`` steps is below ``tolerance``, and fails if ``max_iterations`` steps do not get there.
     """
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     # Transitions and nodes are hash-partitioned on the player they are joined on; checkpointed
@@ -84,6 +84,8 @@ def stationary_scores(
             previous = y
             if change is None or change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"scores still change by more than {tolerance} after {max_iterations} steps")
     total = y.agg(F.sum("y")).scalar()
     return y.select("player_id", (F.col("y") / total).alias("score"))
 

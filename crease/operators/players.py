@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.joins import bounded_broadcast, names, with_match, with_season_year
+from crease.functions.joins import names, with_match, with_season_year
 from crease.functions.measures import count_when, exact_ratio, norm_label, safe_ratio
 from crease.operators.batting import batter_innings
 from crease.operators.bowling import bowler_distinct_wickets, bowler_named_wickets, bowler_wicket_totals
@@ -16,7 +16,7 @@ from crease.sources.tables import Tables
 def senior_player_count(t: Tables, born_before: int = 1989, season_year: int = 2014) -> DataFrame:
     """Distinct players in a season's squads born in a calendar year before ``born_before``."""
     seasons = t.season.where(F.col("season_year") == F.lit(season_year)).select("season_id")
-    matches = t.matches.join(bounded_broadcast(seasons), "season_id", "left_semi").select("match_id")
+    matches = t.matches.join(seasons, "season_id", "left_semi").select("match_id")
     seniors = t.player.where(F.year("dob") < F.lit(born_before)).select("player_id")
     squad_players = t.squads.join(matches, "match_id", "left_semi").select("player_id").distinct()
     return squad_players.join(seniors, "player_id", "left_semi").agg(F.count(F.lit(1)).alias("player_count"))

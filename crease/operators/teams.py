@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.joins import (
-    bounded_broadcast,
     either_side,
     with_dismissals,
     with_extras,
@@ -41,7 +40,7 @@ def team_season_runs(t: Tables, team_name: str, season_id: int = 6) -> DataFrame
     batting = (
         t.deliveries.select(*DELIVERY_KEY, "team_batting", "runs_scored")
         .join(matches, "match_id", "left_semi")
-        .join(bounded_broadcast(team_ids(t, team_name)), F.col("team_batting") == F.col("team_id"), "left_semi")
+        .join(team_ids(t, team_name), F.col("team_batting") == F.col("team_id"), "left_semi")
     )
     return with_extras(batting, t).agg(
         F.when(
@@ -65,8 +64,8 @@ def team_season_wins(t: Tables, team_name: str, season_year: int = 2013) -> Data
     """Matches of one season year won by any team id carrying ``team_name``; 0 when none."""
     seasons = t.season.where(F.col("season_year") == F.lit(season_year)).select("season_id")
     won = (
-        t.matches.join(bounded_broadcast(seasons), "season_id", "left_semi")
-        .join(bounded_broadcast(team_ids(t, team_name)), F.col("match_winner") == F.col("team_id"), "left_semi")
+        t.matches.join(seasons, "season_id", "left_semi")
+        .join(team_ids(t, team_name), F.col("match_winner") == F.col("team_id"), "left_semi")
     )
     return won.agg(F.count(F.lit(1)).alias("wins"))
 
@@ -85,7 +84,7 @@ def team_venue_record(t: Tables, team_id: int = 2) -> DataFrame:
     """A team's wins and losses per venue name. A loss needs another recorded winner and a
     decided result (outcome type 1); a NULL winner is neither."""
     played = t.matches.where((F.col("team_1") == team_id) | (F.col("team_2") == team_id))
-    venues = bounded_broadcast(t.venue.select("venue_id", "venue_name"))
+    venues = t.venue.select("venue_id", "venue_name")
     winner = F.col("match_winner")
     return (
         played.join(venues, "venue_id")
@@ -249,7 +248,7 @@ def _sides(t: Tables) -> DataFrame:
 
 def team_win_percentage(t: Tables) -> DataFrame:
     """100 x wins / decided matches per team name (identical names merge); NULL if none decided."""
-    teams = bounded_broadcast(t.team.select(F.col("team_id").alias("side"), "team_name"))
+    teams = t.team.select(F.col("team_id").alias("side"), "team_name")
     per_side = _sides(t).groupBy("side").agg(
         count_when(F.col("match_winner") == F.col("side")).alias("won"),
         F.count("match_winner").alias("decided"),
@@ -276,7 +275,7 @@ GROUP BY t.team_name
 def toss_impact(t: Tables) -> DataFrame:
     """How often the toss winner also wins, per venue name and toss decision; matches without a
     recorded toss are dropped, matches without a winner stay in the count."""
-    venues = bounded_broadcast(t.venue.select("venue_id", "venue_name"))
+    venues = t.venue.select("venue_id", "venue_name")
     return (
         t.matches.where(F.col("toss_winner").isNotNull())
         .join(venues, "venue_id")
@@ -307,7 +306,7 @@ def matches_by_second_team(t: Tables, team: int | str) -> DataFrame:
     """Current match sheets in which ``team`` (an id, or every id with that exact name) is
     listed second; ``team_1`` is not tested."""
     if isinstance(team, str):
-        ids = bounded_broadcast(team_ids(t, team))
+        ids = team_ids(t, team)
         return t.matches.join(ids, F.col("team_2") == F.col("team_id"), "left_semi")
     return t.matches.where(F.col("team_2") == F.lit(team))
 
@@ -345,7 +344,7 @@ FROM m GROUP BY ALL
 def season_points_table(t: Tables) -> DataFrame:
     """League standings per season: played, won, lost, no result and points (2 a win, 1 a no
     result)."""
-    teams = bounded_broadcast(t.team.select("team_id", "team_name"))
+    teams = t.team.select("team_id", "team_name")
     sides = with_season_year(_sides(t).withColumnRenamed("side", "team_id"), t)
     return (
         sides.groupBy("season_year", "team_id")
@@ -449,8 +448,8 @@ def _innings_pivot(t: Tables, innings: tuple[int, int]) -> DataFrame:
 
 def match_summary(t: Tables) -> DataFrame:
     """One line per current match: both innings' totals and wickets and the recorded result."""
-    venues = bounded_broadcast(t.venue.select("venue_id", "venue_name"))
-    teams = bounded_broadcast(t.team.select(F.col("team_id").alias("match_winner"), F.col("team_name").alias("winner_name")))
+    venues = t.venue.select("venue_id", "venue_name")
+    teams = t.team.select(F.col("team_id").alias("match_winner"), F.col("team_name").alias("winner_name"))
     return (
         t.matches.join(_innings_pivot(t, (1, 2)), "match_id", "left")
         .join(venues, "venue_id", "left")
@@ -559,7 +558,7 @@ def venue_scoring_profile(t: Tables) -> DataFrame:
     """Per venue: matches, mean first-innings total, and how often the side batting second
     (``team_2``) won among matches with a recorded winner."""
     first = innings_totals(t, (1,)).select("match_id", F.col("total").alias("first_total"))
-    venues = bounded_broadcast(t.venue.select("venue_id", "venue_name"))
+    venues = t.venue.select("venue_id", "venue_name")
     return (
         t.matches.join(first, "match_id", "left")
         .groupBy("venue_id")

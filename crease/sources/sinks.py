@@ -8,7 +8,6 @@ that executors on any node can read what another node wrote and a lost executor
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none (a local session, as in
-    tests) is a private folder created and registered as the session's checkpoint folder.
+    Read from ``spark.checkpoint.dir``, else the folder the caller gave to ``setCheckpointDir``.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        context.setCheckpointDir(configured)
+    else:
+        configured = context.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="crease-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        raise ValueError("this job needs a shared folder: start the session with spark.checkpoint.dir set")
     return configured.rstrip("/")
 
 
