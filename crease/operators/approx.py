@@ -1,14 +1,13 @@
 """Approximate aggregates for dashboards over the whole log: distinct batters per ground, innings
 total quantiles per season, and the busiest batters.
 
-Each runs as one map-side-combined aggregation: HyperLogLog++ sketches for distinct counts and
-Greenwald-Khanna summaries for quantiles merge across partitions, so no group's raw rows are ever
-gathered in one place.
+HyperLogLog++ sketches for distinct counts and counts per total for quantiles combine before the
+shuffle, so no group's raw rows are ever gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.joins import with_season_year
@@ -18,9 +17,6 @@ from crease.sources.tables import Tables
 # Relative standard deviation of the distinct-count sketch; 5% error then needs a 5-sigma miss.
 DISTINCT_RSD = 0.01
 
-# Rank accuracy of the quantile summaries: rank error at most 1 / QUANTILE_ACCURACY of the group.
-QUANTILE_ACCURACY = 10_000
-
 
 def approx_distinct_batters_per_venue(t: Tables) -> DataFrame:
     """Approximate number of distinct batters who faced a ball at each venue.
@@ -45,19 +41,24 @@ FROM ball_by_ball b JOIN m ON m.match_id = b.match_id GROUP BY m.venue_id
 
 
 def approx_innings_total_quantiles(t: Tables) -> DataFrame:
-    """Per season: the exact number of innings and approximate median, 90th and 99th percentile
-    of innings totals (bat runs plus all extras; innings 1 and 2)."""
-    totals = with_season_year(innings_totals(t, (1, 2)), t)
-    q = F.percentile_approx("total", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    """Per season: the number of innings and the median, 90th and 99th percentile of innings totals
+    (bat runs plus all extras; innings 1 and 2).
+
+    A percentile is the total whose share of innings at or below it is nearest, ties to the
+    smaller total. Totals are small whole numbers, so innings are counted per total first and
+    each season's running share covers a few hundred rows, however many innings it has.
+    """
+    counts = with_season_year(innings_totals(t, (1, 2)), t).groupBy("season_year", "total").agg(F.count(F.lit(1)).alias("n"))
+    season = Window.partitionBy("season_year")
+    share = F.sum("n").over(season.orderBy("total")) / F.sum("n").over(season)
+
+    def nearest(q: float):
+        return F.min_by("total", F.struct(F.abs(F.col("share") - q), "total")).cast("long")
+
     return (
-        totals.groupBy("season_year")
-        .agg(F.count(F.lit(1)).alias("innings"), q.alias("q"))
-        .select(
-            "season_year", "innings",
-            F.col("q")[0].cast("long").alias("p50"),
-            F.col("q")[1].cast("long").alias("p90"),
-            F.col("q")[2].cast("long").alias("p99"),
-        )
+        counts.withColumn("share", share)
+        .groupBy("season_year")
+        .agg(F.sum("n").alias("innings"), nearest(0.5).alias("p50"), nearest(0.9).alias("p90"), nearest(0.99).alias("p99"))
     )
 
 

@@ -173,11 +173,22 @@ def bowler_venue_totals(t: Tables, short_key: bool = False) -> DataFrame:
     )
 
 
-def _ranked_bowlers(t: Tables, rank_fn, short_key: bool) -> DataFrame:
-    by_venue = Window.partitionBy("venue_name").orderBy(F.desc("avg_wickets"))
+def _ranked_bowlers(t: Tables, short_key: bool, gaps: bool) -> DataFrame:
+    """Ranks are taken over a venue's distinct averages, which are few, and joined back to its
+    bowlers, so no task holds all bowlers of a ground."""
+    bowlers = bowler_venue_totals(t, short_key).select("venue_name", "bowler_id", "avg_wickets")
+    best_first = Window.partitionBy("venue_name").orderBy(F.desc("avg_wickets"))
+    # With gaps, a rank is one more than the bowlers ahead; without, one more than the averages ahead.
+    rank = F.sum("bowlers").over(best_first) - F.col("bowlers") + 1 if gaps else F.row_number().over(best_first)
+    ranks = (
+        bowlers.groupBy("venue_name", "avg_wickets")
+        .agg(F.count(F.lit(1)).alias("bowlers"))
+        .select(F.col("venue_name").alias("_venue"), F.col("avg_wickets").alias("_avg"), rank.cast("int").alias("bowler_rank"))
+    )
+    same = F.col("venue_name").eqNullSafe(F.col("_venue")) & (F.col("avg_wickets") == F.col("_avg"))
     return (
-        bowler_venue_totals(t, short_key)
-        .select("venue_name", "bowler_id", "avg_wickets", rank_fn().over(by_venue).cast("int").alias("bowler_rank"))
+        bowlers.join(ranks, same)
+        .select("venue_name", "bowler_id", "avg_wickets", "bowler_rank")
         .orderBy("venue_name", "bowler_rank", "bowler_id")
     )
 
@@ -185,12 +196,12 @@ def _ranked_bowlers(t: Tables, rank_fn, short_key: bool) -> DataFrame:
 def bowler_venue_rank(t: Tables, short_key: bool = False) -> DataFrame:
     """Bowlers ranked at each venue name by wickets per match bowled there; ties share a rank
     and leave a gap. ``short_key`` is passed to ``bowler_venue_totals``."""
-    return _ranked_bowlers(t, F.rank, short_key)
+    return _ranked_bowlers(t, short_key, gaps=True)
 
 
 def bowler_venue_dense_rank(t: Tables, short_key: bool = False) -> DataFrame:
     """As ``bowler_venue_rank`` but ties leave no gap."""
-    return _ranked_bowlers(t, F.dense_rank, short_key)
+    return _ranked_bowlers(t, short_key, gaps=False)
 
 
 _BOWLER_VENUE_TOTALS_SQL = CLEAN_VIEWS_SQL + """,

@@ -189,28 +189,27 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def merge_batting_batch(seen: DataFrame, totals: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold one batch of raw deliveries into the career totals.
-
-    ``seen`` holds every delivery key already counted (with its striker), so a delivery that
-    arrives again, in this batch or a later one, adds nothing; innings are counted once per
-    (striker, match, innings) the same way. Returns the rows this batch adds to ``seen`` and the
-    new totals.
-    """
-    fresh = (
+def uncounted_deliveries(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's deliveries whose key is not in ``seen`` yet, each once."""
+    return (
         batch.select(*DELIVERY_KEY, "striker", "runs_scored")
         .dropDuplicates(DELIVERY_KEY)
         .join(seen.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
     )
+
+
+def add_to_batting_totals(totals: DataFrame, seen: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The career totals after adding ``fresh``, deliveries that ``seen`` does not hold. An innings
+    counts for its striker only when ``seen`` has no delivery of theirs in it."""
     innings_cols = ["striker", "match_id", "innings_no"]
-    new_innings = fresh.select(*innings_cols).distinct().join(seen.select(*innings_cols).distinct(), innings_cols, "left_anti")
+    new_innings = fresh.select(*innings_cols).distinct().join(seen.select(*innings_cols), innings_cols, "left_anti")
     delta = (
         fresh.groupBy("striker")
         .agg(F.sum("runs_scored").cast("long").alias("d_runs"), F.count(F.lit(1)).alias("d_balls"))
-        .join(new_innings.groupBy("striker").agg(F.count(F.lit(1)).alias("d_innings")), "striker", "full")
+        .join(new_innings.groupBy("striker").agg(F.count(F.lit(1)).alias("d_innings")), "striker", "left")
         .withColumnRenamed("striker", "player_id")
     )
-    merged = totals.join(delta, "player_id", "full").select(
+    return totals.join(delta, "player_id", "full").select(
         "player_id",
         # A NULL runs total stays NULL until some delivery adds a real value.
         F.when(F.col("runs").isNull() & F.col("d_runs").isNull(), F.lit(None).cast("long"))
@@ -220,22 +219,39 @@ def merge_batting_batch(seen: DataFrame, totals: DataFrame, batch: DataFrame) ->
         (F.coalesce("balls", F.lit(0)) + F.coalesce("d_balls", F.lit(0))).cast("long").alias("balls"),
         (F.coalesce("innings", F.lit(0)) + F.coalesce("d_innings", F.lit(0))).cast("long").alias("innings"),
     )
-    return fresh, merged
+
+
+def _same_matches(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """``seen`` between the batch's smallest and greatest match id, a filter that reaches the scan:
+    a batch of recent matches skips the files and row groups of older ones."""
+    span = batch.agg(F.min("match_id").alias("low"), F.max("match_id").alias("high")).first()
+    return seen.where(F.col("match_id").between(span.low, span.high))
 
 
 def career_batting_totals_merge(spark: SparkSession, batches: list[DataFrame], state_root: str) -> DataFrame:
     """Merge delivery batches one by one into the career totals kept under ``state_root``: an
-    append-only log of counted delivery keys and a versioned totals table, both numbered by
-    merge. Returns the final totals."""
+    append-only log of counted deliveries and a versioned totals table, both numbered by merge.
+    Returns the final totals.
+
+    A merge first logs the deliveries it adds and then computes the totals from that logged part.
+    If it stops in between, the next call adds the logged part before it takes a new batch, so
+    no delivery is lost whichever batch comes next.
+    """
     seen_log = AppendLog(spark, f"{state_root}/seen", SEEN_SCHEMA)
     totals_table = VersionedTable(spark, f"{state_root}/totals", TOTALS_SCHEMA)
     version, totals = totals_table.read()
+
+    def add_logged(part: DataFrame) -> DataFrame:
+        seen = _same_matches(seen_log.read(at_most=version - 1)[1], part)
+        return totals_table.write(add_to_batting_totals(totals, seen, part), version)
+
+    for logged in (v for v in seen_log.versions() if v > version):
+        version = logged
+        totals = add_logged(seen_log.part(version))
     for batch in batches:
-        _, seen = seen_log.read(at_most=version)
+        seen = _same_matches(seen_log.read(at_most=version)[1], batch)
         version += 1
-        fresh, new_totals = merge_batting_batch(seen, totals, batch)
-        seen_log.write(fresh, version)
-        totals = totals_table.write(new_totals, version)
+        totals = add_logged(seen_log.write(uncounted_deliveries(seen, batch), version))
     return totals
 
 

@@ -52,7 +52,7 @@ def team_season_runs(t: Tables, team_name: str, season_id: int = 6) -> DataFrame
 
 TEAM_SEASON_RUNS_SQL = CLEAN_VIEWS_SQL + """,
 dd AS (SELECT d.* FROM d JOIN m ON m.match_id = d.match_id
-       WHERE m.season_id = 6 AND d.team_batting IN (SELECT team_id FROM team WHERE team_name = 'Northgate Titans'))
+       WHERE m.season_id = 6 AND d.team_batting IN (SELECT team_id FROM team WHERE team_name = (SELECT team_name FROM team WHERE team_id = 2)))
 SELECT CASE WHEN (SELECT count(*) FROM dd) > 0 THEN
   coalesce((SELECT sum(runs_scored) FROM dd), 0)
   + coalesce((SELECT sum(e.extra_runs) FROM e JOIN dd USING (match_id, innings_no, over_id, ball_id)), 0)
@@ -72,7 +72,7 @@ def team_season_wins(t: Tables, team_name: str, season_year: int = 2013) -> Data
 
 TEAM_SEASON_WINS_SQL = CLEAN_VIEWS_SQL + """
 SELECT count(*) AS wins FROM m JOIN season s ON s.season_id = m.season_id
-WHERE s.season_year = 2013 AND m.match_winner IN (SELECT team_id FROM team WHERE team_name = 'Northgate Titans')
+WHERE s.season_year = 2013 AND m.match_winner IN (SELECT team_id FROM team WHERE team_name = (SELECT team_name FROM team WHERE team_id = 2))
 """
 
 
@@ -312,7 +312,7 @@ def matches_by_second_team(t: Tables, team: int | str) -> DataFrame:
 
 
 MATCHES_BY_SECOND_TEAM_SQL = CLEAN_VIEWS_SQL + """
-SELECT * FROM m WHERE team_2 IN (SELECT team_id FROM team WHERE team_name = 'Northgate Titans')
+SELECT * FROM m WHERE team_2 IN (SELECT team_id FROM team WHERE team_name = (SELECT team_name FROM team WHERE team_id = 2))
 """
 
 

@@ -2,30 +2,34 @@
 the analysis as a lazy DataFrame (jobs that publish tables write them first and return them as
 read back). These are the entry points a scheduler or notebook calls.
 
-Jobs that need a team name use the league's second franchise, the team whose id the venue
-record defaults to.
+Jobs about one team take the team whose id the venue record defaults to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.operators import approx, auction, batting, bowling, graph, ingest, models, players, quality, teams
+from crease.sources import catalog
 from crease.sources.sinks import run_folder
 from crease.sources.tables import Tables, read_table
 from crease.sources.tables import describe_tables as _describe_tables
 
 DEFAULT_TEAM_ID = 2
-DEFAULT_TEAM_NAME = "Northgate Titans"
 
 
 def _t(spark: SparkSession, location: str) -> Tables:
     return Tables.load(spark, location)
 
 
+def _default_team_name(t: Tables) -> str:
+    team = t.team.where(F.col("team_id") == DEFAULT_TEAM_ID).first()
+    return (team and team.team_name) or ""
+
+
 # Batting ---------------------------------------------------------------------------------------
 
 def runs_per_innings(spark: SparkSession, location: str) -> DataFrame:
@@ -141,11 +145,13 @@ def hand_vs_style_matchups(spark: SparkSession, location: str) -> DataFrame:
 # Teams and matches ----------------------------------------------------------------------------
 
 def team_season_runs(spark: SparkSession, location: str) -> DataFrame:
-    return teams.team_season_runs(_t(spark, location), DEFAULT_TEAM_NAME)
+    t = _t(spark, location)
+    return teams.team_season_runs(t, _default_team_name(t))
 
 
 def team_season_wins(spark: SparkSession, location: str) -> DataFrame:
-    return teams.team_season_wins(_t(spark, location), DEFAULT_TEAM_NAME)
+    t = _t(spark, location)
+    return teams.team_season_wins(t, _default_team_name(t))
 
 
 def team_venue_record(spark: SparkSession, location: str) -> DataFrame:
@@ -172,7 +178,8 @@ def toss_impact(spark: SparkSession, location: str) -> DataFrame:
 
 
 def matches_by_second_team(spark: SparkSession, location: str) -> DataFrame:
-    return teams.matches_by_second_team(_t(spark, location), DEFAULT_TEAM_NAME)
+    t = _t(spark, location)
+    return teams.matches_by_second_team(t, _default_team_name(t))
 
 
 def head_to_head_record(spark: SparkSession, location: str) -> DataFrame:
@@ -259,6 +266,14 @@ def describe_tables(spark: SparkSession, location: str) -> DataFrame:
     return _describe_tables(spark, location)
 
 
+def load_catalog_database(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Publishes the tables in a catalog database, under a new name unless one is given, loads
+    them by that name and counts what was loaded."""
+    database = database or f"league_{uuid.uuid4().hex}"
+    catalog.publish_database(spark, location, database)
+    return catalog.loaded_tables(catalog.load_database(spark, database))
+
+
 # Data quality ---------------------------------------------------------------------------------
 
 def referential_integrity_report(spark: SparkSession, location: str) -> DataFrame:
@@ -285,24 +300,27 @@ def clean_players(spark: SparkSession, location: str) -> DataFrame:
 
 # Ingest and publish ---------------------------------------------------------------------------
 
-def _publish(spark: SparkSession, job: str, checked: ingest.Checked) -> DataFrame:
-    return ingest.publish(checked, run_folder(spark, job))
+# Each takes the folder to publish to; a rerun on the same folder replaces the current table. By
+# default every run publishes to a folder of its own.
+
+def _publish(spark: SparkSession, job: str, checked: ingest.Checked, target: str | None) -> DataFrame:
+    return ingest.publish(checked, target or run_folder(spark, job))
 
 
-def ingest_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    return _publish(spark, "ingest_deliveries", ingest.ingest_deliveries(_t(spark, location)))
+def ingest_deliveries(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    return _publish(spark, "ingest_deliveries", ingest.ingest_deliveries(_t(spark, location)), target)
 
 
-def ingest_dismissals(spark: SparkSession, location: str) -> DataFrame:
-    return _publish(spark, "ingest_dismissals", ingest.ingest_dismissals(_t(spark, location)))
+def ingest_dismissals(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    return _publish(spark, "ingest_dismissals", ingest.ingest_dismissals(_t(spark, location)), target)
 
 
-def ingest_extras(spark: SparkSession, location: str) -> DataFrame:
-    return _publish(spark, "ingest_extras", ingest.ingest_extras(_t(spark, location)))
+def ingest_extras(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    return _publish(spark, "ingest_extras", ingest.ingest_extras(_t(spark, location)), target)
 
 
-def ingest_squads(spark: SparkSession, location: str) -> DataFrame:
-    return _publish(spark, "ingest_squads", ingest.ingest_squads(_t(spark, location)))
+def ingest_squads(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    return _publish(spark, "ingest_squads", ingest.ingest_squads(_t(spark, location)), target)
 
 
 def upsert_match_results(spark: SparkSession, location: str) -> DataFrame:

@@ -123,6 +123,10 @@ class AppendLog(VersionedTable):
             return 0, self.spark.createDataFrame([], self.schema)
         return parts[-1], self._load([done[v] for v in parts])
 
+    def part(self, version: int) -> DataFrame:
+        """The rows that batch ``version`` added."""
+        return self._load([self.committed()[version]])
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and checkpointed to the shared checkpoint folder.

@@ -172,11 +172,33 @@ class Tables:
         return self.raw["bowling_style"]
 
 
-def describe_table(name: str, df: DataFrame) -> list[tuple]:
+def required_columns(stored: DataFrame) -> set[str]:
+    """Columns that a Parquet table's files declare as never null, by the footer of one file.
+
+    Spark's reader reports every column of a file as nullable, so the stored schema is asked.
+    """
+    files = stored.inputFiles()
+    if not files:
+        return set()
+    spark = stored.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+        jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
+    )
+    try:
+        columns = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return {c.getName() for c in columns if c.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
+def describe_table(name: str, stored: DataFrame) -> list[tuple]:
     """Column listing of one table: (table, column, 1-based position, SQL type, nullable)."""
+    required = required_columns(stored)
     return [
-        (name, f.name, i, f.dataType.simpleString(), f.nullable)
-        for i, f in enumerate(df.schema.fields, start=1)
+        (name, f.name, i, f.dataType.simpleString(), f.name not in required)
+        for i, f in enumerate(stored.schema.fields, start=1)
     ]
 
 

@@ -30,12 +30,14 @@ CHASE_SCHEMA = T.StructType(
 )
 
 # What is remembered per match: its first- and second-innings deliveries (code = innings, over
-# and ball), the extras and dismissal rows already counted, and the newest delivery arrival.
+# and ball), the second-innings ones still to be scored, the extras and dismissal rows already
+# counted, and the newest delivery arrival.
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("ball_codes", T.ArrayType(T.LongType())),
         T.StructField("ball_runs", T.ArrayType(T.LongType())),
         T.StructField("ball_teams", T.ArrayType(T.LongType())),
+        T.StructField("unscored", T.ArrayType(T.LongType())),
         T.StructField("extras_seen", T.ArrayType(T.StringType())),
         T.StructField("extra_codes", T.ArrayType(T.LongType())),
         T.StructField("extra_runs", T.ArrayType(T.LongType())),
@@ -49,22 +51,22 @@ STATE_SCHEMA = T.StructType(
 
 def update_chase(key, batches, state):
     """Fold one match's newly arrived rows into its state and emit the chase state after each
-    second-innings delivery first seen in this batch (once a first innings exists). A group is
-    one match (a few hundred rows), so the rows are folded in plain Python."""
+    second-innings delivery not emitted before. Those that arrive ahead of the first innings wait
+    in the state until it gives a target. A group is one match (a few hundred rows), so the rows
+    are folded in plain Python."""
     import pandas as pd
 
     if state.hasTimedOut:
         state.remove()
         return
     if state.exists:
-        (ball_codes, ball_runs, ball_teams, extras_seen, extra_codes, extra_runs, extra_illegal,
+        (ball_codes, ball_runs, ball_teams, unscored, extras_seen, extra_codes, extra_runs, extra_illegal,
          outs_seen, out_codes, last_arrival) = state.get
         balls = dict(zip(ball_codes, zip(ball_runs, ball_teams)))
         extras = list(zip(extra_codes, extra_runs, extra_illegal))
-        extras_seen, outs_seen, out_codes = set(extras_seen), set(outs_seen), list(out_codes)
+        unscored, extras_seen, outs_seen, out_codes = set(unscored), set(extras_seen), set(outs_seen), list(out_codes)
     else:
-        balls, extras, extras_seen, outs_seen, out_codes, last_arrival = {}, [], set(), set(), [], None
-    new_balls = set()
+        balls, unscored, extras, extras_seen, outs_seen, out_codes, last_arrival = {}, set(), [], set(), set(), [], None
     for pdf in batches:
         cols = {c: column(pdf, c) for c in (
             "source", "innings_no", "over_id", "ball_id", "team_batting", "runs_scored", "extra_type", "extra_runs",
@@ -81,7 +83,8 @@ def update_chase(key, batches, state):
                     last_arrival = arrival if last_arrival is None else max(last_arrival, arrival)
                 if code not in balls:
                     balls[code] = (cols["runs_scored"][i] or 0, cols["team_batting"][i])
-                    new_balls.add(code)
+                    if innings == 2:
+                        unscored.add(code)
             elif source == "extras":
                 kind, runs = cols["extra_type"][i], cols["extra_runs"][i]
                 sig = signature(innings, over, ball, kind, runs)
@@ -95,16 +98,15 @@ def update_chase(key, batches, state):
                     outs_seen.add(sig)
                     out_codes.append(code)
     codes = sorted(balls)
+    first = [c for c in codes if c < 2_000_000]
     state.update((
-        codes, [balls[c][0] for c in codes], [balls[c][1] for c in codes],
+        codes, [balls[c][0] for c in codes], [balls[c][1] for c in codes], [] if first else sorted(unscored),
         sorted(extras_seen), [x[0] for x in extras], [x[1] for x in extras], [x[2] for x in extras],
         sorted(outs_seen), out_codes, last_arrival,
     ))
     state.setTimeoutTimestamp(max(int(last_arrival or 0), state.getCurrentWatermarkMs()) + 1)
 
-    first = [c for c in codes if c < 2_000_000]
-    fresh_chase = [c for c in codes if c >= 2_000_000 and c in new_balls]
-    if not first or not fresh_chase:
+    if not first or not unscored:
         return
     extra_runs_at, illegal_at, outs_at = {}, set(), {}
     for code, runs, illegal in extras:
@@ -119,7 +121,7 @@ def update_chase(key, batches, state):
         runs += balls[code][0] + extra_runs_at.get(code, 0)
         legal += 0 if code in illegal_at else 1
         wickets += outs_at.get(code, 0)
-        if code in new_balls:
+        if code in unscored:
             balls_left = max(INNINGS_BALLS - legal, 0)
             needed = target - runs
             rows.append((

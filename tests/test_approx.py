@@ -24,7 +24,7 @@ def test_distinct_batters_within_five_percent(spark, location):
         assert abs(got[venue] - n) <= 0.05 * n
 
 
-def test_innings_quantiles_within_rank_error(spark, location):
+def test_innings_quantiles_have_the_share_they_stand_for(spark, location):
     got = approx.approx_innings_total_quantiles(Tables.load(spark, location)).collect()
     _, rows = duckdb_rows(location, approx.APPROX_INNINGS_TOTALS_EXACT_SQL)
     by_season = defaultdict(list)
@@ -35,10 +35,10 @@ def test_innings_quantiles_within_rank_error(spark, location):
         totals = by_season[r.season_year]
         assert r.innings == len(totals)
         for value, q in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)):
-            at_or_below = sum(1 for x in totals if x <= value) / len(totals)
-            below = sum(1 for x in totals if x < value) / len(totals)
-            # With tied totals the share jumps over a value; the value must still straddle q.
-            assert below - 0.01 <= q <= at_or_below + 0.01
+            error = {x: abs(sum(1 for y in totals if y <= x) / len(totals) - q) for x in set(totals)}
+            # Tied totals can make the share jump over q; then no total is within 0.01.
+            assert error[value] <= 0.01 or min(error.values()) > 0.01
+            assert error[value] == pytest.approx(min(error.values()))
 
 
 def test_most_active_batters_cover_the_clear_leaders(spark, location):

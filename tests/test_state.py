@@ -65,6 +65,48 @@ def test_career_merge_counts_each_delivery_once_in_any_order(spark):
     assert sorted(tuple(r) for r in backward.collect()) == expected
 
 
+def test_career_merge_stopped_between_its_writes_loses_no_batch(spark, monkeypatch):
+    first = spark.createDataFrame([delivery(1, 1, 1, 1, 1, 2, 10, 11, 20, 4)], SCHEMAS["ball_by_ball"])
+    second = spark.createDataFrame([delivery(2, 1, 1, 1, 1, 2, 10, 11, 20, 6)], SCHEMAS["ball_by_ball"])
+    root = fresh("merge-stopped")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest, "add_to_batting_totals", stop)
+        with pytest.raises(RuntimeError):
+            ingest.career_batting_totals_merge(spark, [first], root)
+    totals = ingest.career_batting_totals_merge(spark, [second], root)
+    assert [tuple(r) for r in totals.collect()] == [(10, 10, 2, 2)]
+
+
+def test_second_innings_that_arrives_first_is_scored_once_a_target_is_known(spark):
+    folders = {name: fresh(name) for name in ("ball_by_ball", "extra_runs", "wicket_taken")}
+    out, checkpoint = fresh("chase"), fresh("chase-checkpoint")
+
+    def collect(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/{batch_id}")
+
+    def land(*rows):
+        spark.createDataFrame(rows, SCHEMAS["ball_by_ball"]).write.mode("append").parquet(folders["ball_by_ball"])
+        events = [
+            streams._as_events(streams._stream(spark, table, folder), source)
+            for (table, folder), source in zip(folders.items(), ("deliveries", "extras", "dismissals"))
+        ]
+        chase = streams.live_chase_updates(events[0].unionByName(events[1]).unionByName(events[2]))
+        chase.writeStream.foreachBatch(collect).option("checkpointLocation", checkpoint).outputMode("update").trigger(
+            availableNow=True
+        ).start().awaitTermination()
+        found = spark.read.parquet(f"{out}/*").select("over_id", "ball_id", "runs_needed").collect()
+        return sorted(tuple(r) for r in found)
+
+    chasing = [delivery(1, 2, 1, ball, 2, 1, 20, 21, 10, 1) for ball in (1, 2)]
+    assert land(*chasing) == []
+    assert land(delivery(1, 1, 1, 1, 1, 2, 10, 11, 20, 4)) == [(1, 1, 4.0), (1, 2, 3.0)]
+    assert land(delivery(1, 2, 1, 3, 2, 1, 20, 21, 10, 1)) == [(1, 1, 4.0), (1, 2, 3.0), (1, 3, 2.0)]
+
+
 def test_scoreboard_counts_each_row_once_across_restarts_and_replays(spark):
     root = fresh("board")
     land = {n: f"{root}/landing/{n}" for n in ("ball_by_ball", "extra_runs", "wicket_taken")}
