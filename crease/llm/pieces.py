@@ -28,10 +28,13 @@ from crease.llm.word_hashes import in_chunks, mix
 SPACE = "▁"
 LONG_WORD = 256
 """Longer words are merged one by one with a queue, as steps in matrices grow with the square."""
+REMEMBERED_WORDS = 250_000
+"""A worker forgets its words once it holds this many, at about 0.4 KB each."""
 UNKNOWN_PENALTY = 10.0
 """How far an unknown character scores below the worst piece."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BITS = np.uint64((1 << 20) - 1)
 _NORMAL, _UNKNOWN, _USER, _UNUSED, _BYTE = 1, 2, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 
@@ -52,9 +55,11 @@ class PieceModel:
         if any(re.search(f"[^{SPACE}]{SPACE}", p.piece) for _, p in usable):
             raise ValueError("pieces that span several words are not supported")
         self.longest = max(len(p.piece) for _, p in usable)
-        keys = np.array([_span_hashes(_characters([p.piece]))(0, len(p.piece))[0] for _, p in usable])
+        keys = np.array([_span_hashes(_characters([p.piece]))(len(p.piece))[0, 0] for _, p in usable])
         order = np.argsort(keys)
         self.keys = keys[order]
+        self.maybe = np.zeros(int(_LOW_BITS) + 1, dtype=bool)
+        self.maybe[keys & _LOW_BITS] = True
         self.ids = np.array([i for i, _ in usable], dtype=np.int32)[order]
         self.scores = np.array([p.score for _, p in usable], dtype=np.float32)[order]
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
@@ -66,7 +71,7 @@ class PieceModel:
             else " ⁇ ".encode() if p.type == _UNKNOWN else b""
             for p in proto.pieces
         ]
-        self.words = WordMemory(self._encode_words)
+        self.words = WordMemory(self._encode_words, REMEMBERED_WORDS)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Piece ids (int32) of each text."""
@@ -99,19 +104,22 @@ class PieceModel:
                     out[i] = ids
         return out
 
-    def _encode_equal(self, words: list[str], length: int) -> Iterable[bytes]:
+    def _encode_equal(self, words: list[str], length: int) -> list[bytes]:
         """Segment words of one length together."""
         spans = min(length, self.longest)
         ids = np.full((len(words), length, spans + 1), -1, dtype=np.int32)
         scores = np.full((len(words), length, spans + 1), -np.inf, dtype=np.float32)
         span_hash = _span_hashes(_characters(words))
         for size in range(1, spans + 1):
-            for start in range(length - size + 1):
-                hashes = span_hash(start, size)
-                at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-                hit = self.keys[at] == hashes
-                ids[hit, start, size] = self.ids[at[hit]]
-                scores[hit, start, size] = self.scores[at[hit]]
+            hashes = span_hash(size)
+            # Most spans are no piece, and their low bits tell so without a search.
+            start, word = np.nonzero(self.maybe[hashes & _LOW_BITS])
+            hashes = hashes[start, word]
+            at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+            hit = self.keys[at] == hashes
+            start, word, at = start[hit], word[hit], at[hit]
+            ids[word, start, size] = self.ids[at]
+            scores[word, start, size] = self.scores[at]
         if not self.merges:
             sizes = _best_path(scores, np.float32(self.unknown_score))
         elif length <= LONG_WORD:
@@ -120,13 +128,13 @@ class PieceModel:
             sizes = np.stack([_merge_one(s) for s in scores])
         rows, starts = np.nonzero(sizes)
         chosen = ids[rows, starts, sizes[rows, starts]]
-        ends = np.searchsorted(rows, np.arange(len(words)), side="right")
-        unknown = set(rows[chosen < 0].tolist())
-        for row, (a, b) in enumerate(zip(np.concatenate(([0], ends[:-1])), ends)):
-            if row in unknown:
-                yield np.array(self._with_bytes(words[row], starts[a:b], chosen[a:b]), dtype=np.int32).tobytes()
-            else:
-                yield chosen[a:b].tobytes()
+        ends = np.searchsorted(rows, np.arange(len(words)), side="right").tolist()
+        data, firsts = chosen.tobytes(), [0, *ends[:-1]]
+        out = [data[4 * a : 4 * b] for a, b in zip(firsts, ends)]
+        for row in np.unique(rows[chosen < 0]).tolist():
+            own = slice(firsts[row], ends[row])
+            out[row] = np.array(self._with_bytes(words[row], starts[own], chosen[own]), dtype=np.int32).tobytes()
+        return out
 
     def _with_bytes(self, word: str, starts: np.ndarray, chosen: np.ndarray) -> list[int]:
         out = []
@@ -150,7 +158,7 @@ def _characters(words: list[str]) -> np.ndarray:
 
 
 def _span_hashes(characters: np.ndarray):
-    """A function of (start, size) that hashes that span of every row."""
+    """A function of a size that hashes all spans of that size: one row per start, one column per word."""
     length = characters.shape[1]
     powers = np.full(length + 1, _BASE, dtype=np.uint64)
     powers[0] = 1
@@ -159,7 +167,7 @@ def _span_hashes(characters: np.ndarray):
     values = mix(characters.astype(np.uint64) + np.uint64(1)).T
     for i in range(length):
         sums[i + 1] = sums[i] * _BASE + values[i]
-    return lambda start, size: mix(sums[start + size] - sums[start] * powers[size] + np.uint64(size))
+    return lambda size: sums[size:] - sums[: length - size + 1] * powers[size]
 
 
 def _best_path(scores: np.ndarray, unknown: np.float32) -> np.ndarray:

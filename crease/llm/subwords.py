@@ -35,11 +35,11 @@ def encode_all(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
 class WordMemory:
     """What a worker remembers of one tokenizer: a value for each word it has met."""
 
-    def __init__(self, encode: Callable[[list], Iterable]):
-        self.encode, self.known = encode, {}
+    def __init__(self, encode: Callable[[list], Iterable], limit: int = REMEMBERED_WORDS):
+        self.encode, self.limit, self.known = encode, limit, {}
 
     def learn(self, texts: list[list]) -> dict:
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.limit:
             self.known = {}
         new = list(set(chain.from_iterable(texts)).difference(self.known))
         for i in range(0, len(new), WORDS_PER_CALL):
