@@ -17,7 +17,7 @@ from crease.llm.main_text import main_text
 from crease.llm.near_copies import near_copy_groups
 from crease.llm.nearest import nearest
 from crease.llm.personal_data import BASE_KINDS, personal_data
-from crease.llm.pieces import decoded, encoded
+from crease.llm.pieces import encoded_and_decoded
 from crease.llm.repeated_passages import without_repeats
 from crease.llm.storage import stored
 from crease.llm.token_counts import token_counts
@@ -89,8 +89,8 @@ def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
 def document_pieces(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Piece ids of every document and the text decoded from them."""
     path = _tokenizer(tokenizers, "piece_bpe_32k.model")
-    ids = _table(spark, location, "documents").select("doc_id", encoded(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", decoded(F.col("ids"), path).alias("text"))
+    found = _table(spark, location, "documents").select("doc_id", encoded_and_decoded(F.col("text"), path).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_pieces"), "found.ids", "found.text")
 
 
 def document_token_ids(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:

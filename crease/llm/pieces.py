@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -251,16 +251,27 @@ def _merge_one(scores: np.ndarray) -> np.ndarray:
     return np.array(sizes, dtype=np.int32)
 
 
+def _encode_batch(texts: pa.Array, path: str) -> pa.ListArray:
+    found, sizes = [np.zeros(0, dtype=np.int32)], [0]
+    for _, group in in_chunks(t.as_py() for t in texts):
+        rows = load(path).encode(group)
+        sizes += map(len, rows)
+        found.append(np.concatenate(rows))
+    return pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate(found))
+
+
+def _decode_batch(rows: pa.ListArray, path: str) -> pa.Array:
+    flat, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().to_numpy()).tolist()
+    return pa.array((load(path).decode(flat[a:b]) for a, b in zip([0, *ends], ends)), type=pa.string(), size=len(rows))
+
+
 def encoded(text: Column, path: str) -> Column:
     """Piece ids (array<int>) of whole texts with the model file at ``path``, readable on every
     executor; empty for null and empty texts."""
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        out: list[np.ndarray] = []
-        for _, group in in_chunks(texts):
-            out += load(path).encode(group)
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        return _encode_batch(texts, path)
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -268,8 +279,20 @@ def encoded(text: Column, path: str) -> Column:
 def decoded(ids: Column, path: str) -> Column:
     """The texts that arrays of piece ids stand for; null ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def texts(rows: pd.Series) -> pd.Series:
-        return pd.Series([load(path).decode(np.asarray(row)) for row in rows], dtype=object)
+    @F.arrow_udf("string")
+    def texts(rows: pa.Array) -> pa.Array:
+        return _decode_batch(rows, path)
 
     return texts(F.coalesce(ids, F.expr("cast(array() as array<int>)")))
+
+
+def encoded_and_decoded(text: Column, path: str) -> Column:
+    """Struct of the ``ids`` of ``encoded`` and the ``text`` decoded from them, in one pass: one
+    Python worker a task instead of two, and the ids travel once."""
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode_batch(texts, path)
+        return pa.StructArray.from_arrays([ids, _decode_batch(ids, path)], ["ids", "text"])
+
+    return both(F.coalesce(text, F.lit("")))

@@ -7,7 +7,7 @@ and no Python work per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -49,7 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def in_chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+def in_chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     """(index of the first text, encoded texts) for groups of about CHUNK_BYTES; null is empty."""
     first, group, size = 0, [], 0
     for i, text in enumerate(texts):
