@@ -11,7 +11,7 @@ from crease.llm.benchmark_overlap import contained_items
 from crease.llm.language import language, learn_languages
 from crease.llm.main_text import extract, main_text
 from crease.llm.personal_data import BASE_KINDS, personal_data, without_personal_data
-from crease.llm.pieces import decoded, encoded, load
+from crease.llm.pieces import decoded, encoded, encoded_and_decoded, load
 
 
 def _luhn(digits):
@@ -77,6 +77,9 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     ids = df.select("id", encoded(F.col("text"), path).alias("ids"))
     for row in ids.select("id", decoded(F.col("ids"), path).alias("text")).collect():
         assert row.text == ([*texts, ""])[row.id]
+    both = df.select("id", encoded_and_decoded(F.col("text"), path).alias("found")).select("id", "found.ids", "found.text")
+    assert both.select("id", "ids").exceptAll(ids).count() == 0
+    assert all(row.text == ([*texts, ""])[row.id] for row in both.collect())
 
 
 def _made_up_language(letters, seed, n):
