@@ -29,7 +29,7 @@ SPACE = "▁"
 LONG_WORD = 256
 """Longer words are merged one by one with a queue, as steps in matrices grow with the square."""
 REMEMBERED_WORDS = 250_000
-"""A worker forgets its words once it holds this many, at about 0.4 KB each."""
+"""A worker forgets its words, and the parts they consist of, once it holds this many of either."""
 UNKNOWN_PENALTY = 10.0
 """How far an unknown character scores below the worst piece."""
 
@@ -55,7 +55,14 @@ class PieceModel:
         if any(re.search(f"[^{SPACE}]{SPACE}", p.piece) for _, p in usable):
             raise ValueError("pieces that span several words are not supported")
         self.longest = max(len(p.piece) for _, p in usable)
-        keys = np.array([_span_hashes(_characters([p.piece]))(len(p.piece))[0, 0] for _, p in usable])
+        keys = np.empty(len(usable), dtype=np.uint64)
+        self.joined = np.zeros(int(_LOW_BITS) + 1, dtype=bool)
+        lengths = np.array([len(p.piece) for _, p in usable])
+        for length in np.unique(lengths).tolist():
+            same = np.flatnonzero(lengths == length)
+            characters = _characters([usable[i][1].piece for i in same.tolist()])
+            keys[same] = _span_hashes(characters)(length)[0]
+            self.joined[_neighbours(characters)] = True
         order = np.argsort(keys)
         self.keys = keys[order]
         self.maybe = np.zeros(int(_LOW_BITS) + 1, dtype=bool)
@@ -72,6 +79,7 @@ class PieceModel:
             for p in proto.pieces
         ]
         self.words = WordMemory(self._encode_words, REMEMBERED_WORDS)
+        self.parts = WordMemory(self._encode_parts, REMEMBERED_WORDS)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Piece ids (int32) of each text."""
@@ -92,6 +100,27 @@ class PieceModel:
         return re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text)
 
     def _encode_words(self, words: list[str]) -> Iterable[bytes]:
+        parts = self._cut(words)
+        known = self.parts.learn(parts)
+        return [b"".join(map(known.__getitem__, own)) for own in parts]
+
+    def _cut(self, words: list[str]) -> list[list[str]]:
+        """Parts of each word that are segmented on their own: no piece holds the two characters
+        where they meet. Far fewer parts than words are new."""
+        if not self.bytes:  # neighbouring unknown characters make one id, so they stay together
+            return [[w] for w in words]
+        text = "".join(words)
+        ends = np.cumsum([len(w) for w in words])
+        begins = np.ones(len(text), dtype=bool)
+        begins[1:] = ~self.joined[_neighbours(_characters([text]))[0]]
+        begins[ends[:-1]] = True
+        at = np.flatnonzero(begins)
+        last = np.searchsorted(at, ends).tolist()
+        at = at.tolist()
+        parts = [text[a:b] for a, b in zip(at, [*at[1:], len(text)])]
+        return [parts[a:b] for a, b in zip([0, *last], last)]
+
+    def _encode_parts(self, words: list[str]) -> Iterable[bytes]:
         by_length = defaultdict(list)
         for i, word in enumerate(words):
             by_length[len(word)].append(i)
@@ -157,6 +186,12 @@ def _characters(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).reshape(len(words), -1)
 
 
+def _neighbours(characters: np.ndarray) -> np.ndarray:
+    """A 20-bit hash of each pair of neighbouring characters in a row."""
+    pairs = characters[:, :-1].astype(np.uint64) << np.uint64(32) | characters[:, 1:]
+    return mix(pairs) & _LOW_BITS
+
+
 def _span_hashes(characters: np.ndarray):
     """A function of a size that hashes all spans of that size: one row per start, one column per word."""
     length = characters.shape[1]
