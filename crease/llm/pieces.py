@@ -28,8 +28,10 @@ from crease.llm.word_hashes import in_chunks, mix
 SPACE = "▁"
 LONG_WORD = 256
 """Longer words are merged one by one with a queue, as steps in matrices grow with the square."""
-REMEMBERED_WORDS = 250_000
-"""A worker forgets its words, and the parts they consist of, once it holds this many of either."""
+REMEMBERED_PARTS = 400_000
+"""A worker forgets the parts of words it has met once it holds this many, at about 0.3 KB each."""
+TEXT_BYTES = 1_000_000
+"""Texts are encoded in groups of about this many bytes, which bounds the working memory."""
 UNKNOWN_PENALTY = 10.0
 """How far an unknown character scores below the worst piece."""
 
@@ -56,7 +58,7 @@ class PieceModel:
             raise ValueError("pieces that span several words are not supported")
         self.longest = max(len(p.piece) for _, p in usable)
         keys = np.empty(len(usable), dtype=np.uint64)
-        self.joined = np.zeros(int(_LOW_BITS) + 1, dtype=bool)
+        self.joined = np.zeros(1 << 20, dtype=bool)
         lengths = np.array([len(p.piece) for _, p in usable])
         for length in np.unique(lengths).tolist():
             same = np.flatnonzero(lengths == length)
@@ -78,42 +80,34 @@ class PieceModel:
             else " ⁇ ".encode() if p.type == _UNKNOWN else b""
             for p in proto.pieces
         ]
-        self.words = WordMemory(self._encode_words, REMEMBERED_WORDS)
-        self.parts = WordMemory(self._encode_parts, REMEMBERED_WORDS)
+        self.parts = WordMemory(self._encode_parts, REMEMBERED_PARTS)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Piece ids (int32) of each text."""
-        words = [self._split(t.decode()) for t in texts]
-        known = self.words.learn(words)
-        return [np.frombuffer(b"".join(map(known.__getitem__, own)), dtype=np.int32) for own in words]
+        parts = self._cut([self.prefix + t.decode().replace(" ", SPACE) if t else "" for t in texts])
+        known = self.parts.learn(parts)
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), dtype=np.int32) for own in parts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for."""
         data = b"".join(map(self.text.__getitem__, ids.tolist()))
         return data[len(self.prefix) and data[:1] == b" " :].decode("utf-8", "replace")
 
-    def _split(self, text: str) -> list[str]:
-        """Words with the spaces before them; no piece reaches from one to the next."""
+    def _cut(self, texts: list[str]) -> list[list[str]]:
+        """Parts of each text that are segmented on their own: words with the spaces before them,
+        cut further wherever no piece holds the two characters that meet. Far fewer parts than
+        words are new."""
+        text = "".join(texts)
         if not text:
-            return []
-        text = self.prefix + text.replace(" ", SPACE)
-        return re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text)
-
-    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
-        parts = self._cut(words)
-        known = self.parts.learn(parts)
-        return [b"".join(map(known.__getitem__, own)) for own in parts]
-
-    def _cut(self, words: list[str]) -> list[list[str]]:
-        """Parts of each word that are segmented on their own: no piece holds the two characters
-        where they meet. Far fewer parts than words are new."""
-        if not self.bytes:  # neighbouring unknown characters make one id, so they stay together
-            return [[w] for w in words]
-        text = "".join(words)
-        ends = np.cumsum([len(w) for w in words])
+            return [[] for _ in texts]
+        characters = _characters([text])
+        space = characters[0] == ord(SPACE)
         begins = np.ones(len(text), dtype=bool)
-        begins[1:] = ~self.joined[_neighbours(_characters([text]))[0]]
-        begins[ends[:-1]] = True
+        begins[1:] = space[1:] & ~space[:-1]
+        if self.bytes:  # else neighbouring unknown characters make one id, so they stay together
+            begins[1:] |= ~self.joined[_neighbours(characters)[0]]
+        ends = np.cumsum([len(t) for t in texts])
+        begins[ends[ends < len(text)]] = True
         at = np.flatnonzero(begins)
         last = np.searchsorted(at, ends).tolist()
         at = at.tolist()
@@ -188,8 +182,8 @@ def _characters(words: list[str]) -> np.ndarray:
 
 def _neighbours(characters: np.ndarray) -> np.ndarray:
     """A 20-bit hash of each pair of neighbouring characters in a row."""
-    pairs = characters[:, :-1].astype(np.uint64) << np.uint64(32) | characters[:, 1:]
-    return mix(pairs) & _LOW_BITS
+    pairs = characters[:, :-1] * np.uint32(0x9E3779B1) + characters[:, 1:] * np.uint32(0x85EBCA77)
+    return pairs >> np.uint32(12)
 
 
 def _span_hashes(characters: np.ndarray):
@@ -288,7 +282,7 @@ def _merge_one(scores: np.ndarray) -> np.ndarray:
 
 def _encode_batch(texts: pa.Array, path: str) -> pa.ListArray:
     found, sizes = [np.zeros(0, dtype=np.int32)], [0]
-    for _, group in in_chunks(t.as_py() for t in texts):
+    for _, group in in_chunks((t.as_py() for t in texts), TEXT_BYTES):
         rows = load(path).encode(group)
         sizes += map(len, rows)
         found.append(np.concatenate(rows))

@@ -49,12 +49,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def in_chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """(index of the first text, encoded texts) for groups of about CHUNK_BYTES; null is empty."""
+def in_chunks(texts: Iterable[str | None], most: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """(index of the first text, encoded texts) for groups of about ``most`` bytes; null is empty."""
     first, group, size = 0, [], 0
     for i, text in enumerate(texts):
         data = b"" if text is None else text.encode("utf-8", "replace")
-        if group and size + len(data) > CHUNK_BYTES:
+        if group and size + len(data) > most:
             yield first, group
             first, group, size = i, [], 0
         group.append(data)
