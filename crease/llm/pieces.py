@@ -1,6 +1,7 @@
 """Encode and decode texts with the pieces of a SentencePiece model, many words at a time.
 
-Words of equal length form a matrix of characters and advance together. Hashes of all their short
+Texts are cut into words, and words wherever no piece could join two characters. Parts of equal
+length form a matrix of characters and advance together. Hashes of all their short
 substrings are looked up among the sorted hashes of the model's pieces, which gives every span's
 score at once. A unigram model's best segmentation then comes from a Viterbi pass over the columns,
 which keeps, for each position, the best last piece. A BPE model is defined by merges instead: each
