@@ -39,6 +39,7 @@ def stationary_scores(
     previous vector once per step, and normalises y to sum 1 at the end. It stops when the
     largest relative change over ``check_every`` steps is below ``tolerance``, and fails if ``max_iterations`` steps do not get there.
     """
+    edges = checkpointed(edges)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     # Transitions and nodes are hash-partitioned on the player they are joined on; checkpointed
     # DataFrames keep that partitioning, so each step shuffles only the per-target sums.

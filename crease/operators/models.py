@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.joins import names, with_dismissals, with_extras, with_season_year
 from crease.functions.measures import safe_ratio
+from crease.sources.sinks import checkpointed
 from crease.sources.tables import DELIVERY_KEY, Tables
 
 # --------------------------------------------------------------------------------------------
@@ -75,7 +76,7 @@ def _win_pipeline() -> Pipeline:
 def win_probability_model(t: Tables, held_out_seasons: int = 3) -> DataFrame:
     """Train on all but the latest ``held_out_seasons`` season years and score the held-out
     matches: the predicted chance that the side batting first wins, next to what happened."""
-    rows = win_training_rows(t)
+    rows = checkpointed(win_training_rows(t))
     latest = (
         rows.select("season_year").distinct().orderBy(F.desc("season_year")).limit(held_out_seasons)
     )
@@ -146,7 +147,7 @@ def player_role_clusters(t: Tables, clusters: int = 4, seed: int = 7) -> DataFra
     """Players grouped by k-means on standardised career profiles. Each cluster is named from
     its mean batting share: 'batter' at 0.75 or more, 'bowler' at 0.25 or less, else
     'all-rounder'."""
-    profiles = career_profiles(t)
+    profiles = checkpointed(career_profiles(t))
     assembled = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw").transform(profiles)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     features = scaler.transform(assembled)
