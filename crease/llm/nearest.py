@@ -85,6 +85,10 @@ def nearest(
     if None in reach:
         return spark.createDataFrame([], result)
     bound = int(reach[0] * reach[1]) + 1
+    # A power of BINS, so that every bin divides into whole bins and no score is counted in two passes.
+    widest = 1
+    while widest * BINS < 2 * bound + 1:
+        widest *= BINS
     blocks = candidates.agg(F.max("block")).first()[0] + 1
     facing = candidates.select("block", F.col("ids").alias("v_ids"), F.col("vectors").alias("v_vectors"))
 
@@ -93,7 +97,7 @@ def nearest(
             n = [len(ids) // 8 for ids in batch["ids"]]
             yield batch[["queries", "ids", "vectors", "width"]].assign(
                 low=[np.full(i, -bound).tobytes() for i in n],
-                step=[np.full(i, -(-(2 * bound + 1) // BINS)).tobytes() for i in n],
+                step=[np.full(i, widest).tobytes() for i in n],
                 above=[np.zeros(i, np.int64).tobytes() for i in n],
             )
 
@@ -122,7 +126,7 @@ def nearest(
         every = np.arange(len(low))
         above += from_top[every, place] - counts[every, BINS - 1 - place]
         low += (BINS - 1 - place) * step
-        return own.assign(low=[low.tobytes()], step=[(-(-step // BINS)).tobytes()], above=[above.tobytes()])
+        return own.assign(low=[low.tobytes()], step=[np.maximum(step // BINS, 1).tobytes()], above=[above.tobytes()])
 
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,7 +143,7 @@ def nearest(
                     yield pd.DataFrame({"query_id": query, key: ids[chosen], "score": scores[i, chosen]})
 
     state = stored(asked.drop("longest").mapInPandas(begin, _STATE), "nearest_state")
-    width = -(-(2 * bound + 1) // BINS)
+    width = widest
     while True:
         counted = meet(state).mapInPandas(count, "queries int, counts binary")
         state = stored(
@@ -147,7 +151,7 @@ def nearest(
         )
         if width == 1:
             break
-        width = -(-width // BINS)
+        width //= BINS
     best = meet(state).mapInPandas(select, f"query_id long, `{key}` long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
     return best.select("query_id", rank.alias("rank"), key, "score").where(F.col("rank") <= k)

@@ -89,6 +89,19 @@ def test_nearest_equals_all_pairs_with_ties(spark):
     assert nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_nearest_keeps_all_of_scores_that_lie_close_together(spark):
+    r = np.random.default_rng(9)
+    whole = np.stack([r.permutation(1000), np.full(1000, 1000)], axis=1)
+    df = spark.createDataFrame([(i, [float(x) / 1024 for x in v]) for i, v in enumerate(whole)], "vec_id long, embedding array<double>")
+    asked = [(2000 + n, [n / 1024, 1.0]) for n in range(1, 21)]
+    got = nearest(df, spark.createDataFrame(asked, "vec_id long, embedding array<double>"))
+    expected = []
+    for n in range(1, 21):
+        best = sorted((-int(whole[i] @ (n, 1024)), i) for i in range(1000))[:10]
+        expected += [(2000 + n, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert sorted(map(tuple, got.collect())) == expected
+
+
 ODD_TEXTS = ["", "a  b", "\n\n", "Tab\there", "<|endoftext|> x", "é漢 😀\nq", "a b", None, " lead", "The cat sat. The cat sat.", "It's 12,5%\n- no"]
 
 
