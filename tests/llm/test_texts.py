@@ -66,6 +66,21 @@ def test_main_text_keeps_the_article_only(spark):
     assert extract("plain") == "plain" and extract(None) == ""
 
 
+def test_main_text_keeps_articles_in_blocks_with_furniture_words():
+    article = "<h1>Title</h1><h2 id='related-work'>Related work</h2><p>Long text of the article.</p>"
+    whole = "Title\nRelated work\nLong text of the article."
+    for start, end in (
+        ("<div class='content has-sidebar'>", "</div>"), ("<main class='with-sidebar'>", "</main>"), ("<main class='sidebar'>", "</main>"),
+        ("<div class='social'><article>", "</article></div>"), ("<form id='page'><div>", "</div></form>"),
+        ("<p class='ad'>Buy<div>", "</div>"), ("<ul><li class='share'>Send</ul><article>", "</article>"),
+        ("<div><nav>Menu</div><article><header>", "</header></article>"), ("<div class='share-buttons'>Send</div><div>", "</div>"),
+    ):
+        assert extract(f"<body>{start}{article}{end}<footer>End</footer></body>") == whole, start
+    assert extract("<article><ul><li>One<li class='share'>Send<li>Two</ul><p>Three</article>") == "One\nTwo\nThree"
+    comments = "<div id='comments'><article><h1>Re</h1>" + "I liked it. " * 20 + "</article></div>"
+    assert extract(f"<div>{article}</div>{comments}") == whole
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
