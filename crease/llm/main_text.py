@@ -1,9 +1,9 @@
-"""Main text of web pages by line-block distribution.
+"""Main text of web pages by the distribution of text over lines.
 
-Markup is stripped into lines, one per block element. Text lengths are summed over a sliding
-window of lines; the main text lies between the points where that sum surges from nothing and
-where it dives back. Text in menus, headers, footers, sidebars, forms, notices, adverts and reader
-comments weighs nothing, so the distribution dives there.
+Markup is stripped into lines, one per block element. Text in menus, headers, footers, sidebars,
+forms, notices, adverts and reader comments is left out. The article or main elements hold the
+main text; on pages without them it reaches from the first to the last line that is no item of a
+menu, and nothing in between is dropped.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WINDOW_LINES = 3
 LEAST_SHARE = 0.2
-"""Without an article element, stretches below this share of the longest one are page furniture."""
+"""Lists of links at either end of a page are menus if they have less than this share of the other text."""
 
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select"}
 _FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -78,6 +77,8 @@ class _Line:
     text: str
     in_article: bool
     block: int
+    is_link: bool
+    """An item of a list with no text outside of links."""
 
 
 class _Page:
@@ -89,6 +90,7 @@ class _Page:
         self._parts: list[str] = []
         self._open: list[tuple[str, int, bool]] = []
         self._names: Counter[str] = Counter()
+        self._in_link = self._has_plain = False
         self._read(page)
         self._end_line()
 
@@ -99,8 +101,10 @@ class _Page:
     def _end_line(self) -> None:
         if self._parts:
             block, in_article = self._place()
-            self.lines.append(_Line(" ".join(html.unescape("".join(self._parts)).split()), in_article, block))
+            text = " ".join(html.unescape("".join(self._parts)).split())
+            self.lines.append(_Line(text, in_article, block, self._names["li"] > 0 and not self._has_plain))
             self._parts = []
+        self._in_link = self._has_plain = False
 
     def _end(self, names: set[str], within: set[str]) -> None:
         """End the innermost open element of ``names``, unless one of ``within`` lies between."""
@@ -149,6 +153,7 @@ class _Page:
                 tag_at = size
             if tag_at > at:
                 self._parts.append(page[at:tag_at])
+                self._has_plain |= not self._in_link and not page[at:tag_at].isspace()
             if tag_at == size:
                 break
             if page.startswith("<!--", tag_at):
@@ -173,6 +178,8 @@ class _Page:
             if name in _INLINE:
                 if name == "br":
                     self._parts.append(" ")
+                elif name == "a":
+                    self._in_link = not closing
                 continue
             self._end_line()
             if closing:
@@ -202,28 +209,29 @@ class _Page:
         return [line for line in self.lines if shown[line.block]]
 
 
+def _without_menus(lines: list[_Line]) -> list[_Line]:
+    """Without the lists of links that a page begins or ends with. A list at the end stays if the
+    line before it is no full sentence, as it then introduces the list."""
+    texts = [i for i, line in enumerate(lines) if not line.is_link]
+    if not texts:
+        return lines
+    begin, end = texts[0], texts[-1] + 1
+    size = lambda part: sum(len(line.text) for line in part)
+    least = LEAST_SHARE * size(lines[begin:end])
+    if size(lines[:begin]) >= least:
+        begin = 0
+    if size(lines[end:]) >= least or lines[end - 1].text[-1] not in ".!?\u2026":
+        end = len(lines)
+    return lines[begin:end]
+
+
 def extract(page: str | None) -> str:
     """The main text of one page, a line per block; empty for null, empty or textless pages."""
     if not page:
         return ""
-    found = [(line.text, line.in_article) for line in _Page(page).shown()]
-    marked = any(inside and text for text, inside in found)
-    lengths = [len(text) if inside or not marked else 0 for text, inside in found]
-    ahead = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lengths))]
-    stretches, start = [], None
-    for i, total in enumerate(ahead):
-        if start is None and lengths[i]:
-            start = i
-        if start is not None and not total:
-            stretches.append((start, i))
-            start = None
-    if start is not None:
-        stretches.append((start, len(lengths)))
-    weights = [sum(lengths[a:b]) for a, b in stretches]
-    least = 0 if marked else LEAST_SHARE * max(weights, default=0)
-    return "\n".join(
-        found[i][0] for (a, b), weight in zip(stretches, weights) if weight >= least for i in range(a, b) if lengths[i]
-    )
+    lines = [line for line in _Page(page).shown() if line.text]
+    marked = [line for line in lines if line.in_article]
+    return "\n".join(line.text for line in marked or _without_menus(lines))
 
 
 def main_text(page: Column) -> Column:

@@ -81,6 +81,16 @@ def test_main_text_keeps_articles_in_blocks_with_furniture_words():
     assert extract(f"<div>{article}</div>{comments}") == whole
 
 
+def test_main_text_keeps_short_sections_of_pages_without_article():
+    gap = "\n  </div>\n  </div>\n  <div>\n  <div>\n  "
+    menu = "<ul><li><a href='/a'>Home</a></li>\n<li><a href='/b'>News</a></li></ul>"
+    sections = ["Short start.", "A long section. " * 30, "Short <a href='/c'>middle</a>.", "Another long section. " * 30, "Short end."]
+    page = f"<body><div><div>{menu}{gap}{gap.join(f'<p>{s}</p>' for s in sections)}{gap}{menu}</div></div></body>"
+    assert extract(page).split("\n") == [re.sub("<[^>]*>", "", s).strip() for s in sections]
+    assert extract(f"<p>{sections[1]}</p><p>See also</p>{menu}").endswith("See also\nHome\nNews")
+    assert extract(menu) == "Home\nNews"
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
