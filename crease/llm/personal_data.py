@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
-"""How far before a span its context words are looked for."""
+"""How far before a span its context words are looked for. Earlier matches of the same kind don't
+count, so one word serves a whole list."""
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 """Spans that score less are not reported."""
@@ -34,13 +35,34 @@ class Kind:
     score: float
 
 
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+"""Countries by the length of their account numbers."""
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country has them; of any length elsewhere."""
+    ways = []
+    for length, countries in _IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        end = f"(?: ?[A-Z0-9]{{{rest}}})" if rest else ""
+        ways.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{end}")
+    known = "|".join(_IBAN_LENGTHS.values()).replace(" ", "|")
+    ways.append(rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(ways)})(?![A-Za-z0-9])"
+
+
 _LOCAL = r"[A-Za-z0-9._%+-]"
 KINDS = (
     Kind("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "mail|contact|write", 0.9),
     Kind("ip", r"[0-9]\.[0-9]", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}+", r"\bip\b|address|host|server", 0.6),
     Kind("card", r"[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9])++", "card|visa|credit|payment", 0.6),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", r"phone|\btel|call|mobile|fax", 0.6),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "iban|account|bank|konto", 0.7),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", _iban_pattern(), "iban|account|bank|konto", 0.7),
     Kind("national_phone", "[0-9]{3}[ .-][0-9]{4}", r"(?<![+0-9] ?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", r"phone|\btel|call|mobile|fax", 0.3),
     Kind("social_security", "[0-9]-[0-9]{2}-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"social security|\bssn\b", 0.3),
 )
@@ -104,12 +126,12 @@ def _spans_of(text: Column, kind: Kind) -> Column:
         F.regexp_extract_all(text, whole, F.lit(1)).alias("before"),
         F.regexp_extract_all(text, whole, F.lit(2)).alias("match"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("near"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
 
     def place(done: Column, piece: Column) -> Column:
         begin = done["at"] + F.length(piece["before"])
         end = begin + F.length(piece["match"])
-        near = F.lower(F.right(piece["before"], F.lit(CONTEXT_CHARS)))
+        near = F.right(F.concat(done["near"], F.lower(F.right(piece["before"], F.lit(CONTEXT_CHARS)))), F.lit(CONTEXT_CHARS))
         score = F.lit(kind.score) + F.when(near.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(
             F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"),
@@ -118,6 +140,7 @@ def _spans_of(text: Column, kind: Kind) -> Column:
         keep = _confirmed(kind.name, piece["match"]) & (score >= MIN_SCORE)
         return F.struct(
             end.alias("at"),
+            near.alias("near"),
             F.when(keep, F.concat(done["spans"], F.array(span).cast(_SPANS))).otherwise(done["spans"]).alias("spans"),
         )
 

@@ -51,6 +51,16 @@ def test_personal_data_checks_accounts_and_context_and_masks(spark):
     assert got == ["IBAN [iban].", texts[1], "call [national_phone]", texts[3], "mail é😀 [email] now", None]
 
 
+def test_personal_data_finds_all_of_a_list_and_accounts_before_capitals(spark):
+    numbers = ["123-45-6789"] * 7
+    texts = ["call 555-123-4567 or 555-765-4321", "SSN " + ", ".join(numbers), "ES91 2100 0418 4502 0005 1332 BIC CAIX",
+             "DE89370400440532013000 GB29 NWBK 6016 1331 9268 19 NOW", "call me" + " later" * 8 + " 555-123-4567"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = [r[0] for r in df.orderBy("id").select(without_personal_data(F.col("text"))).collect()]
+    assert got == ["call [national_phone] or [national_phone]", "SSN " + ", ".join(["[social_security]"] * 7), "[iban] BIC CAIX",
+                   "[iban] [iban] NOW", texts[4]]
+
+
 def test_main_text_keeps_the_article_only(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style><script>var a='<p>no</p>';</script></head><body><nav><p>Menu</p></nav>"
