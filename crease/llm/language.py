@@ -3,7 +3,9 @@
 A text is the average of the embeddings of its letter sequences, hashed to a fixed number of rows;
 a linear layer turns it into one score per language. Both are trained by stochastic gradient
 descent on a bounded sample of labelled texts. Held-back texts of the sample set the temperature
-that makes scores probabilities, and the score below which a text counts as none of the languages.
+that makes scores probabilities. How probable a language is beside the others does not tell whether
+a text is in any of them, so a text is accepted by how usual its letter sequences are in the language
+found. Held-back texts, measured against their own and against the other languages, set the limit.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ EPOCHS = 12
 BATCH = 32
 LEARNING_RATE = 2.0
 REJECTED_SHARE = 0.001
-"""Share of texts in the learned languages that may fall below the rejection score."""
-ABOVE_CHANCE = 1.5
-"""Texts that score more than this many times an even guess are never rejected."""
+"""Share of texts in the learned languages that may count as none of them."""
+DEVIATIONS = 4
+"""Texts within so many standard deviations of the held-back ones are accepted, however few those are."""
+LEAST_FREQUENCY = 1e-6
+"""Letter sequences that a language never showed count as this frequent."""
 UNKNOWN = "und"
 
 _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint8)
@@ -67,15 +71,17 @@ def _has_letter(text: str) -> bool:
 
 @dataclass
 class LanguageModel:
-    """``weights`` holds, for each embedding row, its product with the linear layer."""
+    """``weights`` holds, for each embedding row, its product with the linear layer; ``usual`` the
+    logarithm of its frequency in each language."""
 
     languages: list[str]
     weights: np.ndarray
     temperature: float
-    least_score: float
+    usual: np.ndarray
+    least_usual: float
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """Probability of every language for lower-case texts."""
+    def scores(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(probability of every language, is in any of them) for lower-case texts."""
         rows, starts = _grams(texts)
         total = np.zeros((len(texts), len(self.languages)))
         for language in range(len(self.languages)):
@@ -84,8 +90,11 @@ class LanguageModel:
             for more in rows[1:]:
                 per_letter += column[more]
             total[:, language] = np.add.reduceat(per_letter, starts, dtype=np.float64)
-        counts = np.diff(np.append(starts, rows.shape[1])) * len(GRAMS)
-        return _softmax(total / counts[:, None] / self.temperature)
+        letters = np.diff(np.append(starts, rows.shape[1]))
+        found = np.repeat(total.argmax(axis=1), letters)
+        usual = np.add.reduceat(sum(self.usual[r, found] for r in rows), starts, dtype=np.float64)
+        counts = letters * len(GRAMS)
+        return _softmax(total / counts[:, None] / self.temperature), usual / counts >= self.least_usual
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -93,6 +102,21 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
+def _least_usual(usual: np.ndarray, found: np.ndarray, truth: np.ndarray) -> float:
+    """Limit for the mean log frequency of a text's letter sequences, from that of held-back texts in
+    every language. Against the other languages they look like texts in a language never learned."""
+    every = np.arange(len(truth))
+    own = usual[every, found]
+    limit = min(np.quantile(own, REJECTED_SHARE), own.mean() - DEVIATIONS * own.std())
+    if usual.shape[1] == 1:
+        return float(limit)
+    others = usual.copy()
+    others[every, truth] = -np.inf
+    unlearned = np.quantile(others.max(axis=1), 0.99)
+    low = np.quantile(own, REJECTED_SHARE)
+    return float((low + unlearned) / 2 if unlearned < low else limit)
+
+
 def _fit(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str]) -> LanguageModel:
     random = np.random.default_rng(7)
     embeddings = random.normal(0, 0.1, (ROWS, DIMENSIONS)).astype(np.float32)
@@ -128,9 +152,13 @@ def _fit(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, lang
     truth = labels[held]
     loss = lambda t: -np.log(_softmax(raw / t)[np.arange(len(held)), truth] + 1e-12).mean()
     temperature = float(min(np.geomspace(0.2, 5, 40), key=loss))
-    best = _softmax(raw / temperature).max(axis=1)
-    guessing = ABOVE_CHANCE / len(languages)
-    return LanguageModel(languages, weights, temperature, float(min(guessing, np.quantile(best, REJECTED_SHARE))))
+    usual = np.zeros((ROWS, len(languages)), dtype=np.float32)
+    for doc in learned:
+        rows, share = features[doc]
+        usual[rows, labels[doc]] += share
+    usual = np.log(usual / np.maximum(usual.sum(axis=0), 1) + np.float32(LEAST_FREQUENCY))
+    seen = np.concatenate([dense(held[a : a + BATCH]) @ usual for a in range(0, len(held), BATCH)])
+    return LanguageModel(languages, weights, temperature, usual, _least_usual(seen, raw.argmax(axis=1), truth))
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel | None:
@@ -175,21 +203,21 @@ def language(text: Column, model: LanguageModel | None) -> Column:
     """(lang, score, accepted) of each text.
 
     ``lang`` is one of the learned languages, or ``und`` with score 0 when the text is null or has
-    no letter (or nothing was learned). ``accepted`` is false for those, and for texts whose score
-    is too low for any learned language.
+    no letter (or nothing was learned). ``accepted`` is false for those, and for texts whose letter
+    sequences are too unusual for the language found.
     """
 
     @F.pandas_udf("lang string, score double, accepted boolean")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         langs, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+        accepted = np.zeros(len(texts), dtype=bool)
         if model is not None:
             for first, group in in_chunks([t.lower() for t in texts]):
-                found = model.scores(group)
+                found, accepted[first : first + len(group)] = model.scores(group)
                 langs[first : first + len(group)] = np.array(model.languages, dtype=object)[found.argmax(axis=1)]
                 scores[first : first + len(group)] = found.max(axis=1)
         silent = np.array([not _has_letter(t) for t in texts], dtype=bool)
         langs[silent], scores[silent] = UNKNOWN, 0.0
-        accepted = scores >= model.least_score if model is not None else np.zeros(len(texts), dtype=bool)
         return pd.DataFrame({"lang": langs, "score": scores, "accepted": accepted & ~silent})
 
     return predicted(F.coalesce(text, F.lit("")))

@@ -130,6 +130,10 @@ def test_language_is_right_on_texts_held_out(spark):
     model = learn_languages(df.where("doc_id % 4 <> 2"))
     held = df.where("doc_id % 4 = 2").select("lang", language(F.col("text"), model).alias("p")).collect()
     assert sum(r.lang == r.p.lang and r.p.accepted for r in held) >= 0.95 * len(held)
+    two = learn_languages(df.where("lang <> 'xc'"))
+    unlearned = [(t,) for t in _made_up_language("aciklt", "xd", 60)]
+    others = df.where("lang = 'xc'").select("text").union(spark.createDataFrame(unlearned, "text string"))
+    assert others.where(language(F.col("text"), two)["accepted"]).count() <= 0.05 * others.count()
     silent = spark.createDataFrame([(None,), ("",), ("12 $",)], "text string").select(language(F.col("text"), model).alias("p"))
     assert {tuple(r.p) for r in silent.collect()} == {("und", 0.0, False)}
     assert learn_languages(df.limit(0)) is None
