@@ -36,7 +36,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, location: str)
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that contain a test item of the benchmark table."""
     benchmark = spark.read.parquet(f"{location}/benchmark.parquet")
-    return docs.where(F.size(contained_items(F.col("text"), benchmark)) == 0)
+    # Keyed by text, as rows may share a doc_id or have none.
+    digest = F.sha2("text", 256)
+    found = contained_items(docs.select("text", digest.alias("digest")), benchmark, key="digest").select("digest").distinct()
+    return docs.withColumn("digest", digest).join(found, "digest", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -1,33 +1,31 @@
-"""Find test items inside documents: size-partitioned MinHash containment search, then exact checks.
+"""Find test items inside documents by the word shingles they share.
 
 An item counts as contained when a document holds at least a given share of the item's distinct
-word shingles. Shingles that no item has can't matter, so each document is first reduced to those
-it shares with the items, which leaves most documents empty. Items are partitioned by size: within
-a partition, the wanted containment and the size of the reduced document give a lower bound for
-their Jaccard similarity, and from it how many minimum hashes must be compared for a match not to
-be missed. Where that would take more hashes than are kept, every item that shares a shingle is
-checked instead. Matches are confirmed by counting shared shingles.
+word shingles. Items and documents are both Spark tables, so neither has to fit into one process;
+only a bit filter of bounded size goes to the workers, where it drops most shingles that no item
+has. An item of which at most m shingles may be missing shares one of any m + 1 with a document that
+contains it. So documents and items are joined on the m + 1 shingles of each item that the fewest
+documents hold, which finds every match, and the pairs found are confirmed by exact counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.storage import stored
 from crease.llm.word_hashes import hash_windows, hash_words, in_chunks, window_starts
 
-SLAB_SHINGLES = 500_000
-"""Items are sent to the executors in slabs of about this many shingles, each searched for in turn,
-so that memory stays bounded however large the benchmark is."""
-HASHES = 128
-MISS_CHANCE = 1e-9
+FILTER_BITS = 1 << 27
+"""The filter has at most this many bits; with more shingles it only lets more of the others pass."""
+BITS_PER_SHINGLE = 32
 
-_FOUND = "array<struct<item_id:long,containment:double>>"
+_SET = "shingles array<long>, digest string"
 
 
 def _shingles(texts: list[str | None], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -39,100 +37,73 @@ def _shingles(texts: list[str | None], width: int) -> Iterator[tuple[int, np.nda
         yield first, hash_windows(words, width)[starts] if len(starts) else np.zeros(0, np.uint64), owner
 
 
-class _Items:
-    """A slab of test items, indexed for containment search."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]], percent: int):
-        self.percent = percent
-        self.ids = np.array([i for i, _ in items], dtype=np.int64)
-        self.sizes = np.array([len(s) for _, s in items], dtype=np.int64)
-        self.known, flat = np.unique(np.concatenate([s for _, s in items]), return_inverse=True)
-        self.owner = np.repeat(np.arange(len(items)), self.sizes)
-        by_shingle = np.argsort(flat, kind="stable")
-        self.holders, self.held = self.owner[by_shingle], np.searchsorted(flat[by_shingle], np.arange(len(self.known) + 1))
-        self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[self.known & np.uint64((1 << 20) - 1)] = True
-        order = np.random.default_rng(99991)
-        self.hashes = np.stack([order.permutation(len(self.known)).astype(np.int32) for _ in range(HASHES)])
-        firsts = np.cumsum(self.sizes) - self.sizes
-        self.minima = np.stack([np.minimum.reduceat(h[flat], firsts) for h in self.hashes])
-        partition = np.frexp(self.sizes.astype(float))[1]
-        self.partitions = [np.flatnonzero(partition == p) for p in np.unique(partition)]
-
-    def candidates(self, own: np.ndarray) -> np.ndarray:
-        """Items that may be contained in a document with these (numbered) shingles."""
-        minima, found = None, []
-        for items in self.partitions:
-            least, most = int(self.sizes[items].min()), int(self.sizes[items].max())
-            wanted = ceil(self.percent * least / 100)
-            if len(own) < wanted:
-                continue
-            similarity = wanted / (len(own) + most - wanted)
-            needed = 1 if similarity >= 1 else ceil(log(MISS_CHANCE) / log(1 - similarity))
-            if needed > HASHES:
-                found.append(items)
-                continue
-            if minima is None:
-                minima = self.hashes[:, own].min(axis=1)
-            found.append(items[(self.minima[:needed, items] == minima[:needed, None]).any(axis=0)])
-        return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
-
-    def contained_in(self, own: np.ndarray) -> list[dict]:
-        """Confirmed items with the share of their shingles that the document holds."""
-        candidates = self.candidates(own)
-        if not len(candidates):
-            return []
-        shared = np.bincount(
-            np.concatenate([self.holders[self.held[s] : self.held[s + 1]] for s in own]), minlength=len(self.ids)
-        )[candidates]
-        good = shared * 100 >= self.percent * self.sizes[candidates]
-        return [
-            {"item_id": int(self.ids[i]), "containment": float(n / self.sizes[i])}
-            for i, n in sorted(zip(candidates[good], shared[good]))
-        ]
-
-
-def _slabs(benchmark: DataFrame, item: str, text: str, width: int, percent: int) -> Iterator[_Items]:
-    rows = benchmark.select(F.col(item).cast("long").alias("id"), F.col(text).alias("text")).where(
-        "id is not null and text is not null"
-    ).distinct()
-    held, size = [], 0
-    for row in rows.toLocalIterator():
-        for _, shingles, _ in _shingles([row.text], width):
-            if len(shingles):
-                held.append((row.id, np.unique(shingles)))
-                size += len(held[-1][1])
-        if size >= SLAB_SHINGLES:
-            yield _Items(held, percent)
-            held, size = [], 0
-    if held:
-        yield _Items(held, percent)
+def _sets(text: Column, width: int, known: np.ndarray | None = None) -> Column:
+    """(distinct shingles, their digest) of each text, only those that pass the filter if there is one."""
+
+    @F.pandas_udf(_SET)
+    def found(texts: pd.Series) -> pd.DataFrame:
+        out = [np.zeros(0, np.int64)] * len(texts)
+        for first, shingles, owner in _shingles(list(texts), width):
+            if known is not None:
+                at = shingles & np.uint64(len(known) * 8 - 1)
+                near = np.flatnonzero(known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                shingles, owner = shingles[near], owner[near]
+            cuts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1], [True]))) if len(owner) else []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                out[first + owner[a]] = np.unique(shingles[a:b]).view(np.int64)
+        return pd.DataFrame({"shingles": out, "digest": [blake2b(s.tobytes(), digest_size=16).hexdigest() for s in out]})
+
+    return found(F.coalesce(text, F.lit("")))
+
+
+def _filter(items: DataFrame) -> np.ndarray:
+    """Bits set at the last places of every shingle of the items."""
+    count = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    bits = min(FILTER_BITS, 1 << max(10, (BITS_PER_SHINGLE * count).bit_length()))
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marked = np.zeros(bits, dtype=bool)
+        for batch in batches:
+            for shingles in batch["shingles"]:
+                marked[np.asarray(shingles, np.int64) & (bits - 1)] = True
+        yield pd.DataFrame({"bits": [np.packbits(marked, bitorder="little").tobytes()]})
+
+    known = np.zeros(bits // 8, dtype=np.uint8)
+    for row in items.select("shingles").mapInPandas(mark, "bits binary").toLocalIterator():
+        known |= np.frombuffer(row.bits, np.uint8)
+    return known
 
 
 def contained_items(
-    text: Column, benchmark: DataFrame, width: int = 5, percent: int = 80, item: str = "item_id", item_text: str = "text"
-) -> Column:
-    """Items of ``benchmark`` contained in ``text``: array of (item_id, containment).
+    docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
+    item: str = "item_id", item_text: str = "text",
+) -> DataFrame:
+    """(``key``, item_id, containment) for every row of ``docs`` and item of ``benchmark`` it contains.
 
     Items and texts that are null or have fewer than ``width`` words match nothing; repeated items
-    count once. Never null.
+    count once.
     """
-
-    def search(items: _Items) -> Column:
-        @F.pandas_udf(_FOUND)
-        def found(texts: pd.Series) -> pd.Series:
-            out = [[] for _ in range(len(texts))]
-            for first, shingles, owner in _shingles(list(texts), width):
-                near = np.flatnonzero(items.maybe[shingles & np.uint64((1 << 20) - 1)])
-                at = np.minimum(np.searchsorted(items.known, shingles[near]), len(items.known) - 1)
-                real = items.known[at] == shingles[near]
-                at, owner = at[real], owner[near][real]
-                cuts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1], [True]))) if len(owner) else []
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    out[first + owner[a]] = items.contained_in(np.unique(at[a:b]))
-            return pd.Series(out)
-
-        return found(F.coalesce(text, F.lit("")))
-
-    slabs = [search(items) for items in _slabs(benchmark, item, item_text, width, percent)]
-    return F.concat(*slabs) if slabs else F.expr(f"cast(array() as {_FOUND})")
+    items = benchmark.select(F.col(item).cast("long").alias("item_id"), _sets(F.col(item_text), width).alias("s"))
+    items = items.where("item_id is not null and size(s.shingles) > 0").select("item_id", "s.*")
+    items = stored(items.dropDuplicates(["item_id", "digest"]).withColumnRenamed("digest", "item"), "benchmark_items")
+    near = docs.select(F.col(key).alias("key"), _sets(F.col(text), width, _filter(items)).alias("s"))
+    near = stored(near.where("size(s.shingles) > 0").select("key", "s.*"), "benchmark_documents")
+
+    sets = near.dropDuplicates(["digest"]).select("digest", F.col("shingles").alias("own"))
+    held = sets.select("digest", F.explode("own").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n"))
+    wanted = items.select("item_id", "item", F.explode("shingles").alias("shingle")).join(holders, "shingle", "left")
+    rarest = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle")))
+    missing = F.floor(F.size("all") * (100 - percent) / 100).cast("int")
+    keys = wanted.groupBy("item_id", "item").agg(rarest.alias("all")).select(
+        "item_id", "item", F.explode(F.slice("all", F.lit(1), missing + 1)).alias("k")
+    ).where("k.n > 0").select("item_id", "item", F.col("k.shingle").alias("shingle"))
+
+    pairs = held.join(keys, "shingle").select("digest", "item_id", "item").distinct()
+    counted = pairs.join(sets, "digest").join(items, ["item_id", "item"]).select(
+        "digest", "item_id", F.size(F.array_intersect("own", "shingles")).alias("shared"), F.size("shingles").alias("size")
+    )
+    found = counted.where(F.col("shared") * 100 >= F.col("size") * percent)
+    return near.select("key", "digest").join(found, "digest").select(
+        F.col("key").alias(key), "item_id", (F.col("shared") / F.col("size")).alias("containment")
+    )

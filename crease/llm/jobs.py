@@ -114,9 +114,7 @@ def nearest_embeddings(spark: SparkSession, location: str, every: int = 100, k:
 
 def benchmark_items_in_documents(spark: SparkSession, location: str) -> DataFrame:
     """(document, test item) pairs where the document contains the item, and how much of it."""
-    found = contained_items(F.col("text"), _table(spark, location, "benchmark"))
-    items = _table(spark, location, "documents").select("doc_id", F.explode(found).alias("item"))
-    return items.select("doc_id", "item.item_id", "item.containment")
+    return contained_items(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
 
 
 def near_copy_components(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import sentencepiece
 from pyspark.sql import functions as F
 
+from crease.llm import benchmark_overlap
 from crease.llm.benchmark_overlap import contained_items
 from crease.llm.language import language, learn_languages
 from crease.llm.main_text import extract, main_text
@@ -162,7 +163,18 @@ def test_benchmark_items_are_found_by_exact_containment(spark):
         "item_id long, text string",
     )
     table = spark.createDataFrame([(i, ", ".join(w).upper()) for i, w in enumerate(docs)] + [(900, None)], "doc_id long, text string")
-    found = table.select("doc_id", F.explode(contained_items(F.col("text"), benchmark)).alias("i")).collect()
-    assert expected and {(r.doc_id, r.i.item_id) for r in found} == expected
-    none = table.select(F.size(contained_items(F.col("text"), benchmark.limit(0))).alias("n"))
-    assert none.agg(F.max("n")).first()[0] == 0
+    found = contained_items(table, benchmark).collect()
+    assert expected and sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
+    for r in found:
+        item = shingles(items[r.item_id])
+        assert r.containment == len(item & shingles(docs[r.doc_id])) / len(item)
+    assert contained_items(table, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_shingles_stay_out_of_the_workers(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_overlap, "FILTER_BITS", 1 << 10)
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(19)), lambda i: F.concat(F.lit("w"), F.col("id") * 20 + i)))
+    benchmark = spark.range(2000).select(F.col("id").alias("item_id"), text.alias("text"))
+    table = benchmark.where("item_id % 100 = 0").select(F.col("item_id").alias("doc_id"), "text")
+    assert len(benchmark_overlap._filter(benchmark.select(benchmark_overlap._sets(F.col("text"), 5)["shingles"].alias("shingles")))) == 128
+    assert sorted(map(tuple, contained_items(table, benchmark).collect())) == [(i, i, 1.0) for i in range(0, 2000, 100)]
