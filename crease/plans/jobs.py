@@ -12,10 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crease.operators import approx, auction, batting, bowling, graph, ingest, models, players, quality, teams
+from crease.operators import approx, auction, batting, bowling, graph, history, ingest, market, models, players, quality, ratings, teams
 from crease.sources import catalog
 from crease.sources.sinks import run_folder
-from crease.sources.tables import Tables, read_table
+from crease.sources.tables import SCHEMAS, Tables, read_lots, read_table
 from crease.sources.tables import describe_tables as _describe_tables
 
 DEFAULT_TEAM_ID = 2
@@ -260,6 +260,42 @@ def top_players_by_role(spark: SparkSession, location: str) -> DataFrame:
     return auction.top_players_by_role(_t(spark, location))
 
 
+# Ratings --------------------------------------------------------------------------------------
+
+def opposition_adjusted_ratings(spark: SparkSession, location: str) -> DataFrame:
+    return ratings.opposition_adjusted_ratings(_t(spark, location))
+
+
+def player_run_value(spark: SparkSession, location: str) -> DataFrame:
+    return ratings.player_run_value(_t(spark, location))
+
+
+def team_elo_ratings_by_season(spark: SparkSession, location: str) -> DataFrame:
+    return ratings.team_elo_ratings_by_season(_t(spark, location))
+
+
+def season_form_carryover(spark: SparkSession, location: str) -> DataFrame:
+    return ratings.season_form_carryover(_t(spark, location))
+
+
+# Auctions -------------------------------------------------------------------------------------
+
+def auction_dossier(spark: SparkSession, location: str) -> DataFrame:
+    return market.auction_dossier(_t(spark, location), read_lots(spark, location))
+
+
+def auction_price_model(spark: SparkSession, location: str) -> DataFrame:
+    return market.auction_price_model(_t(spark, location), read_lots(spark, location))
+
+
+def auction_return_on_spend(spark: SparkSession, location: str) -> DataFrame:
+    return market.auction_return_on_spend(_t(spark, location), read_lots(spark, location))
+
+
+def auction_price_index(spark: SparkSession, location: str) -> DataFrame:
+    return market.auction_price_index(read_lots(spark, location))
+
+
 # Metadata -------------------------------------------------------------------------------------
 
 def describe_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -288,6 +324,14 @@ def late_delivery_audit(spark: SparkSession, location: str) -> DataFrame:
     return quality.late_delivery_audit(_t(spark, location))
 
 
+def validate_match_logs(spark: SparkSession, location: str) -> DataFrame:
+    return quality.validate_match_logs(_t(spark, location))
+
+
+def profile_tables(spark: SparkSession, location: str) -> DataFrame:
+    return quality.profile_tables({name: read_table(spark, location, name) for name in SCHEMAS})
+
+
 def clean_players(spark: SparkSession, location: str) -> DataFrame:
     """Writes the cleaned player table and the failed-check counts; returns the table."""
     folder = run_folder(spark, "clean_players")
@@ -334,6 +378,13 @@ def upsert_match_results(spark: SparkSession, location: str) -> DataFrame:
     return ingest.upsert_match_results(spark, [first, corrections, first], run_folder(spark, "upsert_match_results"))
 
 
+def match_sheet_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Merges the published match sheets into the history table at ``target``, a new one by default."""
+    table = history.SheetHistory(spark, target or run_folder(spark, "match_sheet_history"))
+    table.merge(read_table(spark, location, "match_info"))
+    return table.read()
+
+
 def career_batting_totals_merge(spark: SparkSession, location: str) -> DataFrame:
     """Merges the delivery log into the career totals in four batches of arrival time."""
     raw = read_table(spark, location, "ball_by_ball")

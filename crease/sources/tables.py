@@ -73,6 +73,12 @@ SCHEMAS: dict[str, T.StructType] = {
 # Input tables in their documented order (the order `describe_tables` reports).
 TABLE_NAMES = list(SCHEMAS)
 
+# Auctions are an input of their own: leagues that hold none have all the tables above.
+SCHEMAS["auction_lot"] = _schema(
+    ("lot_id", _L), ("season_id", _L), ("player_id", _L), ("base_price", _I), ("sold_price", _I),
+    ("team_id", _L), ("auctioned_at", _TS),
+)
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (no inference, no footer sampling)."""
@@ -94,6 +100,11 @@ def latest_versions(match_info: DataFrame) -> DataFrame:
     )
 
 
+def read_lots(spark: SparkSession, location: str) -> DataFrame:
+    """Auction lots, each once: rows that share a ``lot_id`` are copies."""
+    return read_table(spark, location, "auction_lot").dropDuplicates(["lot_id"])
+
+
 @dataclass
 class Tables:
     """The ten league tables, raw and cleaned.

@@ -6,13 +6,13 @@ import math
 
 import duckdb
 
-from crease.sources.tables import TABLE_NAMES
+from crease.sources.tables import SCHEMAS
 
 
 def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [c[0] for c in cur.description]
