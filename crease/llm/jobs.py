@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from crease.llm.benchmark_overlap import contained_items
 from crease.llm.language import language, learn_languages
+from crease.llm.lexical_search import ranked_search
 from crease.llm.main_text import main_text
 from crease.llm.near_copies import near_copy_groups
 from crease.llm.nearest import nearest
 from crease.llm.personal_data import BASE_KINDS, personal_data
+from crease.llm.phrases import collocations
 from crease.llm.pieces import encoded_and_decoded
 from crease.llm.repeated_passages import without_repeats
+from crease.llm.secret_scan import BASE_KINDS as SECRET_KINDS
+from crease.llm.secret_scan import learn_secrets, secrets
 from crease.llm.storage import stored
 from crease.llm.token_counts import token_counts
 from crease.llm.token_files import read_token_files, write_token_files
@@ -40,19 +44,30 @@ def _span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
-    """Personal data in every document: counts per main kind, a digest of those spans as
-    ``kind:start:end``, and the list of all spans."""
-    found = _table(spark, location, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
-    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
+def _digested(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    base = F.filter("found", lambda s: s["kind"].isin(*kinds))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
+        *[F.size(F.filter("found", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds],
         F.sha2(_span_list(base), 256).alias("base_sha256"),
         _span_list(F.col("found")).alias("spans"),
     )
 
 
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Personal data in every document: counts per main kind, a digest of those spans as
+    ``kind:start:end``, and the list of all spans."""
+    found = _table(spark, location, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
+    return _digested(found, BASE_KINDS)
+
+
+def secret_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Secrets in every document: counts per known form, a digest of those spans as ``kind:start:end``,
+    and the list of all spans. The model that finds the others learns from the same documents."""
+    docs = _table(spark, location, "documents")
+    return _digested(docs.select("doc_id", secrets(F.col("text"), learn_secrets(docs)).alias("found")), SECRET_KINDS)
+
+
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """Main text of every web page and its length."""
     texts = _table(spark, location, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
@@ -122,3 +137,13 @@ def near_copy_components(spark: SparkSession, location: str) -> DataFrame:
     group keeps its smallest key."""
     groups = near_copy_groups(_table(spark, location, "documents"), width=3, percent=85)
     return groups.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def document_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, location, "documents"))
+
+
+def documents_for_items(spark: SparkSession, location: str) -> DataFrame:
+    """The documents that match each test item best by their words."""
+    return ranked_search(_table(spark, location, "documents"), _table(spark, location, "benchmark"))

@@ -12,7 +12,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 
 CHUNK_BYTES = 4_000_000
-"""Texts are hashed in groups of about this many bytes, which bounds the working memory."""
+"""Texts are worked on in groups of about this many bytes, and longer ones in parts of that size, which
+bounds the working memory."""
 
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,7 +35,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the byte base and of its inverse (mod 2^64) for positions below ``size``."""
     global _powers, _inverse_powers
     if len(_powers) < size:
-        steps = np.full(max(size, CHUNK_BYTES + 1024), _BASE, dtype=np.uint64)
+        steps = np.full(max(size, CHUNK_BYTES + CHUNK_BYTES // 8), _BASE, dtype=np.uint64)
         steps[0] = 1
         _powers = np.multiply.accumulate(steps)
         steps[1:] = _BASE_INVERSE
@@ -63,27 +64,52 @@ def in_chunks(texts: Iterable[str | None], most: int = CHUNK_BYTES) -> Iterator[
         yield first, group
 
 
+def parts(text: bytes, most: int = CHUNK_BYTES) -> list[bytes]:
+    """``text`` in parts of about ``most`` bytes, cut at single ASCII spaces, which are left out. Words
+    stay whole, so a part is longer where no space comes earlier."""
+    found, start = [], 0
+    while len(text) - start > most:
+        cut = text.rfind(b" ", start + 1, start + most)
+        cut = text.find(b" ", start + most) if cut < 0 else cut
+        if cut < 0:
+            break
+        found.append(text[start:cut])
+        start = cut + 1
+    return [*found, text[start:]]
+
+
 def hash_words(
     texts: Sequence[bytes], fold_case: bool = False, split_at_marks: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word of every text in order, offsets): text ``i`` owns the words
     ``offsets[i]:offsets[i + 1]``. ``fold_case`` treats A-Z as a-z; ``split_at_marks`` treats every
     ASCII character that is no letter or digit as white space."""
-    joined = b" ".join(texts) + b" "
-    data = np.frombuffer(joined, dtype=np.uint8)
-    powers, inverse = _power_tables(len(data) + 1)
-    space = (_IS_BREAK if split_at_marks else _IS_SPACE)[data]
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    if not space[0]:
+    if any(len(t) > CHUNK_BYTES for t in texts) and len(cut := [parts(t) for t in texts]) < sum(map(len, cut)):
+        done = [[hash_words([p], fold_case, split_at_marks)[0] for p in own] for own in cut]
+        counts = [sum(map(len, own)) for own in done]
+        return np.concatenate([h for own in done for h in own]), np.concatenate(([0], np.cumsum(counts)))
+    data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
+    starts, ends = spans_outside((_IS_BREAK if split_at_marks else _IS_SPACE)[data])
+    text_starts = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
+    return hash_spans(data, starts, ends, fold_case), np.searchsorted(starts, text_starts)
+
+
+def spans_outside(gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the maximal runs of False in ``gap``, whose last value is True."""
+    edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+    if not gap[0]:
         edges = np.concatenate(([0], edges))
-    starts, ends = edges[0::2], edges[1::2]
+    return edges[0::2], edges[1::2]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hash of the bytes of every span of ``data``."""
+    powers, inverse = _power_tables(len(data) + 1)
     values = (_BYTE_VALUES_FOLDED if fold_case else _BYTE_VALUES)[data]
     values *= powers[: len(data)]
     totals = np.cumsum(values, dtype=np.uint64)
     before = np.where(starts > 0, totals[starts - 1], np.uint64(0))
-    hashes = mix((totals[ends - 1] - before) * inverse[starts] + (ends - starts).astype(np.uint64))
-    text_starts = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
-    return hashes, np.searchsorted(starts, text_starts)
+    return mix((totals[ends - 1] - before) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
