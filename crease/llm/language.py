@@ -72,13 +72,14 @@ def _has_letter(text: str) -> bool:
 @dataclass
 class LanguageModel:
     """``weights`` holds, for each embedding row, its product with the linear layer; ``usual`` the
-    logarithm of its frequency in each language."""
+    logarithm of its frequency in each language, and ``spread`` how much that varies from letter to letter."""
 
     languages: list[str]
     weights: np.ndarray
     temperature: float
     usual: np.ndarray
     least_usual: float
+    spread: float = 0.0
 
     def scores(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(probability of every language, is in any of them) for lower-case texts."""
@@ -94,7 +95,9 @@ class LanguageModel:
         found = np.repeat(total.argmax(axis=1), letters)
         usual = np.add.reduceat(sum(self.usual[r, found] for r in rows), starts, dtype=np.float64)
         counts = letters * len(GRAMS)
-        return _softmax(total / counts[:, None] / self.temperature), usual / counts >= self.least_usual
+        # The fewer letters, the further a text's mean may stray by chance.
+        limit = self.least_usual - DEVIATIONS * self.spread / np.sqrt(letters)
+        return _softmax(total / counts[:, None] / self.temperature), usual / counts >= limit
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -156,9 +159,11 @@ def _fit(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, lang
     for doc in learned:
         rows, share = features[doc]
         usual[rows, labels[doc]] += share
-    usual = np.log(usual / np.maximum(usual.sum(axis=0), 1) + np.float32(LEAST_FREQUENCY))
+    frequency = usual / np.maximum(usual.sum(axis=0), 1)
+    usual = np.log(frequency + np.float32(LEAST_FREQUENCY))
+    spread = float(np.sqrt((frequency * (usual - (frequency * usual).sum(axis=0)) ** 2).sum(axis=0)).max())
     seen = np.concatenate([dense(held[a : a + BATCH]) @ usual for a in range(0, len(held), BATCH)])
-    return LanguageModel(languages, weights, temperature, usual, _least_usual(seen, raw.argmax(axis=1), truth))
+    return LanguageModel(languages, weights, temperature, usual, _least_usual(seen, raw.argmax(axis=1), truth), spread)
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel | None:

@@ -16,6 +16,8 @@ CONTEXT_CHARS = 40
 """How far before a span its context words are looked for. Earlier matches of the same kind don't
 count, so one word serves a whole list."""
 CONTEXT_BONUS = 0.3
+LEAST_VARIETY = 8
+"""Keys and tokens hold at least so many different characters."""
 MIN_SCORE = 0.5
 """Spans that score less are not reported."""
 
@@ -64,6 +66,7 @@ KINDS = (
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", r"phone|\btel|call|mobile|fax", 0.6),
     Kind("iban", "[A-Z]{2}[0-9]{2}", _iban_pattern(), "iban|account|bank|konto", 0.7),
     Kind("national_phone", "[0-9]{3}[ .-][0-9]{4}", r"(?<![+0-9] ?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", r"phone|\btel|call|mobile|fax", 0.3),
+    Kind("secret", "(?i)secret|passw|token|key", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+", r"""(secret|passw(or)?d|token|key)["']?\s*[:=]\s*["']?$""", 0.3),
     Kind("social_security", "[0-9]-[0-9]{2}-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"social security|\bssn\b", 0.3),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -112,6 +115,9 @@ def _confirmed(kind: str, match: Column) -> Column:
         return F.length(_digits(match)).between(9, 15)
     if kind == "iban":
         return _passes_mod_97(match)
+    if kind == "secret":
+        varied = F.size(F.array_distinct(F.split(match, ""))) >= LEAST_VARIETY
+        return varied & match.rlike("[0-9]") & match.rlike("[A-Za-z]")
     return F.lit(True)
 
 

@@ -178,3 +178,10 @@ def test_benchmark_shingles_stay_out_of_the_workers(spark, monkeypatch):
     table = benchmark.where("item_id % 100 = 0").select(F.col("item_id").alias("doc_id"), "text")
     assert len(benchmark_overlap._filter(benchmark.select(benchmark_overlap._sets(F.col("text"), 5)["shingles"].alias("shingles")))) == 128
     assert sorted(map(tuple, contained_items(table, benchmark).collect())) == [(i, i, 1.0) for i in range(0, 2000, 100)]
+
+
+def test_keys_and_tokens_are_masked_where_a_word_announces_them(spark):
+    texts = ['token = "cb1a9fee807a05366fcb8b6c95c7c565ede51a72" x', "api_key: AbCdEf0123456789xyz", "the token cb1a9fee807a05366fcb8b6c", "token = aaaaaaaaaaaaaaaaaaa1"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").orderBy("id")
+    got = [r[0] for r in df.select(without_personal_data(F.col("text"))).collect()]
+    assert got == ['token = "[secret]" x', "api_key: [secret]", *texts[2:]]
