@@ -39,7 +39,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, location: str) -
     # Keyed by text, as rows may share a doc_id or have none.
     digest = F.sha2("text", 256)
     found = contained_items(docs.select("text", digest.alias("digest")), benchmark, key="digest").select("digest").distinct()
-    return docs.withColumn("digest", digest).join(found, "digest", "left_anti").select(docs.columns)
+    return docs.join(found, digest == found["digest"], "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
