@@ -132,36 +132,37 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(frequent: np.ndarray):
-    """Counts neighbours that may both be frequent words, and spells every such word once a group."""
+    """Counts neighbours that may both be frequent words."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tally, spelled = _Tally("first", "second", "n"), np.zeros(0, dtype=np.uint64)
-        for texts, words, new, _, starts, ends in _read(batches):
+        tally = _Tally("first", "second", "n")
+        for _, words, new, _, _, _ in _read(batches):
             known = passing(frequent, words)
             both = np.flatnonzero(known[:-1] & known[1:] & ~new[1:])
-            yield from (part.assign(text=None) for part in tally.add(words[both], words[both + 1], np.ones(len(both), dtype=np.int64)))
-            own, at = np.unique(words[known], return_index=True)
-            fresh = ~np.isin(own, spelled, assume_unique=True)
-            if fresh.any():
-                at = np.flatnonzero(known)[at[fresh]]
-                text = _spelled(texts, starts[at], ends[at])
-                yield pd.DataFrame({"first": own[fresh].view(np.int64), "second": 0, "n": 0, "text": text})
-                spelled = np.concatenate((spelled, own[fresh])) if len(spelled) < TALLY_ROWS else own
-        yield from (part.assign(text=None) for part in tally.flush())
+            yield from tally.add(words[both], words[both + 1], np.ones(len(both), dtype=np.int64))
+        yield from tally.flush()
 
     return count
 
 
 def _leaves(frequent: np.ndarray, large: np.ndarray, groups: int):
     """The suffixes of three words and more, cut where two words are too rare together, each with the
-    group of its prefix."""
+    group of its prefix. Every word of a frequent pair is also spelled, once a task."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tally = _Tally("prefixes", "first", "second", "third", "fourth", "n")
-        for _, words, new, _, _, _ in _read(batches):
+        tally, spelled = _Tally("prefixes", "first", "second", "third", "fourth", "n"), np.zeros(0, dtype=np.uint64)
+        for texts, words, new, _, starts, ends in _read(batches):
             go_on = np.zeros(len(words), dtype=bool)
             pairs = _pair(words[:-1], words[1:])
             go_on[:-1] = ~new[1:] & passing(frequent, pairs)
+            within = np.flatnonzero(go_on | np.concatenate(([False], go_on[:-1])))
+            own, at = np.unique(words[within], return_index=True)
+            fresh = ~np.isin(own, spelled, assume_unique=True)
+            if fresh.any():
+                own, at = own[fresh], within[at[fresh]]
+                group = (own % np.uint64(groups)).view(np.int64)
+                yield pd.DataFrame({"prefixes": group, "first": own.view(np.int64), "second": 0, "third": 0, "fourth": 0, "n": 0, "text": _spelled(texts, starts[at], ends[at])})
+                spelled = np.concatenate((spelled, own)) if len(spelled) < TALLY_ROWS else own
             long = np.flatnonzero(go_on[:-1] & go_on[1:])
             first, second, third = words[long], words[long + 1], words[long + 2]
             fourth = np.where(go_on[long + 2], words[np.minimum(long + 3, len(words) - 1)], np.uint64(0))
@@ -169,47 +170,47 @@ def _leaves(frequent: np.ndarray, large: np.ndarray, groups: int):
             at = np.minimum(np.searchsorted(large, prefix), max(len(large) - 1, 0))
             deeper = large[at] == prefix if len(large) else np.zeros(len(prefix), dtype=bool)
             dealt = np.where(deeper, mix(_pair(prefix, third) + fourth), prefix) % np.uint64(groups)
-            yield from tally.add(dealt, first, second, third, fourth, np.ones(len(long), dtype=np.int64))
-        yield from tally.flush()
+            yield from (part.assign(text=None) for part in tally.add(dealt, first, second, third, fourth, np.ones(len(long), dtype=np.int64)))
+        yield from (part.assign(text=None) for part in tally.flush())
 
     return find
 
 
 def _subtree(leaves: pd.DataFrame) -> pd.DataFrame:
-    """Totals of all nodes of three and four words below the prefixes of one group."""
+    """Totals of all nodes of three and four words below the prefixes of one group, and its spelled words."""
+    spelled = leaves[leaves["second"] == 0].drop_duplicates("first")[["first", "second", "third", "fourth", "n", "text"]]
+    leaves = leaves[leaves["second"] != 0]
     columns = [leaves[c].to_numpy() for c in ("first", "second", "third", "fourth")]
     order = np.lexsort(columns[::-1])
     columns, n = [c[order] for c in columns], leaves["n"].to_numpy()[order]
     changed = np.zeros(len(n), dtype=bool)
     changed[:1] = True
-    nodes = []
+    nodes = [spelled]
     for depth, column in enumerate(columns, 1):
         changed[1:] |= column[1:] != column[:-1]
         if depth >= 3:
             at = np.flatnonzero(changed)
             node = pd.DataFrame({c: columns[i][at] if i < depth else 0 for i, c in enumerate(("first", "second", "third", "fourth"))})
-            node["n"] = np.add.reduceat(n, at)
+            node["n"], node["text"] = np.add.reduceat(n, at) if len(n) else n, None
             nodes.append(node if depth == 3 else node[node["fourth"] != 0])
     return pd.concat(nodes)
 
 
-_NODE = "first long, second long, third long, fourth long, n long"
+_NODE = "first long, second long, third long, fourth long, n long, text string"
 
 
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """(phrases, words): every run of one to LONGEST words that occurs at least ``least`` times in the
     texts of one language, as ``words`` (array of word keys) with its count ``n``; and the language,
-    the spelling and the language's number of words for each word key."""
+    the spelling and the language's number of words for the words of all such phrases of two and more."""
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     words = texts.mapInPandas(_count_words, "word long, spoken long, n long").groupBy("word", "spoken").agg(F.sum("n").alias("n"))
     words = stored(words, "phrase_words")
     common = words.where(F.col("n") >= least)
     totals = words.groupBy("spoken").agg(F.sum("n").alias("all_words"))
 
-    found = texts.mapInPandas(_count_pairs(key_filter(common.select("word"))), "first long, second long, n long, text string")
-    found = found.groupBy("first", "second").agg(F.sum("n").alias("n"), F.max("text").alias("text"))
-    found = stored(found.where((F.col("n") >= least) | (F.col("second") == 0)), "phrase_pairs")
-    pairs = found.where("second != 0").select("first", "second", "n")
+    pairs = texts.mapInPandas(_count_pairs(key_filter(common.select("word"))), "first long, second long, n long")
+    pairs = stored(pairs.groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase_pairs")
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -222,20 +223,21 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     large = keys.where(F.col("n") > suffixes // groups).select("pair").toArrow()["pair"].to_numpy()
     leaves = texts.mapInPandas(
         _leaves(key_filter(keys.select("pair")), np.sort(large.view(np.uint64)), groups),
-        "prefixes long, first long, second long, third long, fourth long, n long",
+        "prefixes long, first long, second long, third long, fourth long, n long, text string",
     )
     nodes = leaves.groupBy("prefixes").applyInPandas(_subtree, _NODE)
     # Nodes above the words by which a large prefix was dealt have a part in several groups.
-    nodes = nodes.groupBy("first", "second", "third", "fourth").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    longer = nodes.select(F.filter(F.array("first", "second", "third", "fourth"), lambda w: w != 0).alias("words"), "n")
+    nodes = nodes.groupBy("first", "second", "third", "fourth").agg(F.sum("n").alias("n"), F.max("text").alias("text"))
+    nodes = stored(nodes.where((F.col("n") >= least) | F.col("text").isNotNull()), "phrase_nodes")
+    longer = nodes.where(F.col("text").isNull()).select(F.filter(F.array("first", "second", "third", "fourth"), lambda w: w != 0).alias("words"), "n")
     phrases = common.select(F.array("word").alias("words"), "n").union(pairs.select(F.array("first", "second"), "n")).union(longer)
 
     languages = texts.select("lang").distinct()
     spoken = {r.lang: _language_key(r.lang) for r in languages.collect()}
     named = docs.sparkSession.createDataFrame([(l, k - 2**64 if k >= 2**63 else k) for l, k in spoken.items()], "lang string, spoken long")
-    spelled = found.where("second = 0").select(F.col("first").alias("word"), "text")
+    spelled = nodes.where(F.col("text").isNotNull()).select(F.col("first").alias("word"), "text")
     known = common.join(spelled, "word").join(totals, "spoken").join(named, "spoken").select("word", "lang", "text", "all_words")
-    return stored(phrases, "phrases"), stored(known, "phrase_spellings")
+    return phrases, stored(known, "phrase_spellings")
 
 
 # --------------------------------------------------------------------------------------------
