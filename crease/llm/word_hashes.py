@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 """Texts are worked on in groups of about this many bytes, and longer ones in parts of that size, which
 bounds the working memory."""
 
