@@ -10,7 +10,7 @@ documents hold, which finds every match, and the pairs found are confirmed by ex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -18,20 +18,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.key_filter import key_filter, passing
 from crease.llm.storage import stored
 from crease.llm.word_hashes import hash_windows, hash_words, in_chunks, window_starts
 
-FILTER_BITS = 1 << 27
-"""The filter has at most this many bits; with more shingles it only lets more of the others pass."""
-BITS_PER_SHINGLE = 32
-
 _SET = "shingles array<long>, digest string"
 
 
-def _shingles(texts: list[str | None], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _shingles(texts: Iterable[str | None], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, shingle hashes, text of each shingle within the group). Case and
     ASCII punctuation don't count; texts with fewer words than ``width`` have no shingles."""
-    for first, group in in_chunks([t and t.lower() for t in texts]):
+    for first, group in in_chunks(t and t.lower() for t in texts):
         words, offsets = hash_words(group, split_at_marks=True)
         starts, owner = window_starts(offsets, width)
         yield first, hash_windows(words, width)[starts] if len(starts) else np.zeros(0, np.uint64), owner
@@ -43,35 +40,17 @@ def _sets(text: Column, width: int, known: np.ndarray | None = None) -> Column:
     @F.pandas_udf(_SET)
     def found(texts: pd.Series) -> pd.DataFrame:
         out = [np.zeros(0, np.int64)] * len(texts)
-        for first, shingles, owner in _shingles(list(texts), width):
+        for first, shingles, owner in _shingles(texts, width):
             if known is not None:
-                at = shingles & np.uint64(len(known) * 8 - 1)
-                near = np.flatnonzero(known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                near = np.flatnonzero(passing(known, shingles))
                 shingles, owner = shingles[near], owner[near]
             cuts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1], [True]))) if len(owner) else []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 out[first + owner[a]] = np.unique(shingles[a:b]).view(np.int64)
         return pd.DataFrame({"shingles": out, "digest": [blake2b(s.tobytes(), digest_size=16).hexdigest() for s in out]})
 
-    return found(F.coalesce(text, F.lit("")))
-
-
-def _filter(items: DataFrame) -> np.ndarray:
-    """Bits set at the last places of every shingle of the items."""
-    count = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    bits = min(FILTER_BITS, 1 << max(10, (BITS_PER_SHINGLE * count).bit_length()))
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marked = np.zeros(bits, dtype=bool)
-        for batch in batches:
-            for shingles in batch["shingles"]:
-                marked[np.asarray(shingles, np.int64) & (bits - 1)] = True
-        yield pd.DataFrame({"bits": [np.packbits(marked, bitorder="little").tobytes()]})
-
-    known = np.zeros(bits // 8, dtype=np.uint8)
-    for row in items.select("shingles").mapInPandas(mark, "bits binary").toLocalIterator():
-        known |= np.frombuffer(row.bits, np.uint8)
-    return known
+    # Spark would find the shingles of a deterministic function anew for every filter on them.
+    return found.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def contained_items(
@@ -86,7 +65,8 @@ def contained_items(
     items = benchmark.select(F.col(item).cast("long").alias("item_id"), _sets(F.col(item_text), width).alias("s"))
     items = items.where("item_id is not null and size(s.shingles) > 0").select("item_id", "s.*")
     items = stored(items.dropDuplicates(["item_id", "digest"]).withColumnRenamed("digest", "item"), "benchmark_items")
-    near = docs.select(F.col(key).alias("key"), _sets(F.col(text), width, _filter(items)).alias("s"))
+    known = key_filter(items.select(F.explode("shingles")))
+    near = docs.select(F.col(key).alias("key"), _sets(F.col(text), width, known).alias("s"))
     near = stored(near.where("size(s.shingles) > 0").select("key", "s.*"), "benchmark_documents")
 
     sets = near.dropDuplicates(["digest"]).select("digest", F.col("shingles").alias("own"))

@@ -184,7 +184,7 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, texts in in_chunks([t.lower() for t in batch["text"]]):
+            for first, texts in in_chunks(t.lower() for t in batch["text"]):
                 rows, starts = _grams(texts)
                 out = []
                 for a, b in zip(starts, np.append(starts[1:], rows.shape[1])):
@@ -217,7 +217,7 @@ def language(text: Column, model: LanguageModel | None) -> Column:
         langs, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
         accepted = np.zeros(len(texts), dtype=bool)
         if model is not None:
-            for first, group in in_chunks([t.lower() for t in texts]):
+            for first, group in in_chunks(t.lower() for t in texts):
                 found, accepted[first : first + len(group)] = model.scores(group)
                 langs[first : first + len(group)] = np.array(model.languages, dtype=object)[found.argmax(axis=1)]
                 scores[first : first + len(group)] = found.max(axis=1)

@@ -7,7 +7,7 @@ import re
 import sentencepiece
 from pyspark.sql import functions as F
 
-from crease.llm import benchmark_overlap
+from crease.llm import key_filter
 from crease.llm.benchmark_overlap import contained_items
 from crease.llm.language import language, learn_languages
 from crease.llm.main_text import extract, main_text
@@ -172,11 +172,11 @@ def test_benchmark_items_are_found_by_exact_containment(spark):
 
 
 def test_benchmark_shingles_stay_out_of_the_workers(spark, monkeypatch):
-    monkeypatch.setattr(benchmark_overlap, "FILTER_BITS", 1 << 10)
+    monkeypatch.setattr(key_filter, "MOST_BITS", 1 << 10)
     text = F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(19)), lambda i: F.concat(F.lit("w"), F.col("id") * 20 + i)))
     benchmark = spark.range(2000).select(F.col("id").alias("item_id"), text.alias("text"))
     table = benchmark.where("item_id % 100 = 0").select(F.col("item_id").alias("doc_id"), "text")
-    assert len(benchmark_overlap._filter(benchmark.select(benchmark_overlap._sets(F.col("text"), 5)["shingles"].alias("shingles")))) == 128
+    assert len(key_filter.key_filter(benchmark.select("item_id"))) == 128
     assert sorted(map(tuple, contained_items(table, benchmark).collect())) == [(i, i, 1.0) for i in range(0, 2000, 100)]
 
 
@@ -185,3 +185,4 @@ def test_keys_and_tokens_are_masked_where_a_word_announces_them(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").orderBy("id")
     got = [r[0] for r in df.select(without_personal_data(F.col("text"))).collect()]
     assert got == ['token = "[secret]" x', "api_key: [secret]", *texts[2:]]
+
