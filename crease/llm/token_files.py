@@ -25,7 +25,10 @@ from crease.llm.word_hashes import in_chunks
 FILE_IDS = 8_000_000
 """A file is closed once it holds this many ids."""
 
-_FILES = "part int, file int, path string, keys array<long>, n_ids long"
+NO_KEY = np.iinfo(np.int64).min
+"""Stands for a null key in the files."""
+
+_FILES = "part int, file int, path string, n_ids long"
 _DOCUMENTS = "key long, before long, n_tokens long, ids_crc32 long"
 
 
@@ -34,8 +37,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole text, append ``end_id`` to each, and write the files.
 
-    Returns one row per file: part and file (their order is the key order), path, the documents'
-    keys, and n_ids. Null texts count as empty; null keys come first. ``folder`` is a shared
+    Returns one row per file: part and file (their order is the key order), path and n_ids. Null texts count as empty; null keys come first. ``folder`` is a shared
     folder that pyarrow can write to.
     """
 
@@ -49,11 +51,11 @@ def write_token_files(
             path = f"{root}/{part:06d}-{file:04d}-{uuid.uuid4().hex}.wvm"
             lengths = np.array([len(x) for x in ids], dtype=np.int64)
             with store.open_output_stream(path) as out:
-                out.write(pack(np.concatenate(ids), lengths))
-            return pd.DataFrame({"part": [part], "file": [file], "path": [path], "keys": [keys], "n_ids": [size]})
+                out.write(pack(np.concatenate(ids), lengths, np.array(keys, dtype=np.int64)))
+            return pd.DataFrame({"part": [part], "file": [file], "path": [path], "n_ids": [size]})
 
         for batch in batches:
-            batch_keys = [None if pd.isna(k) else int(k) for k in batch["key"]]
+            batch_keys = [NO_KEY if pd.isna(k) else int(k) for k in batch["key"]]
             for first, texts in in_chunks(batch["text"]):
                 for i, own in enumerate(encode_ids(tokenizer, texts)):
                     keys.append(batch_keys[first + i])
@@ -77,19 +79,19 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     before = F.sum("part_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.join(parts.select("part", F.coalesce(before, F.lit(0)).alias("base")), "part").select(
-        "path", "keys", (F.col("base") + F.coalesce(F.sum("n_ids").over(in_part), F.lit(0))).alias("base")
+        "path", (F.col("base") + F.coalesce(F.sum("n_ids").over(in_part), F.lit(0))).alias("base")
     )
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for path, keys, base in zip(batch["path"], batch["keys"], batch["base"]):
+            for path, base in zip(batch["path"], batch["base"]):
                 with store.open_input_stream(path) as data:
                     stored = TokenFile(data.read())
                 ids, ends = stored.ids().astype("<u4"), np.cumsum(stored.lengths)
                 starts = ends - stored.lengths
                 yield pd.DataFrame({
-                    "key": pd.array(list(keys), dtype="Int64"),
+                    "key": pd.Series(stored.keys, dtype="Int64").mask(stored.keys == NO_KEY),
                     "before": base + starts,
                     "n_tokens": stored.lengths,
                     "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)],

@@ -5,8 +5,8 @@ with a 1. Counting the ones before a position (rank) then leads from plane to pl
 token, the occurrences of a token in a range, and the position of its n-th occurrence are found
 without restoring the sequence.
 
-File layout, all integers little-endian: magic ``WVM1``, then int64 for the number of ids, planes
-and documents; the documents' lengths (int64 each); per plane its number of zeros, the size of its
+File layout, all integers little-endian: magic ``WVM2``, then int64 for the number of ids, planes
+and documents; the documents' lengths, then their keys (int64 each); per plane its number of zeros, the size of its
 compressed bits (int64 each), and those bits, zstd-compressed and packed lowest bit first.
 """
 
@@ -18,23 +18,27 @@ from functools import cached_property
 import numpy as np
 import zstandard
 
-MAGIC = b"WVM1"
+MAGIC = b"WVM2"
 BLOCK_BITS = 512
 """Ones are counted ahead for every block of this many bits."""
 
 
-def pack(ids: np.ndarray, lengths: np.ndarray) -> bytes:
-    """The file for documents of the given lengths whose ids follow each other in ``ids``."""
+def pack(ids: np.ndarray, lengths: np.ndarray, keys: np.ndarray | None = None) -> bytes:
+    """The file for documents of the given lengths whose ids follow each other in ``ids``. Without
+    ``keys`` the documents are numbered from 0."""
+    keys = np.arange(len(lengths)) if keys is None else keys
     planes = max(1, int(ids.max(initial=0)).bit_length())
     level = ids.astype(np.uint16 if planes <= 16 else np.uint32)
     compressor = zstandard.ZstdCompressor(level=1)
-    out = [MAGIC, struct.pack("<qqq", len(ids), planes, len(lengths)), lengths.astype("<i8").tobytes()]
+    out = [MAGIC, struct.pack("<qqq", len(ids), planes, len(lengths)), lengths.astype("<i8").tobytes(), keys.astype("<i8").tobytes()]
     for bit in range(planes - 1, -1, -1):
         ones = (level & level.dtype.type(1 << bit)) != 0
-        low = level[~ones]
+        zeros, split = len(level) - np.count_nonzero(ones), np.empty_like(level)
+        np.compress(~ones, level, out=split[:zeros])
+        np.compress(ones, level, out=split[zeros:])
         data = compressor.compress(np.packbits(ones, bitorder="little").tobytes())
-        out += [struct.pack("<qq", len(low), len(data)), data]
-        level = np.concatenate((low, level[ones]))
+        out += [struct.pack("<qq", zeros, len(data)), data]
+        level = split
     return b"".join(out)
 
 
@@ -86,7 +90,8 @@ class TokenFile:
             raise ValueError("not a token file")
         self.size, planes, documents = struct.unpack_from("<qqq", data, 4)
         self.lengths = np.frombuffer(data, dtype="<i8", count=documents, offset=28)
-        at, self.planes = 28 + 8 * documents, []
+        self.keys = np.frombuffer(data, dtype="<i8", count=documents, offset=28 + 8 * documents)
+        at, self.planes = 28 + 16 * documents, []
         for _ in range(planes):
             zeros, length = struct.unpack_from("<qq", data, at)
             packed = zstandard.ZstdDecompressor().decompress(data[at + 16 : at + 16 + length])
