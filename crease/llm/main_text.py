@@ -1,8 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped into lines, one per block element. Text in menus, headers, footers, sidebars,
-forms, notices, adverts and reader comments is left out. The article or main elements hold the
-main text; on pages without them it reaches from the first to the last line that is no item of a
+forms, notices, adverts and reader comments is left out. Text lengths are then summed over windows of
+lines that slide down the page. Where the sums surge, text begins, and where they dive, it ends; the
+stretch with most text in between holds the main text. If it lies in article or main elements, these
+are returned. Otherwise the main text reaches from the first to the last line that is no item of a
 menu, and nothing in between is dropped.
 """
 
@@ -17,16 +19,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WINDOW_LINES = 3
+SURGE_CHARS = 40
+"""A window of lines with less text outside of links than this holds no running text."""
 LEAST_SHARE = 0.2
 """Lists of links at either end of a page are menus if they have less than this share of the other text."""
 
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select"}
 _FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
-_INLINE = {
-    "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
-    "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
-    "var", "wbr",
-}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>")
 _NAMED = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -51,6 +51,11 @@ _ENDS_PARAGRAPH = _HEADINGS | {
     "search", "section", "summary", "table", "ul",
 }
 _ROWS = {"thead", "tbody", "tfoot"}
+_BLOCKS = _ENDS_PARAGRAPH | _CELLS | _ROWS | {
+    "tr", "html", "head", "body", "link", "meta", "base", "button", "object", "video", "audio", "canvas", "frameset", "legend",
+    "optgroup", "option", "colgroup", "col", "input",
+}
+"""Elements whose tags end a line. All others, unknown ones too, stand within a line."""
 _ENDS_BEFORE = {
     "li": ({"li"}, {"ul", "ol", "menu"} | _CELLS),
     **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"} | _CELLS)),
@@ -175,7 +180,7 @@ class _Page:
                 end = re.compile(rf"</{name}[^>]*>", re.I).search(page, at)
                 at = end.end() if end else size
                 continue
-            if name in _INLINE:
+            if name not in _BLOCKS:
                 if name == "br":
                     self._parts.append(" ")
                 elif name == "a":
@@ -225,13 +230,30 @@ def _without_menus(lines: list[_Line]) -> list[_Line]:
     return lines[begin:end]
 
 
+def _in_articles(lines: list[_Line]) -> bool:
+    """Whether most of the largest stretch of text, from a surge of the sliding sums to their next dive,
+    stands in articles. Without any stretch, whether any text does."""
+    sizes = [0 if line.is_link else len(line.text) for line in lines]
+    reach = WINDOW_LINES // 2
+    best, total, inside = (0, any(line.in_article for line in lines)), 0, 0
+    for i, (line, size) in enumerate(zip(lines, sizes)):
+        if sum(sizes[max(i - reach, 0) : i + reach + 1]) < SURGE_CHARS:
+            total = inside = 0
+            continue
+        total += size
+        inside += size if line.in_article else 0
+        if total > best[0]:
+            best = total, 2 * inside >= total
+    return best[1]
+
+
 def extract(page: str | None) -> str:
     """The main text of one page, a line per block; empty for null, empty or textless pages."""
     if not page:
         return ""
     lines = [line for line in _Page(page).shown() if line.text]
-    marked = [line for line in lines if line.in_article]
-    return "\n".join(line.text for line in marked or _without_menus(lines))
+    chosen = [line for line in lines if line.in_article] if _in_articles(lines) else _without_menus(lines)
+    return "\n".join(line.text for line in chosen)
 
 
 def main_text(page: Column) -> Column:

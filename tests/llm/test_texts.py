@@ -186,3 +186,16 @@ def test_keys_and_tokens_are_masked_where_a_word_announces_them(spark):
     got = [r[0] for r in df.select(without_personal_data(F.col("text"))).collect()]
     assert got == ['token = "[secret]" x', "api_key: [secret]", *texts[2:]]
 
+
+def test_main_text_is_where_most_text_is():
+    story = "".join(f"<p>Paragraph {i} of a story that is told in a plain block of the page.</p>" for i in range(6))
+    whole = "\n".join(f"Paragraph {i} of a story that is told in a plain block of the page." for i in range(6))
+    assert extract(f"<div>{story}</div><article><a href=x>Teaser</a></article>").startswith(whole)
+    assert extract(f"<div>{story}</div><article><h2>Next</h2><p>Read on.</p></article>").startswith(whole)
+    assert extract(f"<p>Short line outside of it.</p><article>{story}</article><p>Another line.</p>") == whole
+    assert extract("<article><p>Tiny.</p></article>") == "Tiny."
+
+
+def test_unknown_elements_stay_within_their_line():
+    page = "<p>one <acronym>two</acronym> <ruby>three<rt>3</rt></ruby> <my-word>four</my-word></p><section>five</section>"
+    assert extract(page) == "one two three3 four\nfive"
