@@ -100,5 +100,20 @@ def names(t: Tables, id_col: str = "player_id", name_col: str = "player_name") -
     return t.player.select(F.col("player_id").alias(id_col), F.col("player_name").alias(name_col))
 
 
+NAME_COPIES = 32
+"""Into how many tasks the rows of one player are dealt when names are joined to rows per match."""
+
+
+def with_names_per_match(df: DataFrame, t: Tables, id_col: str) -> DataFrame:
+    """``df``, which has rows per match, with the ``player_name`` of ``id_col``.
+
+    One batter may have a large share of all rows. Each name is therefore repeated for NAME_COPIES
+    groups of matches, and a player's rows meet it in as many tasks.
+    """
+    copies = names(t, id_col).withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(NAME_COPIES - 1))))
+    shared = df.withColumn("_share", F.pmod("match_id", F.lit(NAME_COPIES)).cast("int"))
+    return shared.join(copies, [id_col, "_share"]).drop("_share")
+
+
 def innings_key() -> list[Column]:
     return [F.col("match_id"), F.col("innings_no")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.joins import names, with_match, with_season_year
+from crease.functions.joins import names, with_match, with_names_per_match, with_season_year
 from crease.functions.measures import count_when, exact_ratio, norm_label, safe_ratio
 from crease.operators.batting import batter_innings
 from crease.operators.bowling import bowler_distinct_wickets, bowler_named_wickets, bowler_wicket_totals
@@ -33,10 +33,9 @@ WHERE s.season_year = 2014 AND year(p.dob) < 1989
 def batter_appearances(t: Tables) -> DataFrame:
     """Distinct (match, batter name, batting side, match winner) for every batter who faced a
     ball; namesakes who batted in the same match for the same side are one appearance."""
+    batted = t.deliveries.select("match_id", "striker", "team_batting").distinct()
     return (
-        t.deliveries.select("match_id", "striker", "team_batting")
-        .distinct()
-        .join(names(t).withColumnRenamed("player_id", "striker"), "striker")
+        with_names_per_match(batted, t, "striker")
         .join(t.matches.select("match_id", "match_winner"), "match_id")
         .select("match_id", "player_name", "team_batting", "match_winner")
         .distinct()

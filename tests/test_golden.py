@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from crease.functions.measures import exact_ratio
-from crease.operators import batting, bowling, players, teams
+from crease.operators import auction, batting, bowling, players, teams
 from league import T0, delivery, league, sheet
 
 LATER = T0 + dt.timedelta(days=2)
@@ -162,3 +162,64 @@ def test_short_key_reproduces_the_original_partial_key_join(t):
     ]
     assert rows(players.elite_all_rounders(t, 0, 1, short_key=True)) == [(1, "Ash", 6, 1), (2, "Bo", 7, 1)]
     assert rows(players.elite_all_rounders(t, 0, 1)) == [(1, "Ash", 6, 1), (2, "Bo", 7, 2)]
+
+
+def test_top_strike_rates_of_the_latest_seasons(t):
+    assert [tuple(r) for r in batting.top_strike_rates(t, last_seasons=2, k=2).collect()] == [(1, "Ash", 2, 2, 100.0), (2, "Bo", 1, 1, 100.0)]
+    assert [tuple(r) for r in batting.top_strike_rates(t, last_seasons=1).collect()] == [(2, "Bo", 1, 1, 100.0), (1, "Ash", 0, 1, 0.0)]
+
+
+def test_batting_consistency_over_matches(t):
+    got = {r.player_id: r.consistency_index for r in batting.batting_consistency(t).collect()}
+    assert got == {1: pytest.approx((8 / 3) ** 0.5), 2: 2.5, 3: 0.0, 4: 0.0}
+
+
+def test_batter_venue_performance_per_venue_id(t):
+    assert rows(batting.batter_venue_performance(t, min_innings=1)) == [
+        (1, "Ash", 1, "North", 4, 1, 4.0), (1, "Ash", 2, "North", 2, 1, 2.0), (1, "Ash", 3, "South", 0, 1, 0.0),
+        (2, "Bo", 1, "North", 6, 1, 6.0), (2, "Bo", 3, "South", 1, 1, 1.0), (3, "Ash", 2, "North", 1, 1, 1.0), (4, "Cy", 1, "North", 0, 1, 0.0),
+    ]
+    assert batting.batter_venue_performance(t, min_innings=2).count() == 0
+
+
+def test_wickets_by_venue_and_style(t):
+    assert rows(bowling.bowler_venue_wickets(t)) == [(1, "Ash", 2, "North", 1), (2, "Bo", 1, "North", 2), (3, "Ash", 3, "South", 1)]
+    assert [tuple(r) for r in bowling.wickets_by_bowling_style(t).collect()] == [("spin", 2), ("pace", 1)]
+
+
+def test_dense_rank_leaves_no_gap_after_a_tie(spark):
+    balls = [delivery(1, 1, 1, b, 1, 2, striker=9, non_striker=8, bowler=b, runs=0) for b in (1, 2, 3)]
+    outs = [(1, 1, 1, b, 9, "bowled", None) for b in (1, 2)]
+    tied = league(spark, ball_by_ball=balls, wicket_taken=outs, match_info=[sheet(1, 1, 2, 1, 1, None, None, 1, 1)])
+    assert rows(bowling.bowler_venue_dense_rank(tied)) == [("North", 1, 1.0, 1), ("North", 2, 1.0, 1), ("North", 3, 0.0, 2)]
+    assert rows(bowling.bowler_venue_rank(tied)) == [("North", 1, 1.0, 1), ("North", 2, 1.0, 1), ("North", 3, 0.0, 3)]
+
+
+def test_team_venue_record_counts_no_loss_after_a_tie_or_no_result(t):
+    assert rows(teams.team_venue_record(t, 2)) == [("North", 1, 1), ("South", 0, 0)]
+
+
+def test_all_rounders_above_means_and_thresholds(t):
+    # Runs a ball: 1.5, 3.5, 1 and 0, so batter 1 only equals the mean.
+    assert rows(players.above_average_all_rounders(t)) == [(2, "Bo", 3.5, 2)]
+    assert rows(players.all_rounders(t, 1, 1)) == [(1, "Ash", 6, 1), (2, "Bo", 7, 2)]
+    assert rows(players.all_rounders(t, 0, 2)) == [(2, "Bo", 7, 2)]
+
+
+def test_win_influence_merges_namesakes(t):
+    assert rows(players.batter_appearances(t)) == [
+        (1, "Ash", 2, 2), (1, "Bo", 1, 2), (1, "Cy", 2, 2), (2, "Ash", 1, 1), (2, "Ash", 2, 1), (3, "Ash", 2, 1), (3, "Bo", 1, 1),
+    ]
+    assert [tuple(r) for r in players.player_win_influence(t, 1, 1).collect()] == [("Cy", 1, 1, 100.0), ("Ash", 4, 2, 50.0), ("Bo", 2, 1, 50.0)]
+
+
+def test_auction_lists_with_made_up_prices(spark, t):
+    prices = spark.createDataFrame([(1, 13.0), (2, 47.0), (3, 0.5)], "player_id long, price double")
+    assert rows(auction.top_players_by_role(t, 1, 1, 2)) == [("all-rounder", 2, "Bo", 7, 2, 47.0, 1), ("batter", 1, "Ash", 6, 1, 26.0, 1)]
+    assert [tuple(r) for r in auction.value_for_money(t, prices, 2, 1, 1).collect()] == [
+        (1, "Ash", "all-rounder", 26.0, 13.0, 2.0), (3, "Ash", "batter", 1.0, 0.5, 2.0),
+    ]
+    assert rows(auction.costly_inconsistent_players(t, prices)) == [(2, "Bo", 47.0, 2.5)]
+    assert rows(auction.squad_budget_by_role(t, prices, {"batter": 1, "bowler": 1, "all-rounder": 1}, 1, 2)) == [
+        ("all-rounder", 1, 47.0), ("batter", 1, 13.0), ("bowler", 0, 0.0),
+    ]
