@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from crease.llm.word_hashes import hash_windows, hash_words, in_chunks, window_starts
 
 ANCHOR_WORDS = 4
-BUCKETS_PER_PARTITION = 8
+LEAST_BUCKETS = 1024
+BUCKET_BYTES = 4_000_000
+"""A bucket is loaded as a whole, so it gets the windows of about this many bytes of text."""
 
 _PACKED = "bucket int, hashes binary, docs binary, starts binary, counts binary"
 _RANGES = "key long, begin int, end int"
@@ -70,8 +72,8 @@ def repeated_ranges(docs: DataFrame, width: int, key: str = "doc_id", text: str
     """Word ranges (key, begin, end) of every window of ``width`` words whose words also start
     earlier: in a smaller key, or before it in the same document. Ranges of a document may overlap.
     """
-    spark = docs.sparkSession
-    buckets = BUCKETS_PER_PARTITION * max(128, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
     anchor = min(ANCHOR_WORDS, width)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

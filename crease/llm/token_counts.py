@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.storage import stored
 from crease.llm.subwords import count_tokens
 from crease.llm.word_hashes import in_chunks
 
@@ -35,21 +36,24 @@ def content_digest(text: Column) -> Column:
 def stored_counts(spark: SparkSession, cache: str) -> DataFrame:
     """(digest, n_tokens) of the cache folder, one row per digest; empty if there is none yet."""
     try:
-        stored = spark.read.schema(_COUNTS).parquet(cache)
+        kept = spark.read.schema(_COUNTS).parquet(cache)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], _COUNTS)
-    return stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    return kept.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
 def add_missing(docs: DataFrame, tokenizer: str, cache: str) -> None:
     """Encode one text of ``docs`` (key, text, digest) for each digest that the cache lacks."""
-    missing = (
+    missing = stored(
         docs.groupBy("digest")
         .agg(F.min("key").alias("key"))
-        .join(stored_counts(docs.sparkSession, cache), "digest", "left_anti")
+        .join(stored_counts(docs.sparkSession, cache), "digest", "left_anti"),
+        "missing_token_counts",
     )
+    if missing.isEmpty():
+        return
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -57,7 +61,8 @@ def add_missing(docs: DataFrame, tokenizer: str, cache: str) -> None:
                 digests = batch["digest"].iloc[first : first + len(texts)]
                 yield pd.DataFrame({"digest": digests.to_numpy(), "n_tokens": count_tokens(tokenizer, texts)})
 
-    chosen = docs.join(missing.hint("shuffle_hash"), ["digest", "key"], "left_semi")
+    # The size of the stored list is known, so Spark only moves the texts if it is long.
+    chosen = docs.join(missing, ["digest", "key"], "left_semi")
     chosen.select("digest", "text").mapInPandas(encode, _COUNTS).write.mode("append").parquet(cache)
 
 
