@@ -7,9 +7,10 @@
    under one of them (prefix), so the long lists of common values are skipped.
 3. Texts that meet are compared by how many coordinates agree, then exactly, on full sets. First
    every text of a list meets only the list's smallest; texts which that already puts into one
-   group need no further comparison, so a large group of copies costs no more than its size. Texts
-   that such meetings connect but that are still in different groups are then compared in blocks,
-   which report confirmed links only.
+   group need no further comparison, so a large group of copies costs no more than its size.
+   In lists that still hold several groups, the colliding coordinates of texts from different ones
+   are counted. Only texts with enough of them are then compared exactly, in blocks, which report
+   confirmed links only. Texts that merely share a few values go no further than the count.
 4. Groups are the connected components of the confirmed links.
 """
 
@@ -135,19 +136,68 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, matches: int) -> D
     return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
 
 
-def _linked_in_blocks(texts: DataFrame, percent: int, matches: int) -> DataFrame:
-    """Links (a, b) between texts of one cluster that are in different groups.
+def _apart(placed: DataFrame) -> DataFrame:
+    """The rows (id, cluster, group) of clusters that hold more than one group, and into how many
+    ``blocks`` each cluster is cut."""
+    several = placed.groupBy("cluster").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks")
+    ).where("low < high")
+    # One cluster may hold a large share of all texts, so the join spreads each over several tasks.
+    spread = several.select("cluster", "blocks", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
+    return placed.withColumn("share", F.pmod(F.hash("id"), F.lit(SPREAD))).join(spread, ["cluster", "share"]).drop("share")
 
-    ``blocks`` says into how many blocks the text's cluster is cut. A cluster of several blocks is
-    compared block by block, every pair of blocks in a task of its own; clusters that fit one block
-    share tasks.
-    """
+
+def _dealt(texts: DataFrame) -> DataFrame:
+    """``texts`` of clusters cut into ``blocks``, with the ``task`` in which they are compared. A cluster
+    of several blocks has a task for every pair of blocks; clusters that fit one block share tasks."""
     shared_tasks = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = F.pmod(F.hash("id"), "blocks").alias("block")
     dealt = texts.select("*", own).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     task = F.when(
         F.col("blocks") > 1, F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
     ).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(shared_tasks)))
+    return dealt.withColumn("task", task).drop("blocks", "other")
+
+
+def _colliding(lists: DataFrame, percent: int, matches: int) -> DataFrame:
+    """Connects (a, b) every two texts of one list and different groups whose signatures agree in at
+    least ``matches`` coordinates, directly or through others of the list. ``prints`` holds two bytes
+    of each coordinate, so texts seem to agree a little more often than they do, never less."""
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("cluster", kind="stable")
+        ids, groups, sizes = rows["id"].to_numpy(), rows["group"].to_numpy(), rows["n_shingles"].to_numpy()
+        clusters, blocks = rows["cluster"].to_numpy(), rows["block"].to_numpy()
+        prints = np.stack(rows["prints"].to_numpy())
+        first = np.flatnonzero(np.concatenate(([True], clusters[1:] != clusters[:-1])))
+        across = np.repeat(np.minimum.reduceat(blocks, first) != np.maximum.reduceat(blocks, first), np.diff(np.append(first, len(ids))))
+        left, right = [], []
+        for step in range(1, len(ids)):
+            # Every text is compared with the one so many places on, in all lists at once.
+            a = np.flatnonzero(clusters[step:] == clusters[:-step])
+            if not len(a):
+                break
+            a = a[(groups[a] != groups[a + step]) & (~across[a] | (blocks[a] != blocks[a + step]))]
+            least, most = np.minimum(sizes[a], sizes[a + step]), np.maximum(sizes[a], sizes[a + step])
+            a = a[least * 100 >= most * percent]
+            a = a[(prints[a] == prints[a + step]).sum(axis=1) >= matches]
+            left.append(a)
+            right.append(a + step)
+        left, right = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
+        label, before = np.arange(len(ids)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            np.minimum.at(label, left, before[right])
+            np.minimum.at(label, right, before[left])
+            label = label[label]
+        joined = np.flatnonzero(label != np.arange(len(ids)))
+        return pd.DataFrame({"a": ids[joined], "b": ids[label[joined]]})
+
+    return _dealt(lists).groupBy("task").applyInPandas(count, "a long, b long")
+
+
+def _linked_in_blocks(texts: DataFrame, percent: int, matches: int) -> DataFrame:
+    """Links (a, b) between texts of one cluster that are in different groups."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -172,7 +222,7 @@ def _linked_in_blocks(texts: DataFrame, percent: int, matches: int) -> DataFrame
                             groups[groups == groups[j]] = groups[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return dealt.withColumn("task", task).drop("blocks", "other").groupBy("task").applyInPandas(compare, "a long, b long")
+    return _dealt(texts).groupBy("task").applyInPandas(compare, "a long, b long")
 
 
 def near_copy_groups(
@@ -204,17 +254,12 @@ def near_copy_groups(
     links = stored(_linked(met, full, percent, matches), "near_copies_links")
     groups = components(links)
 
-    # Whatever shares a value is in one cluster, so no link crosses clusters.
-    placed = components(met).select("id", F.col("component").alias("cluster")).join(groups, "id", "left").select(
-        "id", "cluster", F.coalesce("component", "id").alias("group")
-    )
-    apart = placed.groupBy("cluster").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks")
-    ).where("low < high")
-    # One cluster may hold a large share of all texts, so the join spreads each over several tasks.
-    spread = apart.select("cluster", "blocks", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
-    open_ = placed.withColumn("share", F.pmod(F.hash("id"), F.lit(SPREAD))).join(spread, ["cluster", "share"]).drop("share")
-    left = full.join(open_, "id")
+    lists = posts.join(groups, "id", "left").select("id", F.col("value").alias("cluster"), F.coalesce("component", "id").alias("group"))
+    prints = F.transform("signature", lambda x: F.shiftright(x, 48).cast("short")).alias("prints")
+    alike = _colliding(_apart(lists).join(texts.select("id", "n_shingles", prints), "id"), percent, matches)
+    placed = components(stored(alike, "near_copies_alike")).select("id", F.col("component").alias("cluster"))
+    placed = placed.join(groups, "id", "left").select("id", "cluster", F.coalesce("component", "id").alias("group"))
+    left = full.join(_apart(placed), "id")
     more = stored(_linked_in_blocks(left, percent, matches), "near_copies_more")
     groups = components(links.union(more))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from crease.llm import near_copies
 from crease.llm.near_copies import near_copy_groups
 from crease.llm.nearest import nearest
 from crease.llm.repeated_passages import without_repeats
@@ -71,6 +72,18 @@ def test_near_copies_equal_all_pairs(spark):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in got} == {k: (len(s), component[k]) for k, s in sets.items()}
 
 
+def test_texts_that_only_share_values_are_not_compared_exactly(spark, monkeypatch):
+    # Every two texts share one of their nine segments, so most coordinates collide with some text's,
+    # but few with those of any one text.
+    segment = lambda a, b: " ".join(f"w{min(a, b)}x{max(a, b)}x{n}" for n in range(20))
+    rows = [(i, " ".join(segment(i, j) for j in range(10) if j != i)) for i in range(10)]
+    rows += [(20, rows[0][1] + " one more"), (21, rows[1][1] + " one more")]
+    compared, whole = [], near_copies._linked_in_blocks
+    monkeypatch.setattr(near_copies, "_linked_in_blocks", lambda texts, *a: compared.append(texts.count()) or whole(texts, *a))
+    got = near_copy_groups(_documents(spark, rows), 3, 85).collect()
+    assert {x.doc_id: x.component_id for x in got} == {**{i: i for i in range(10)}, 20: 0, 21: 1} and compared == [0]
+
+
 def test_nearest_equals_all_pairs_with_ties(spark):
     r = np.random.default_rng(5)
     vectors = np.round(r.normal(0, 0.3, (300, 6)), 1)
