@@ -136,15 +136,20 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, matches: int) -> D
     return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
 
 
+def _spread_over(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined to ``values`` on ``key``. One key may hold a large share of all texts, so each is
+    spread over several tasks."""
+    spread = values.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("share", F.pmod(F.hash("id"), F.lit(SPREAD))).join(spread, [key, "share"]).drop("share")
+
+
 def _apart(placed: DataFrame) -> DataFrame:
     """The rows (id, cluster, group) of clusters that hold more than one group, and into how many
     ``blocks`` each cluster is cut."""
     several = placed.groupBy("cluster").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks")
     ).where("low < high")
-    # One cluster may hold a large share of all texts, so the join spreads each over several tasks.
-    spread = several.select("cluster", "blocks", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
-    return placed.withColumn("share", F.pmod(F.hash("id"), F.lit(SPREAD))).join(spread, ["cluster", "share"]).drop("share")
+    return _spread_over(placed, several.select("cluster", "blocks"), "cluster")
 
 
 def _dealt(texts: DataFrame) -> DataFrame:
@@ -160,9 +165,9 @@ def _dealt(texts: DataFrame) -> DataFrame:
 
 
 def _colliding(lists: DataFrame, percent: int, matches: int) -> DataFrame:
-    """Connects (a, b) every two texts of one list and different groups whose signatures agree in at
-    least ``matches`` coordinates, directly or through others of the list. ``prints`` holds two bytes
-    of each coordinate, so texts seem to agree a little more often than they do, never less."""
+    """Connects (a, b) every two groups that have two texts in one list whose signatures agree in at
+    least ``matches`` coordinates, directly or through other groups. ``prints`` holds two bytes of
+    each coordinate, so texts seem to agree a little more often than they do, never less."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("cluster", kind="stable")
@@ -183,15 +188,16 @@ def _colliding(lists: DataFrame, percent: int, matches: int) -> DataFrame:
             a = a[(prints[a] == prints[a + step]).sum(axis=1) >= matches]
             left.append(a)
             right.append(a + step)
-        left, right = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
-        label, before = np.arange(len(ids)), None
+        names, at = np.unique(groups, return_inverse=True)
+        left, right = (at[np.concatenate(x)] if x else at[:0] for x in (left, right))
+        label, before = np.arange(len(names)), None
         while before is None or (label != before).any():
             before = label.copy()
             np.minimum.at(label, left, before[right])
             np.minimum.at(label, right, before[left])
             label = label[label]
-        joined = np.flatnonzero(label != np.arange(len(ids)))
-        return pd.DataFrame({"a": ids[joined], "b": ids[label[joined]]})
+        joined = np.flatnonzero(label != np.arange(len(names)))
+        return pd.DataFrame({"a": names[joined], "b": names[label[joined]]})
 
     return _dealt(lists).groupBy("task").applyInPandas(count, "a long, b long")
 
@@ -257,8 +263,8 @@ def near_copy_groups(
     lists = posts.join(groups, "id", "left").select("id", F.col("value").alias("cluster"), F.coalesce("component", "id").alias("group"))
     prints = F.transform("signature", lambda x: F.shiftright(x, 48).cast("short")).alias("prints")
     alike = _colliding(_apart(lists).join(texts.select("id", "n_shingles", prints), "id"), percent, matches)
-    placed = components(stored(alike, "near_copies_alike")).select("id", F.col("component").alias("cluster"))
-    placed = placed.join(groups, "id", "left").select("id", "cluster", F.coalesce("component", "id").alias("group"))
+    clusters = components(stored(alike, "near_copies_alike")).select(F.col("id").alias("group"), F.col("component").alias("cluster"))
+    placed = _spread_over(lists.select("id", "group").distinct(), clusters, "group")
     left = full.join(_apart(placed), "id")
     more = stored(_linked_in_blocks(left, percent, matches), "near_copies_more")
     groups = components(links.union(more))
