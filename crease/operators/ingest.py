@@ -152,23 +152,35 @@ def publish(checked: Checked, root: str) -> DataFrame:
 MATCH_SCHEMA = SCHEMAS["match_info"]
 
 
-def merge_match_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """The match table after merging ``batch``: per match, the version with the greatest
-    ``updated_at`` among those already stored and those arriving. An older version changes
-    nothing, and merging the same versions again gives the same table."""
-    cols = [f.name for f in MATCH_SCHEMA.fields]
-    return latest_versions(current.select(*cols).unionByName(batch.select(*cols)))
+class MatchTable:
+    """The current sheet of every match, kept under ``root`` as one immutable part per merge.
+
+    A merge writes only sheets that are newer than what is stored, so its cost follows the load and
+    not the table. Older versions change nothing, and merging the same versions again writes no row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = AppendLog(spark, root, MATCH_SCHEMA)
+
+    def read(self) -> DataFrame:
+        return latest_versions(self.log.read()[1])
+
+    def merge(self, versions: DataFrame, number: int | None = None) -> None:
+        """Merge ``versions`` as part ``number`` (the next one by default). A part that is already
+        stored stays as it is."""
+        done, stored = self.log.read(at_most=None if number is None else number - 1)
+        known = _same_matches(stored, versions).groupBy("match_id").agg(F.max("updated_at").alias("known"))
+        newer = latest_versions(versions.select(*MATCH_SCHEMA.names)).join(known, "match_id", "left")
+        self.log.write(newer.where("known is null or updated_at > known"), number or done + 1)
 
 
 def upsert_match_results(spark: SparkSession, loads: list[DataFrame], target_root: str) -> DataFrame:
-    """Merge each load of match sheet versions, in order, into the versioned match table at
-    ``target_root`` and return the table after the last merge."""
-    table = VersionedTable(spark, target_root, MATCH_SCHEMA)
-    version, current = table.read()
-    for batch in loads:
-        version += 1
-        current = table.write(merge_match_versions(current, batch), version)
-    return current
+    """Merge each load of match sheet versions into the match table at ``target_root`` and return the
+    table after the last merge."""
+    table = MatchTable(spark, target_root)
+    for versions in loads:
+        table.merge(versions)
+    return table.read()
 
 
 # --------------------------------------------------------------------------------------------

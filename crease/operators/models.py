@@ -238,7 +238,8 @@ def train_chase_model(t: Tables, exclude_latest_seasons: int = 0):
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
     ])
-    return pipeline.fit(rows)
+    # Every pass of the fit reads the rows, so they are computed once.
+    return pipeline.fit(checkpointed(rows.select(*CHASE_FEATURES, "label")))
 
 
 def score_chase(model, states: DataFrame) -> DataFrame:

@@ -30,14 +30,14 @@ CHASE_SCHEMA = T.StructType(
 )
 
 # What is remembered per match: its first- and second-innings deliveries (code = innings, over
-# and ball), the second-innings ones still to be scored, the extras and dismissal rows already
-# counted, and the newest delivery arrival.
+# and ball), the states last emitted for the second-innings ones (in order of their codes), the
+# extras and dismissal rows already counted, and the newest delivery arrival.
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("ball_codes", T.ArrayType(T.LongType())),
         T.StructField("ball_runs", T.ArrayType(T.LongType())),
         T.StructField("ball_teams", T.ArrayType(T.LongType())),
-        T.StructField("unscored", T.ArrayType(T.LongType())),
+        T.StructField("emitted", T.ArrayType(T.LongType())),
         T.StructField("extras_seen", T.ArrayType(T.StringType())),
         T.StructField("extra_codes", T.ArrayType(T.LongType())),
         T.StructField("extra_runs", T.ArrayType(T.LongType())),
@@ -51,22 +51,24 @@ STATE_SCHEMA = T.StructType(
 
 def update_chase(key, batches, state):
     """Fold one match's newly arrived rows into its state and emit the chase state after each
-    second-innings delivery not emitted before. Those that arrive ahead of the first innings wait
-    in the state until it gives a target. A group is one match (a few hundred rows), so the rows
-    are folded in plain Python."""
+    second-innings delivery whose state is new or has changed: a late first-innings run moves the
+    target of the whole chase, a late extra or dismissal moves every ball after it. Deliveries that
+    arrive ahead of the first innings wait until it gives a target. A group is one match (a few
+    hundred rows), so the rows are folded in plain Python."""
     import pandas as pd
 
     if state.hasTimedOut:
         state.remove()
         return
     if state.exists:
-        (ball_codes, ball_runs, ball_teams, unscored, extras_seen, extra_codes, extra_runs, extra_illegal,
+        (ball_codes, ball_runs, ball_teams, emitted, extras_seen, extra_codes, extra_runs, extra_illegal,
          outs_seen, out_codes, last_arrival) = state.get
         balls = dict(zip(ball_codes, zip(ball_runs, ball_teams)))
         extras = list(zip(extra_codes, extra_runs, extra_illegal))
-        unscored, extras_seen, outs_seen, out_codes = set(unscored), set(extras_seen), set(outs_seen), list(out_codes)
+        emitted = dict(zip((c for c in ball_codes if c >= 2_000_000), emitted))
+        extras_seen, outs_seen, out_codes = set(extras_seen), set(outs_seen), list(out_codes)
     else:
-        balls, unscored, extras, extras_seen, outs_seen, out_codes, last_arrival = {}, set(), [], set(), set(), [], None
+        balls, emitted, extras, extras_seen, outs_seen, out_codes, last_arrival = {}, {}, [], set(), set(), [], None
     for pdf in batches:
         cols = {c: column(pdf, c) for c in (
             "source", "innings_no", "over_id", "ball_id", "team_batting", "runs_scored", "extra_type", "extra_runs",
@@ -83,8 +85,6 @@ def update_chase(key, batches, state):
                     last_arrival = arrival if last_arrival is None else max(last_arrival, arrival)
                 if code not in balls:
                     balls[code] = (cols["runs_scored"][i] or 0, cols["team_batting"][i])
-                    if innings == 2:
-                        unscored.add(code)
             elif source == "extras":
                 kind, runs = cols["extra_type"][i], cols["extra_runs"][i]
                 sig = signature(innings, over, ball, kind, runs)
@@ -98,16 +98,7 @@ def update_chase(key, batches, state):
                     outs_seen.add(sig)
                     out_codes.append(code)
     codes = sorted(balls)
-    first = [c for c in codes if c < 2_000_000]
-    state.update((
-        codes, [balls[c][0] for c in codes], [balls[c][1] for c in codes], [] if first else sorted(unscored),
-        sorted(extras_seen), [x[0] for x in extras], [x[1] for x in extras], [x[2] for x in extras],
-        sorted(outs_seen), out_codes, last_arrival,
-    ))
-    state.setTimeoutTimestamp(max(int(last_arrival or 0), state.getCurrentWatermarkMs()) + 1)
-
-    if not first or not unscored:
-        return
+    first, second = [c for c in codes if c < 2_000_000], [c for c in codes if c >= 2_000_000]
     extra_runs_at, illegal_at, outs_at = {}, set(), {}
     for code, runs, illegal in extras:
         extra_runs_at[code] = extra_runs_at.get(code, 0) + runs
@@ -116,20 +107,26 @@ def update_chase(key, batches, state):
     for code in out_codes:
         outs_at[code] = outs_at.get(code, 0) + 1
     target = sum(balls[c][0] + extra_runs_at.get(c, 0) for c in first) + 1
-    rows, runs, legal, wickets = [], 0, 0, 0
-    for code in (c for c in codes if c >= 2_000_000):
+    rows, current, runs, legal, wickets = [], [], 0, 0, 0
+    for code in second if first else []:
         runs += balls[code][0] + extra_runs_at.get(code, 0)
         legal += 0 if code in illegal_at else 1
         wickets += outs_at.get(code, 0)
-        if code in unscored:
-            balls_left = max(INNINGS_BALLS - legal, 0)
-            needed = target - runs
+        needed, balls_left, wickets_left = target - runs, max(INNINGS_BALLS - legal, 0), max(INNINGS_WICKETS - wickets, 0)
+        current.append((needed * 1000 + balls_left) * 100 + wickets_left)
+        if emitted.get(code) != current[-1]:
             rows.append((
                 int(key[0]), 2, (code // 1000) % 1000, code % 1000, balls[code][1],
-                float(needed), float(balls_left), float(max(INNINGS_WICKETS - wickets, 0)),
-                needed * 6.0 / max(balls_left, 1),
+                float(needed), float(balls_left), float(wickets_left), needed * 6.0 / max(balls_left, 1),
             ))
-    yield pd.DataFrame(rows, columns=[f.name for f in CHASE_SCHEMA.fields])
+    state.update((
+        codes, [balls[c][0] for c in codes], [balls[c][1] for c in codes], current,
+        sorted(extras_seen), [x[0] for x in extras], [x[1] for x in extras], [x[2] for x in extras],
+        sorted(outs_seen), out_codes, last_arrival,
+    ))
+    state.setTimeoutTimestamp(max(int(last_arrival or 0), state.getCurrentWatermarkMs()) + 1)
+    if rows:
+        yield pd.DataFrame(rows, columns=[f.name for f in CHASE_SCHEMA.fields])
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

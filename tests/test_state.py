@@ -49,6 +49,19 @@ def test_match_upserts_ignore_load_order_and_replays(spark):
     assert a == b and len(a) == 1 and a[0].match_winner is None
 
 
+def test_match_merge_writes_only_newer_sheets(spark):
+    def load(*rows):
+        return spark.createDataFrame([sheet(m, 1, 2, 1, 1, 1, "bat", 1, 1, updated_at=at) for m, at in rows], SCHEMAS["match_info"])
+
+    later = T0 + dt.timedelta(days=3)
+    table = ingest.MatchTable(spark, fresh("match-table"))
+    table.merge(load((1, T0), (2, later), (3, T0)))
+    table.merge(load((1, later), (2, T0), (3, T0), (4, T0), (4, later)))
+    assert sorted((r.match_id, r.updated_at) for r in table.log.part(2).collect()) == [(1, later), (4, later)]
+    table.merge(load((5, T0)), 2)  # a replayed part changes nothing
+    assert sorted((r.match_id, r.updated_at) for r in table.read().collect()) == [(1, later), (2, later), (3, T0), (4, later)]
+
+
 def test_career_merge_counts_each_delivery_once_in_any_order(spark):
     rows = [
         delivery(1, 1, 1, 1, 1, 2, 10, 11, 20, 4),
@@ -81,15 +94,16 @@ def test_career_merge_stopped_between_its_writes_loses_no_batch(spark, monkeypat
     assert [tuple(r) for r in totals.collect()] == [(10, 10, 2, 2)]
 
 
-def test_second_innings_that_arrives_first_is_scored_once_a_target_is_known(spark):
+def test_chase_waits_for_a_target_and_follows_late_rows(spark):
     folders = {name: fresh(name) for name in ("ball_by_ball", "extra_runs", "wicket_taken")}
     out, checkpoint = fresh("chase"), fresh("chase-checkpoint")
 
     def collect(batch, batch_id):
         batch.write.mode("overwrite").parquet(f"{out}/{batch_id}")
 
-    def land(*rows):
-        spark.createDataFrame(rows, SCHEMAS["ball_by_ball"]).write.mode("append").parquet(folders["ball_by_ball"])
+    def land(*rows, table="ball_by_ball"):
+        before = set(os.listdir(out))
+        spark.createDataFrame(rows, SCHEMAS[table]).write.mode("append").parquet(folders[table])
         events = [
             streams._as_events(streams._stream(spark, table, folder), source)
             for (table, folder), source in zip(folders.items(), ("deliveries", "extras", "dismissals"))
@@ -98,13 +112,20 @@ def test_second_innings_that_arrives_first_is_scored_once_a_target_is_known(spar
         chase.writeStream.foreachBatch(collect).option("checkpointLocation", checkpoint).outputMode("update").trigger(
             availableNow=True
         ).start().awaitTermination()
-        found = spark.read.parquet(f"{out}/*").select("over_id", "ball_id", "runs_needed").collect()
+        new = [f"{out}/{name}" for name in set(os.listdir(out)) - before]
+        found = spark.read.parquet(*new).select("over_id", "ball_id", "runs_needed", "wickets_left").collect()
         return sorted(tuple(r) for r in found)
 
     chasing = [delivery(1, 2, 1, ball, 2, 1, 20, 21, 10, 1) for ball in (1, 2)]
     assert land(*chasing) == []
-    assert land(delivery(1, 1, 1, 1, 1, 2, 10, 11, 20, 4)) == [(1, 1, 4.0), (1, 2, 3.0)]
-    assert land(delivery(1, 2, 1, 3, 2, 1, 20, 21, 10, 1)) == [(1, 1, 4.0), (1, 2, 3.0), (1, 3, 2.0)]
+    assert land(delivery(1, 1, 1, 1, 1, 2, 10, 11, 20, 4)) == [(1, 1, 4.0, 10.0), (1, 2, 3.0, 10.0)]
+    assert land(delivery(1, 2, 1, 3, 2, 1, 20, 21, 10, 1)) == [(1, 3, 2.0, 10.0)]
+    # A first-innings six that comes late moves the target of all three balls.
+    late_six = delivery(1, 1, 1, 2, 1, 2, 10, 11, 20, 6)
+    assert land(late_six) == [(1, 1, 10.0, 10.0), (1, 2, 9.0, 10.0), (1, 3, 8.0, 10.0)]
+    assert land(late_six) == []
+    # A late dismissal on the second ball changes that ball and the one after it.
+    assert land((1, 2, 1, 2, 20, "bowled", None), table="wicket_taken") == [(1, 2, 9.0, 9.0), (1, 3, 8.0, 9.0)]
 
 
 def test_scoreboard_counts_each_row_once_across_restarts_and_replays(spark):
