@@ -1,7 +1,7 @@
 """Ingest and publish: validate the raw logs, quarantine bad rows, drop repeats, merge match sheet
 versions and incremental delivery batches, and publish the wide delivery fact table.
 
-Validation functions return two lazy DataFrames (clean, quarantine); ``publish`` writes both as a
+Validation functions return two DataFrames (clean, quarantine); ``publish`` writes both as a
 new version of the published tables, so rerunning a job replaces its output instead of appending
 to it, without deleting anything.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.measures import DISMISSAL_KINDS, EXTRA_TYPES, ILLEGAL_EXTRAS, norm_label
-from crease.sources.sinks import AppendLog, VersionedTable
+from crease.sources.sinks import AppendLog, VersionedTable, checkpointed
 from crease.sources.tables import DELIVERY_KEY, SCHEMAS, Tables, latest_versions
 
 
@@ -80,6 +80,13 @@ def ingest_deliveries(t: Tables) -> Checked:
     return Checked(clean, checked.quarantine)
 
 
+def _with_known_balls(rows: DataFrame, t: Tables) -> DataFrame:
+    """``rows`` with ``_ball_known`` set where their delivery is in the log. Computed once, since both
+    the clean and the quarantine table read it and the join meets the whole delivery log."""
+    balls = _known(t.raw["ball_by_ball"].select(*DELIVERY_KEY), "_ball_known")
+    return checkpointed(rows.join(balls, DELIVERY_KEY, "left"))
+
+
 DISMISSAL_COLUMNS = [f.name for f in SCHEMAS["wicket_taken"].fields]
 
 
@@ -87,12 +94,11 @@ def ingest_dismissals(t: Tables) -> Checked:
     """Normalise dismissal kinds, quarantine unknown kinds and rows whose delivery does not
     exist, and drop rows repeated after normalising."""
     raw = t.raw["wicket_taken"].withColumn("kind_out", norm_label("kind_out"))
-    balls = _known(t.raw["ball_by_ball"].select(*DELIVERY_KEY), "_ball_known")
     rules = [
         (F.col("kind_out").isin(DISMISSAL_KINDS), "unknown kind_out"),
         (F.col("_ball_known"), "no such delivery"),
     ]
-    checked = _split(raw.join(balls, DELIVERY_KEY, "left"), rules, DISMISSAL_COLUMNS)
+    checked = _split(_with_known_balls(raw, t), rules, DISMISSAL_COLUMNS)
     return Checked(checked.clean.distinct(), checked.quarantine)
 
 
@@ -103,13 +109,12 @@ def ingest_extras(t: Tables) -> Checked:
     """Normalise extras types, quarantine unknown types, runs outside 1-7 and rows whose
     delivery does not exist, and drop rows repeated after normalising."""
     raw = t.raw["extra_runs"].withColumn("extra_type", norm_label("extra_type"))
-    balls = _known(t.raw["ball_by_ball"].select(*DELIVERY_KEY), "_ball_known")
     rules = [
         (F.col("extra_type").isin(EXTRA_TYPES), "unknown extra_type"),
         (F.col("extra_runs").between(1, 7), "extra_runs not in 1-7"),
         (F.col("_ball_known"), "no such delivery"),
     ]
-    checked = _split(raw.join(balls, DELIVERY_KEY, "left"), rules, EXTRAS_COLUMNS)
+    checked = _split(_with_known_balls(raw, t), rules, EXTRAS_COLUMNS)
     return Checked(checked.clean.distinct(), checked.quarantine)
 
 
