@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.sources.sinks import AppendLog
+from crease.sources.sinks import AppendLog, near_matches
 from crease.sources.tables import SCHEMAS
 
 _SHEET = [f.name for f in SCHEMAS["match_info"]]
@@ -59,10 +59,7 @@ class SheetHistory:
         """Add the versions of one load, in any order."""
         done, log = self.log.read()
         load = versions.select(*_SHEET).dropDuplicates(["match_id", "updated_at"])
-        ids = load.agg(F.min("match_id"), F.max("match_id")).first()
-        # The span of match ids is pushed down to the scan, so a load of recent matches skips old files.
-        near = log.where(F.col("match_id").between(F.lit(ids[0]), F.lit(ids[1])))
-        known = self._current(near).select(*_SHEET)
+        known = self._current(near_matches(log, load)).select(*_SHEET)
         fresh = load.join(known.select("match_id", "updated_at"), ["match_id", "updated_at"], "left_anti")
         touched = fresh.select("match_id").distinct()
         merged = with_validity(fresh.unionByName(known.join(touched, "match_id", "left_semi")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.measures import DISMISSAL_KINDS, EXTRA_TYPES, ILLEGAL_EXTRAS, norm_label
-from crease.sources.sinks import AppendLog, VersionedTable, checkpointed
+from crease.sources.sinks import AppendLog, VersionedTable, checkpointed, near_matches
 from crease.sources.tables import DELIVERY_KEY, SCHEMAS, Tables, latest_versions
 
 
@@ -174,7 +174,7 @@ class MatchTable:
         """Merge ``versions`` as part ``number`` (the next one by default). A part that is already
         stored stays as it is."""
         done, stored = self.log.read(at_most=None if number is None else number - 1)
-        known = _same_matches(stored, versions).groupBy("match_id").agg(F.max("updated_at").alias("known"))
+        known = near_matches(stored, versions).groupBy("match_id").agg(F.max("updated_at").alias("known"))
         newer = latest_versions(versions.select(*MATCH_SCHEMA.names)).join(known, "match_id", "left")
         self.log.write(newer.where("known is null or updated_at > known"), number or done + 1)
 
@@ -238,13 +238,6 @@ def add_to_batting_totals(totals: DataFrame, seen: DataFrame, fresh: DataFrame)
     )
 
 
-def _same_matches(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """``seen`` between the batch's smallest and greatest match id, a filter that reaches the scan:
-    a batch of recent matches skips the files and row groups of older ones."""
-    span = batch.agg(F.min("match_id").alias("low"), F.max("match_id").alias("high")).first()
-    return seen.where(F.col("match_id").between(span.low, span.high))
-
-
 def career_batting_totals_merge(spark: SparkSession, batches: list[DataFrame], state_root: str) -> DataFrame:
     """Merge delivery batches one by one into the career totals kept under ``state_root``: an
     append-only log of counted deliveries and a versioned totals table, both numbered by merge.
@@ -259,14 +252,14 @@ def career_batting_totals_merge(spark: SparkSession, batches: list[DataFrame], s
     version, totals = totals_table.read()
 
     def add_logged(part: DataFrame) -> DataFrame:
-        seen = _same_matches(seen_log.read(at_most=version - 1)[1], part)
+        seen = near_matches(seen_log.read(at_most=version - 1)[1], part)
         return totals_table.write(add_to_batting_totals(totals, seen, part), version)
 
     for logged in (v for v in seen_log.versions() if v > version):
         version = logged
         totals = add_logged(seen_log.part(version))
     for batch in batches:
-        seen = _same_matches(seen_log.read(at_most=version)[1], batch)
+        seen = near_matches(seen_log.read(at_most=version)[1], batch)
         version += 1
         totals = add_logged(seen_log.write(uncounted_deliveries(seen, batch), version))
     return totals

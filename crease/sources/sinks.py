@@ -11,6 +11,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -128,6 +129,35 @@ class AppendLog(VersionedTable):
         return self._load([self.committed()[version]])
 
 
+MATCH_RANGES = 64
+"""A merge tells apart at most this many ranges of match ids when it skips stored files."""
+
+
+def near_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``stored`` that may share a match with ``batch``, by a filter that reaches the scan.
+
+    The span of the batch's match ids is cut into equal ranges, and only those that hold one of its
+    matches are read. So a batch of recent matches skips the files and row groups of older ones, also
+    when a late row of one old match comes with it.
+    """
+    ids = batch.select("match_id").where("match_id is not null")
+    span = ids.agg(F.min("match_id").alias("low"), F.max("match_id").alias("high")).first()
+    if span.low is None:
+        return stored.where(F.lit(False))
+    width = (span.high - span.low) // MATCH_RANGES + 1
+    held = ids.select(F.expr(f"(match_id - {span.low}) div {width}").alias("n")).distinct().collect()
+    ranges: list[list[int]] = []
+    for n in sorted(r.n for r in held):
+        if ranges and ranges[-1][1] == n - 1:
+            ranges[-1][1] = n
+        else:
+            ranges.append([n, n])
+    near = F.lit(False)
+    for first, last in ranges:
+        near |= F.col("match_id").between(span.low + first * width, span.low + (last + 1) * width - 1)
+    return stored.where(near)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and checkpointed to the shared checkpoint folder.
 

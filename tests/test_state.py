@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from crease.operators import ingest
-from crease.sources.sinks import AppendLog, VersionedTable, save_new_table
+from crease.sources.sinks import AppendLog, VersionedTable, near_matches, save_new_table
 from crease.sources.tables import SCHEMAS
 from crease.streaming import innings_state, streams
 from league import T0, delivery, sheet
@@ -49,6 +49,15 @@ def test_match_upserts_ignore_load_order_and_replays(spark):
     assert a == b and len(a) == 1 and a[0].match_winner is None
 
 
+def test_merges_read_only_ranges_that_hold_a_match_of_the_batch(spark):
+    stored = spark.range(10_000).withColumnRenamed("id", "match_id")
+    batch = spark.createDataFrame([(3,), (9_998,), (9_999,), (None,)], "match_id long")
+    near = {r.match_id for r in near_matches(stored, batch).collect()}
+    assert {3, 9_998, 9_999} <= near and len(near) < 400
+    assert near_matches(stored, batch.where("match_id is null")).count() == 0
+    assert near_matches(stored, batch.where("match_id = 3")).count() == 1
+
+
 def test_match_merge_writes_only_newer_sheets(spark):
     def load(*rows):
         return spark.createDataFrame([sheet(m, 1, 2, 1, 1, 1, "bat", 1, 1, updated_at=at) for m, at in rows], SCHEMAS["match_info"])
