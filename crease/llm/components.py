@@ -1,4 +1,7 @@
-"""Connected components of a graph, by alternating large-star and small-star steps."""
+"""Connected components of a graph, by alternating large-star and small-star steps.
+
+Joins sort and merge: links grow with the input, and a broadcast would gather them on the driver.
+"""
 
 from __future__ import annotations
 
@@ -12,13 +15,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     both = links.union(links.select(F.col("low"), F.col("high")))
     least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
-    return both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return both.where("low > high").join(least.hint("merge"), "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    neighbours = links.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    neighbours = links.join(least.hint("merge"), "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return neighbours.union(least.select("high", F.col("least").alias("low")))
 
 
