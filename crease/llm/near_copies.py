@@ -12,6 +12,9 @@
    are counted. Only texts with enough of them are then compared exactly, in blocks, which report
    confirmed links only. Texts that merely share a few values go no further than the count.
 4. Groups are the connected components of the confirmed links.
+
+Every table between these steps grows with the texts, though its files may be small. Joins therefore
+sort and merge (or hash within a partition); a broadcast would gather whole tables on the driver.
 """
 
 from __future__ import annotations
@@ -86,7 +89,7 @@ def _postings(texts: DataFrame, matches: int) -> DataFrame:
     """(value, id): each text under its rarest shared values, as many as ``matches`` demands."""
     posts = texts.select("id", F.explode("signature").alias("value"))
     shared = posts.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    lists = posts.join(shared, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("own"))
+    lists = posts.join(shared.hint("merge"), "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("own"))
     prefix = F.slice("own", F.lit(1), F.size("own") - (matches - 1))
     return lists.where(F.size("own") >= matches).select("id", F.explode(prefix).alias("post")).select("post.value", "id")
 
@@ -127,11 +130,12 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, matches: int) -> D
         F.size(F.array_intersect("signature_a", "signature_b")) >= matches
     )
     likely = stored(
-        pairs.join(side("b", "n_shingles", "signature"), "b").join(side("a", "n_shingles", "signature"), "a")
+        pairs.join(side("b", "n_shingles", "signature").hint("merge"), "b")
+        .join(side("a", "n_shingles", "signature").hint("merge"), "a")
         .where(alike).select("a", "b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("total")),
         "near_copies_pairs",
     )
-    both = likely.join(side("b", "shingles"), "b").join(side("a", "shingles"), "a")
+    both = likely.join(side("b", "shingles").hint("merge"), "b").join(side("a", "shingles").hint("merge"), "a")
     both = both.select("a", "b", "total", common("shingles_a", "shingles_b").alias("common"))
     return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
 
@@ -140,7 +144,7 @@ def _spread_over(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """``rows`` joined to ``values`` on ``key``. One key may hold a large share of all texts, so each is
     spread over several tasks."""
     spread = values.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return rows.withColumn("share", F.pmod(F.hash("id"), F.lit(SPREAD))).join(spread, [key, "share"]).drop("share")
+    return rows.withColumn("share", F.pmod(F.hash("id"), F.lit(SPREAD))).join(spread.hint("merge"), [key, "share"]).drop("share")
 
 
 def _apart(placed: DataFrame) -> DataFrame:
@@ -253,24 +257,24 @@ def near_copy_groups(
     posts = stored(_postings(texts, matches), "near_copies_posts")
 
     posted = _sets(rows, posts.select("id").distinct(), width).dropDuplicates(["id"])
-    full = stored(texts.join(posted, "id"), "near_copies_sets")
+    full = stored(texts.join(posted.hint("merge"), "id"), "near_copies_sets")
 
     smallest = posts.groupBy("value").agg(F.min("id").alias("a"))
-    met = stored(posts.join(smallest, "value").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "near_copies_met")
+    met = stored(posts.join(smallest.hint("merge"), "value").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "near_copies_met")
     links = stored(_linked(met, full, percent, matches), "near_copies_links")
     groups = components(links)
 
-    lists = posts.join(groups, "id", "left").select("id", F.col("value").alias("cluster"), F.coalesce("component", "id").alias("group"))
+    lists = posts.join(groups.hint("merge"), "id", "left").select("id", F.col("value").alias("cluster"), F.coalesce("component", "id").alias("group"))
     prints = F.transform("signature", lambda x: F.shiftright(x, 48).cast("short")).alias("prints")
-    alike = _colliding(_apart(lists).join(texts.select("id", "n_shingles", prints), "id"), percent, matches)
+    alike = _colliding(_apart(lists).join(texts.select("id", "n_shingles", prints).hint("merge"), "id"), percent, matches)
     clusters = components(stored(alike, "near_copies_alike")).select(F.col("id").alias("group"), F.col("component").alias("cluster"))
     placed = _spread_over(lists.select("id", "group").distinct(), clusters, "group")
-    left = full.join(_apart(placed), "id")
+    left = full.join(_apart(placed).hint("merge"), "id")
     more = stored(_linked_in_blocks(left, percent, matches), "near_copies_more")
     groups = components(links.union(more))
 
-    named = texts.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return signed.join(named, "digest", "left").select(
+    named = texts.join(groups.hint("merge"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    return signed.join(named.hint("merge"), "digest", "left").select(
         F.col("id").alias(key), "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from crease.llm import near_copies
+from crease.llm import components, near_copies
 from crease.llm.near_copies import near_copy_groups
 from crease.llm.nearest import nearest
 from crease.llm.repeated_passages import without_repeats
@@ -18,6 +18,7 @@ from crease.llm.storage import stored
 from crease.llm.token_counts import stored_counts, token_counts, tokenizer_version
 from crease.llm.token_files import read_token_files, write_token_files
 from crease.llm.wavelet import TokenFile, pack
+from test_plans import plan_of
 
 
 def _words(text):
@@ -84,6 +85,15 @@ def test_texts_that_only_share_values_are_not_compared_exactly(spark, monkeypatc
     assert {x.doc_id: x.component_id for x in got} == {**{i: i for i in range(10)}, 20: 0, 21: 1} and compared == [0]
 
 
+def test_near_copies_gather_no_table_on_the_driver(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{i % 4 + n}" for n in range(90)) + " end" * (i % 3)) for i in range(12)]
+    plans = []
+    for module in (near_copies, components):
+        monkeypatch.setattr(module, "stored", lambda df, name: plans.append(plan_of(df)) or stored(df, name))
+    plans.append(plan_of(near_copy_groups(_documents(spark, rows), 3, 85)))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_nearest_equals_all_pairs_with_ties(spark):
     r = np.random.default_rng(5)
     vectors = np.round(r.normal(0, 0.3, (300, 6)), 1)
