@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.joins import (
     names,
+    on_their_deliveries,
     with_dismissals,
     with_extras,
     with_match,
@@ -498,10 +499,9 @@ SELECT season_year, kind, dismissals, dismissals / sum(dismissals) OVER (PARTITI
 
 def extras_conceded(t: Tables) -> DataFrame:
     """Extras rows and runs per bowling team, season and normalised type."""
-    e = t.extras.select(*DELIVERY_KEY, norm_label("extra_type").alias("extra_type"), "extra_runs")
     per_match = (
-        e.join(t.deliveries.select(*DELIVERY_KEY, "team_bowling"), DELIVERY_KEY)
-        .groupBy("match_id", "team_bowling", "extra_type")
+        on_their_deliveries(t.extras, t, "team_bowling")
+        .groupBy("match_id", "team_bowling", norm_label("extra_type").alias("extra_type"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("extra_runs").alias("r"))
     )
     return (

@@ -3,9 +3,11 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
+from crease.functions.joins import with_extras
 from crease.operators import batting, bowling, players, teams
 from crease.sources.tables import Tables
 
@@ -48,3 +50,16 @@ def test_scan_reads_only_the_needed_columns(t):
 def test_season_filter_reaches_the_scan(t):
     plan = plan_of(teams.team_season_wins(t, "Alpha", 2013))
     assert "PushedFilters: [IsNotNull(season_year), EqualTo(season_year,2013)" in plan
+
+
+@pytest.mark.parametrize(
+    "build", [bowling.extras_conceded]
+)
+def test_no_task_remembers_every_delivery(t, build):
+    """Copies are dropped where few rows are left, not among all deliveries."""
+    assert not re.search(r"Keys \[4\]: \[match_id#\d+L, innings_no#\d+, over_id#\d+, ball_id#\d+\]", plan_of(build(t)))
+
+
+def test_logs_are_not_broadcast(t):
+    for joined in (with_extras(t.deliveries, t),):
+        assert "Broadcast" not in plan_of(joined)
