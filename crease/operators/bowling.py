@@ -30,8 +30,7 @@ def credited_dismissals(t: Tables, named_only: bool = False, bowler_kinds_only:
         w = w.where(F.col("player_out").isNotNull())
     if bowler_kinds_only:
         w = w.where(~norm_label("kind_out").isin(NOT_BOWLER_WICKETS))
-    balls = t.deliveries.select(*DELIVERY_KEY, "bowler", "striker")
-    return w.join(balls, DELIVERY_KEY)
+    return on_their_deliveries(w, t, "bowler", "striker")
 
 
 # --------------------------------------------------------------------------------------------
