@@ -153,16 +153,14 @@ def bowler_venue_totals(t: Tables, short_key: bool = False) -> DataFrame:
     ``short_key=True`` matches dismissals on (match_id, ball_id) only, as the original script
     did, crediting a bowler with every named dismissal on that ball number of the match.
     """
-    key = ["match_id", "ball_id"] if short_key else DELIVERY_KEY
-    named = t.dismissals.where(F.col("player_out").isNotNull()).groupBy(*key).agg(
-        F.count(F.lit(1)).alias("outs")
-    )
-    per_match = (
-        t.deliveries.select(*DELIVERY_KEY, "bowler")
-        .join(named, key, "left")
-        .groupBy("match_id", "bowler")
-        .agg(F.coalesce(F.sum("outs"), F.lit(0)).cast("long").alias("outs"))
-    )
+    if short_key:
+        key = ["match_id", "ball_id"]
+        named = t.dismissals.where(F.col("player_out").isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("outs"))
+        outs = t.deliveries.select(*DELIVERY_KEY, "bowler").join(named, key, "left").select("match_id", "bowler", "outs")
+    else:
+        bowled = t.raw["ball_by_ball"].select("match_id", "bowler", F.lit(0).alias("outs")).distinct()
+        outs = bowled.union(credited_dismissals(t, named_only=True).select("match_id", "bowler", F.lit(1)))
+    per_match = outs.groupBy("match_id", "bowler").agg(F.coalesce(F.sum("outs"), F.lit(0)).cast("long").alias("outs"))
     venues = t.venue.select("venue_id", "venue_name")
     return (
         with_match(per_match, t, "venue_id")

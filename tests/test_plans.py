@@ -53,7 +53,7 @@ def test_season_filter_reaches_the_scan(t):
 
 
 @pytest.mark.parametrize(
-    "build", [bowling.extras_conceded, bowling.wickets_by_bowling_style]
+    "build", [bowling.extras_conceded, bowling.wickets_by_bowling_style, bowling.bowler_venue_totals]
 )
 def test_no_task_remembers_every_delivery(t, build):
     """Copies are dropped where few rows are left, not among all deliveries."""
