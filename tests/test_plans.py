@@ -8,7 +8,7 @@ import re
 import pytest
 
 from crease.functions.joins import with_extras
-from crease.operators import batting, bowling, players, teams
+from crease.operators import batting, bowling, players, quality, teams
 from crease.sources.tables import Tables
 
 
@@ -53,7 +53,7 @@ def test_season_filter_reaches_the_scan(t):
 
 
 @pytest.mark.parametrize(
-    "build", [bowling.extras_conceded, bowling.wickets_by_bowling_style, bowling.bowler_venue_totals]
+    "build", [bowling.extras_conceded, bowling.wickets_by_bowling_style, bowling.bowler_venue_totals, quality.validate_match_logs]
 )
 def test_no_task_remembers_every_delivery(t, build):
     """Copies are dropped where few rows are left, not among all deliveries."""
@@ -61,5 +61,5 @@ def test_no_task_remembers_every_delivery(t, build):
 
 
 def test_logs_are_not_broadcast(t):
-    for joined in (bowling.credited_dismissals(t), with_extras(t.deliveries, t)):
+    for joined in (bowling.credited_dismissals(t), with_extras(t.deliveries, t), quality.validate_match_logs(t)):
         assert "Broadcast" not in plan_of(joined)
