@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 
 from crease.operators import ingest
@@ -171,6 +172,42 @@ def test_scoreboard_counts_each_row_once_across_restarts_and_replays(spark):
     assert board == [(1, 1, 4, 1, 5, 1, 2, 2)]
 
 
+def test_matches_of_a_block_share_one_call_and_expire_apart():
+    class Store:  # an entry of the state store
+        exists, hasTimedOut, get, watermark, timeout = False, False, None, 0, None
+
+        def getCurrentWatermarkMs(self):
+            return self.watermark
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+        def setTimeoutTimestamp(self, ms):
+            self.timeout = ms
+
+        def remove(self):
+            self.get, self.exists = None, False
+
+    def arriving(*balls):
+        rows = [("deliveries", m, 1, 1, b, 2, None, None, None, None, None, at) for m, b, at in balls]
+        names = ["source", "match_id", "innings_no", "over_id", "ball_id", "runs_scored", *innings_state.EVENT_COLUMNS[4:]]
+        return pd.DataFrame(rows, columns=names)
+
+    def fold(*balls):
+        return [tuple(r)[:3] + (r.balls,) for out in innings_state.update_boards((0,), iter([arriving(*balls)]), store)
+                for r in out.itertuples(index=False)]
+
+    store = Store()
+    assert fold((1, 1, 100), (2, 1, 900), (1, 1, 100), (1, 2, 100)) == [(1, 1, 4, 2), (2, 1, 2, 1)] and store.timeout == 101
+    store.watermark, store.hasTimedOut = 500, True
+    assert fold() == [] and store.exists and store.timeout == 901
+    store.hasTimedOut = False
+    # The first match starts anew, the second still knows its ball.
+    assert fold((1, 1, 100), (2, 1, 900)) == [(1, 1, 2, 1), (2, 1, 2, 1)]
+    store.watermark, store.hasTimedOut = 1000, True
+    assert fold() == [] and not store.exists
+
+
 def test_delivery_stream_resumes_without_repeats(spark):
     root = fresh("stream")
     landing, sink, checkpoint = f"{root}/landing", f"{root}/table", f"{root}/checkpoint"
