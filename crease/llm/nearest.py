@@ -1,10 +1,9 @@
-"""Exact nearest vectors by inner product: histograms locate each query's k-th best score.
+"""Exact nearest vectors by inner product, in one pass over all pairs.
 
 Vectors and queries are packed into blocks and every query block meets every vector block, so the
-scores are matrix products. No scores are kept at first: each pass only counts, per query, how many
-fall into each of a few hundred equal bins, and the sums over all blocks tell in which bin the k-th
-best lies. That bin is divided again until it is one score wide. A last pass returns the scores
-above that value and as many ties as can still be needed, lowest ids first.
+scores are matrix products. A task keeps only the k best candidates of each query it has met so far,
+and those of all tasks are merged at the end. Products are taken in single precision first; pairs that
+may still be among the k best are then scored exactly.
 """
 
 from __future__ import annotations
@@ -13,58 +12,87 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.storage import stored
-
 SCALE = 1024
-BINS = 256
-BLOCK_VECTORS = 2048
-BLOCK_QUERIES = 512
-
-_BLOCK = "{0} int, ids binary, vectors binary, width int, longest double"
-_STATE = "queries int, ids binary, vectors binary, width int, low binary, step binary, above binary"
-
+BLOCK_VECTORS = 4096
+BLOCK_QUERIES = 4096
+COLUMNS = 1024
+"""How many vectors a query block is multiplied with at once."""
+STRIPES = 64
+"""Into how many groups the vector blocks are dealt; each group meets one copy of the queries."""
 
-def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
-    """(id, vector) with each component as floor(SCALE * x), without null or non-finite ones."""
-    finite = F.forall(F.col(vector), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    scaled = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    return table.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & finite).select(
-        F.col(key).cast("long").alias("id"), scaled.alias("vector")
-    )
+_NO_SCORE, _NO_ID = -np.iinfo(np.int64).max, np.iinfo(np.int64).max
 
 
-def _blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
-    """Rows packed into about equal blocks, numbered from 0."""
+def _blocks(rows: DataFrame, key: str, vector: str, size: int) -> DataFrame:
+    """Usable rows packed into about equal blocks, numbered from 0, each component as floor(SCALE * x)."""
     count = max(1, -(-rows.count() // size))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        width = int(group["vector"].str.len().max())
-        packed = np.zeros((len(group), width))
-        for i, v in enumerate(group["vector"]):
-            packed[i, : len(v)] = v
-        longest = float(np.sqrt((packed**2).sum(axis=1)).max())
+        lengths = group["vector"].str.len().to_numpy()
+        packed = np.zeros((len(group), int(lengths.max())))
+        if (lengths == packed.shape[1]).all():
+            packed[:] = np.stack(group["vector"].to_numpy())
+        else:
+            for i, v in enumerate(group["vector"]):
+                packed[i, : len(v)] = v
+        usable = np.isfinite(packed).all(axis=1)
+        ids, first = np.unique(group["id"].to_numpy(np.int64)[usable], return_index=True)
+        packed = np.floor(packed[usable][first] * SCALE)
+        # Most vectors have small components, which take a quarter of the room.
+        small = (np.abs(packed) < 2**15).all()
         return pd.DataFrame({
-            name: [int(group["block"].iloc[0])], "ids": [group["id"].to_numpy(np.int64).tobytes()],
-            "vectors": [packed.tobytes()], "width": [width], "longest": [longest],
-        })
-
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
-    return stored(dealt.groupBy("block").applyInPandas(pack, _BLOCK.format(name)), f"nearest_{name}")
-
+            "block": group["block"].iloc[:1], "ids": [ids.tobytes()], "small": [small],
+            "vectors": [packed.astype(np.int16 if small else np.float64).tobytes()],
+        })[: len(ids)]
 
-def _scores(row, own_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(scores of all pairs as int64 with own pairs masked lowest, vector ids)."""
-    ids = np.frombuffer(row.v_ids, np.int64)
-    left = np.frombuffer(row.vectors).reshape(len(own_ids), -1)
-    right = np.frombuffer(row.v_vectors).reshape(len(ids), -1)
-    shared = min(left.shape[1], right.shape[1])
+    given = rows.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).select(
+        F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")
+    )
+    dealt = given.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
+    return dealt.groupBy("block").applyInPandas(pack, "block int, ids binary, small boolean, vectors binary")
+
+
+def _unpacked(ids: bytes, small: bool, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.frombuffer(ids, np.int64)
+    return keys, np.frombuffer(vectors, np.int16 if small else np.float64).reshape(len(keys), -1).astype(float)
+
+
+def _improve(scores: np.ndarray, found: np.ndarray, own: np.ndarray, left: np.ndarray, ids: np.ndarray, right: np.ndarray) -> None:
+    """Update each query's best ``scores`` and the ids ``found`` with them, best first, by more vectors."""
+    k = scores.shape[1]
+    width = min(left.shape[1], right.shape[1])
+    left, right = left[:, :width], right[:, :width]
+    reach = np.sqrt((left**2).sum(axis=1)) * np.sqrt((right**2).sum(axis=1).max())
+    kind = np.float32 if reach.max() < 1e30 else np.float64
+    rough = left.astype(kind) @ right.astype(kind).T
+    error = (width + 4) * float(np.finfo(kind).eps) * reach
+    _, i, j = np.intersect1d(own, ids, assume_unique=True, return_indices=True)
+    rough[i, j] = -np.inf
+
+    least = scores[:, -1].astype(float)
+    if len(ids) >= k and (found[:, -1] == _NO_ID).any():
+        least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k] - error)
+    least = np.nextafter((least - error).astype(kind), kind(-np.inf))
+    i, j = np.divmod(np.flatnonzero(rough >= least[:, None]), len(ids))
     # Whole numbers: exact in double precision as long as the sums stay below 2^53.
-    scores = (left[:, :shared] @ right[:, :shared].T).astype(np.int64)
-    scores[own_ids[:, None] == ids[None, :]] = np.iinfo(np.int64).min
-    return scores, ids
+    exact = np.empty(len(i), np.int64)
+    for at in range(0, len(i), 1 << 16):
+        part = slice(at, at + (1 << 16))
+        exact[part] = np.einsum("ij,ij->i", left[i[part]], right[j[part]])
+    last, last_id = scores[i, -1], found[i, -1]
+    better = (exact > last) | ((exact == last) & (ids[j] < last_id))
+    i, j, exact = i[better], j[better], exact[better]
+
+    changed = np.unique(i)
+    query = np.concatenate((np.repeat(changed, k), i))
+    score = np.concatenate((scores[changed].ravel(), exact))
+    candidate = np.concatenate((found[changed].ravel(), ids[j]))
+    order = np.lexsort((candidate, -score, query))
+    best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
+    scores[changed], found[changed] = score[best], candidate[best]
 
 
 def nearest(
@@ -77,81 +105,37 @@ def nearest(
     Rows with a null key, a null vector, or null or non-finite components take no part; missing
     components of shorter vectors count as 0. Rows that share a key count as one.
     """
-    spark = vectors.sparkSession
-    candidates = _blocks(_usable(vectors, key, vector).dropDuplicates(["id"]), "block", BLOCK_VECTORS)
-    asked = _blocks(_usable(queries, key, vector).dropDuplicates(["id"]), "queries", BLOCK_QUERIES)
-    reach = asked.agg(F.max("longest")).first()[0], candidates.agg(F.max("longest")).first()[0]
-    result = f"query_id long, rank int, `{key}` long, score long"
-    if None in reach:
-        return spark.createDataFrame([], result)
-    bound = int(reach[0] * reach[1]) + 1
-    # A power of BINS, so that every bin divides into whole bins and no score is counted in two passes.
-    widest = 1
-    while widest * BINS < 2 * bound + 1:
-        widest *= BINS
-    blocks = candidates.agg(F.max("block")).first()[0] + 1
-    facing = candidates.select("block", F.col("ids").alias("v_ids"), F.col("vectors").alias("v_vectors"))
-
-    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            n = [len(ids) // 8 for ids in batch["ids"]]
-            yield batch[["queries", "ids", "vectors", "width"]].assign(
-                low=[np.full(i, -bound).tobytes() for i in n],
-                step=[np.full(i, widest).tobytes() for i in n],
-                above=[np.zeros(i, np.int64).tobytes() for i in n],
-            )
-
-    def meet(state: DataFrame) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-        return state.select("*", every).join(facing, "block")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                own = np.frombuffer(row.ids, np.int64)
-                low, step = np.frombuffer(row.low, np.int64)[:, None], np.frombuffer(row.step, np.int64)[:, None]
-                scores, _ = _scores(row, own)
-                inside = (scores >= low) & (scores < low + step * BINS)
-                bins = (scores - low) // step + np.arange(len(own))[:, None] * BINS
-                counts = np.bincount(bins[inside], minlength=len(own) * BINS)
-                yield pd.DataFrame({"queries": [row.queries], "counts": [counts.astype(np.int64).tobytes()]})
-
-    def narrow(key_: tuple, own: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        row = own.iloc[0]
-        low, step, above = (np.frombuffer(row[c], np.int64).copy() for c in ("low", "step", "above"))
-        counts = sum(np.frombuffer(c, np.int64) for c in counted["counts"]).reshape(len(low), BINS)
-        from_top = counts[:, ::-1].cumsum(axis=1)
-        reached = above[:, None] + from_top >= k
-        place = np.where(reached.any(axis=1), reached.argmax(axis=1), BINS - 1)
-        every = np.arange(len(low))
-        above += from_top[every, place] - counts[every, BINS - 1 - place]
-        low += (BINS - 1 - place) * step
-        return own.assign(low=[low.tobytes()], step=[np.maximum(step // BINS, 1).tobytes()], above=[above.tobytes()])
-
-    def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    candidates = _blocks(vectors, key, vector, BLOCK_VECTORS).select(
+        (F.col("block") % STRIPES).alias("stripe"), *[F.col(c).alias(f"v_{c}") for c in ("ids", "small", "vectors")]
+    )
+    stripes = F.explode(F.sequence(F.lit(0), F.lit(STRIPES - 1))).alias("stripe")
+    asked = _blocks(queries, key, vector, BLOCK_QUERIES).select("*", stripes)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = {}
         for batch in batches:
             for row in batch.itertuples():
-                own = np.frombuffer(row.ids, np.int64)
-                kth, above = np.frombuffer(row.low, np.int64), np.frombuffer(row.above, np.int64)
-                scores, ids = _scores(row, own)
-                order = np.argsort(ids)
-                for i, query in enumerate(own):
-                    ordered = scores[i, order]
-                    better = order[ordered > kth[i]]
-                    ties = order[ordered == kth[i]][: k - above[i]]
-                    chosen = np.concatenate((better, ties))
-                    yield pd.DataFrame({"query_id": query, key: ids[chosen], "score": scores[i, chosen]})
-
-    state = stored(asked.drop("longest").mapInPandas(begin, _STATE), "nearest_state")
-    width = widest
-    while True:
-        counted = meet(state).mapInPandas(count, "queries int, counts binary")
-        state = stored(
-            state.groupBy("queries").cogroup(counted.groupBy("queries")).applyInPandas(narrow, _STATE), "nearest_state"
+                own, left = _unpacked(row.ids, row.small, row.vectors)
+                ids, right = _unpacked(row.v_ids, row.v_small, row.v_vectors)
+                if row.block not in best:
+                    best[row.block] = own, np.full((len(own), k), _NO_SCORE), np.full((len(own), k), _NO_ID)
+                _, scores, found = best[row.block]
+                for at in range(0, len(ids), COLUMNS):
+                    _improve(scores, found, own, left, ids[at : at + COLUMNS], right[at : at + COLUMNS])
+        for block, (own, scores, found) in best.items():
+            yield pd.DataFrame({"block": [block], "ids": [own.tobytes()], "scores": [scores.tobytes()], "found": [found.tobytes()]})
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        own = np.frombuffer(parts["ids"].iloc[0], np.int64)
+        scores, found = (
+            np.concatenate([np.frombuffer(p, np.int64).reshape(len(own), k) for p in parts[c]], axis=1) for c in ("scores", "found")
         )
-        if width == 1:
-            break
-        width //= BINS
-    best = meet(state).mapInPandas(select, f"query_id long, `{key}` long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
-    return best.select("query_id", rank.alias("rank"), key, "score").where(F.col("rank") <= k)
+        order = np.lexsort((found, -scores))[:, :k]
+        scores, found = np.take_along_axis(scores, order, axis=1), np.take_along_axis(found, order, axis=1)
+        query, place = np.nonzero(scores > _NO_SCORE)
+        return pd.DataFrame({"query_id": own[query], "rank": place + 1, key: found[query, place], "score": scores[query, place]})
+
+    # The hint keeps the queries, which grow with the vectors, from being broadcast.
+    met = candidates.join(asked.hint("shuffle_hash"), "stripe").drop("stripe")
+    best = met.mapInPandas(search, "block int, ids binary, scores binary, found binary")
+    return best.groupBy("block").applyInPandas(merge, f"query_id long, rank int, `{key}` long, score long")

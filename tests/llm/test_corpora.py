@@ -125,6 +125,27 @@ def test_nearest_keeps_all_of_scores_that_lie_close_together(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_nearest_meets_all_blocks_in_one_pass(spark, monkeypatch):
+    """Many small blocks, many equal vectors, and no further jobs to narrow the scores down."""
+    for name, size in (("BLOCK_VECTORS", 40), ("BLOCK_QUERIES", 4), ("COLUMNS", 16)):
+        monkeypatch.setattr(f"crease.llm.nearest.{name}", size, raising=False)
+    r = np.random.default_rng(3)
+    whole = r.integers(-3000, 3000, (400, 5))
+    whole[100:250] = whole[100]
+    df = spark.createDataFrame([(i, [float(x) / 1024 for x in v]) for i, v in enumerate(whole)], "vec_id long, embedding array<double>")
+    spark.sparkContext.setJobGroup("nearest", "nearest")
+    try:
+        got = nearest(df, df.where("vec_id % 20 = 0")).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    expected = []
+    for q in range(0, 400, 20):
+        best = sorted((-int(whole[q] @ whole[i]), i) for i in range(400) if i != q)[:10]
+        expected += [(q, n + 1, i, -score) for n, (score, i) in enumerate(best)]
+    assert sorted(map(tuple, got)) == expected
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("nearest")) < 12
+
+
 ODD_TEXTS = ["", "a  b", "\n\n", "Tab\there", "<|endoftext|> x", "é漢 😀\nq", "a b", None, " lead", "The cat sat. The cat sat.", "It's 12,5%\n- no"]
 
 
