@@ -8,7 +8,7 @@ import re
 import pytest
 
 from crease.functions.joins import with_extras
-from crease.operators import batting, bowling, players, quality, teams
+from crease.operators import auction, batting, bowling, players, quality, teams
 from crease.sources.tables import Tables
 
 
@@ -53,7 +53,11 @@ def test_season_filter_reaches_the_scan(t):
 
 
 @pytest.mark.parametrize(
-    "build", [bowling.extras_conceded, bowling.wickets_by_bowling_style, bowling.bowler_venue_totals, quality.validate_match_logs]
+    "build",
+    [
+        bowling.extras_conceded, bowling.wickets_by_bowling_style, bowling.bowler_venue_totals, quality.validate_match_logs,
+        players.all_rounders, auction.role_scores,
+    ],
 )
 def test_no_task_remembers_every_delivery(t, build):
     """Copies are dropped where few rows are left, not among all deliveries."""
