@@ -14,11 +14,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.joins import names, with_dismissals, with_match
+from crease.functions.deliveries import innings_totals
+from crease.functions.joins import names, with_match
 from crease.functions.measures import exact_ratio, safe_ratio
+from crease.operators.bowling import credited_dismissals
 from crease.operators.sql_common import CLEAN_VIEWS_SQL
 from crease.sources.sinks import checkpointed
-from crease.sources.tables import DELIVERY_KEY, Tables
+from crease.sources.tables import Tables
 
 LOTS_SQL = CLEAN_VIEWS_SQL.rstrip() + """,
 l AS (SELECT DISTINCT * FROM auction_lot)
@@ -31,18 +33,15 @@ l AS (SELECT DISTINCT * FROM auction_lot)
 def player_matches(t: Tables) -> DataFrame:
     """Per (player, match) in which they faced or bowled a delivery: ``faced``, ``scored`` (deliveries
     faced with recorded runs), ``runs``, ``bowled`` and ``wickets`` (rows naming a player)."""
-    balls = with_dismissals(t.deliveries.select(*DELIVERY_KEY, "striker", "bowler", "runs_scored"), t)
-    # Both sides are summed per match before they meet, so a hot player is one row per match.
-    batting = balls.groupBy("match_id", F.col("striker").alias("player_id")).agg(
-        F.count(F.lit(1)).alias("faced"), F.count("runs_scored").alias("scored"),
-        F.coalesce(F.sum("runs_scored"), F.lit(0)).alias("runs"), F.lit(0).cast("long").alias("bowled"), F.lit(0).cast("long").alias("wickets"),
-    )
     none = F.lit(0).cast("long")
-    bowling = balls.groupBy("match_id", F.col("bowler").alias("player_id")).agg(
-        none.alias("faced"), none.alias("scored"), none.alias("runs"),
-        F.count(F.lit(1)).alias("bowled"), F.sum("named_outs").alias("wickets"),
+    # Both sides are summed per innings before they meet, so a hot player is one row per innings.
+    batting = innings_totals(t, "striker").select(
+        "match_id", F.col("striker").alias("player_id"), F.col("balls").alias("faced"), "scored",
+        F.coalesce("runs", none).alias("runs"), none.alias("bowled"), none.alias("wickets"),
     )
-    return batting.union(bowling).groupBy("match_id", "player_id").agg(
+    bowling = innings_totals(t, "bowler").select("match_id", "bowler", none, none, none, "balls", none)
+    wickets = credited_dismissals(t, named_only=True).select("match_id", "bowler", none, none, none, none, F.lit(1).cast("long"))
+    return batting.union(bowling).union(wickets).groupBy("match_id", "player_id").agg(
         *[F.sum(c).alias(c) for c in ("faced", "scored", "runs", "bowled", "wickets")]
     )
 

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from crease.functions.joins import with_extras
-from crease.operators import auction, batting, bowling, players, quality, teams
+from crease.operators import auction, batting, bowling, market, players, quality, teams
 from crease.sources.tables import Tables
 
 
@@ -56,7 +56,7 @@ def test_season_filter_reaches_the_scan(t):
     "build",
     [
         bowling.extras_conceded, bowling.wickets_by_bowling_style, bowling.bowler_venue_totals, quality.validate_match_logs,
-        players.all_rounders, auction.role_scores,
+        players.all_rounders, auction.role_scores, market.player_matches,
     ],
 )
 def test_no_task_remembers_every_delivery(t, build):
