@@ -35,6 +35,8 @@ from crease.llm.word_hashes import in_chunks, mix, shingle_sets
 COORDINATES = 32
 BLOCK_TEXTS = 256
 """Texts still apart are compared with each other in blocks of about this many."""
+TASK_TEXTS = 8 * BLOCK_TEXTS
+"""Clusters that fit one block are compared together, about this many of their texts at a time."""
 SPREAD = 64
 """Number of tasks over which the texts of one cluster are dealt when its size is joined to them."""
 MISS_CHANCE = 1e-6
@@ -129,11 +131,10 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, matches: int) -> D
     alike = (F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent) & (
         F.size(F.array_intersect("signature_a", "signature_b")) >= matches
     )
-    likely = stored(
+    likely = (
         pairs.join(side("b", "n_shingles", "signature").hint("merge"), "b")
         .join(side("a", "n_shingles", "signature").hint("merge"), "a")
-        .where(alike).select("a", "b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("total")),
-        "near_copies_pairs",
+        .where(alike).select("a", "b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("total"))
     )
     both = likely.join(side("b", "shingles").hint("merge"), "b").join(side("a", "shingles").hint("merge"), "a")
     both = both.select("a", "b", "total", common("shingles_a", "shingles_b").alias("common"))
@@ -156,10 +157,14 @@ def _apart(placed: DataFrame) -> DataFrame:
     return _spread_over(placed, several.select("cluster", "blocks"), "cluster")
 
 
-def _dealt(texts: DataFrame) -> DataFrame:
+def _shared_tasks(placed: DataFrame) -> int:
+    """Over how many tasks the clusters of ``placed`` that fit one block are dealt."""
+    return max(int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")), placed.count() // TASK_TEXTS)
+
+
+def _dealt(texts: DataFrame, shared_tasks: int) -> DataFrame:
     """``texts`` of clusters cut into ``blocks``, with the ``task`` in which they are compared. A cluster
     of several blocks has a task for every pair of blocks; clusters that fit one block share tasks."""
-    shared_tasks = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = F.pmod(F.hash("id"), "blocks").alias("block")
     dealt = texts.select("*", own).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     task = F.when(
@@ -168,7 +173,7 @@ def _dealt(texts: DataFrame) -> DataFrame:
     return dealt.withColumn("task", task).drop("blocks", "other")
 
 
-def _colliding(lists: DataFrame, percent: int, matches: int) -> DataFrame:
+def _colliding(lists: DataFrame, shared_tasks: int, percent: int, matches: int) -> DataFrame:
     """Connects (a, b) every two groups that have two texts in one list whose signatures agree in at
     least ``matches`` coordinates, directly or through other groups. ``prints`` holds two bytes of
     each coordinate, so texts seem to agree a little more often than they do, never less."""
@@ -203,10 +208,10 @@ def _colliding(lists: DataFrame, percent: int, matches: int) -> DataFrame:
         joined = np.flatnonzero(label != np.arange(len(names)))
         return pd.DataFrame({"a": names[joined], "b": names[label[joined]]})
 
-    return _dealt(lists).groupBy("task").applyInPandas(count, "a long, b long")
+    return _dealt(lists, shared_tasks).groupBy("task").applyInPandas(count, "a long, b long")
 
 
-def _linked_in_blocks(texts: DataFrame, percent: int, matches: int) -> DataFrame:
+def _linked_in_blocks(texts: DataFrame, shared_tasks: int, percent: int, matches: int) -> DataFrame:
     """Links (a, b) between texts of one cluster that are in different groups."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -232,7 +237,7 @@ def _linked_in_blocks(texts: DataFrame, percent: int, matches: int) -> DataFrame
                             groups[groups == groups[j]] = groups[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return _dealt(texts).groupBy("task").applyInPandas(compare, "a long, b long")
+    return _dealt(texts, shared_tasks).groupBy("task").applyInPandas(compare, "a long, b long")
 
 
 def near_copy_groups(
@@ -260,18 +265,24 @@ def near_copy_groups(
     full = stored(texts.join(posted.hint("merge"), "id"), "near_copies_sets")
 
     smallest = posts.groupBy("value").agg(F.min("id").alias("a"))
-    met = stored(posts.join(smallest.hint("merge"), "value").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "near_copies_met")
+    met = posts.join(smallest.hint("merge"), "value").where("id <> a").select("a", F.col("id").alias("b"))
+    # Dealt by b, repeated pairs lie together and so does what joins them next.
+    met = met.repartition("b").distinct()
     links = stored(_linked(met, full, percent, matches), "near_copies_links")
     groups = components(links)
 
-    lists = posts.join(groups.hint("merge"), "id", "left").select("id", F.col("value").alias("cluster"), F.coalesce("component", "id").alias("group"))
+    lists = stored(
+        posts.join(groups.hint("merge"), "id", "left").select("id", F.col("value").alias("cluster"), F.coalesce("component", "id").alias("group")),
+        "near_copies_lists",
+    )
     prints = F.transform("signature", lambda x: F.shiftright(x, 48).cast("short")).alias("prints")
-    alike = _colliding(_apart(lists).join(texts.select("id", "n_shingles", prints).hint("merge"), "id"), percent, matches)
+    several = _apart(lists).join(texts.select("id", "n_shingles", prints).hint("merge"), "id")
+    alike = _colliding(several, _shared_tasks(lists), percent, matches)
     clusters = components(stored(alike, "near_copies_alike")).select(F.col("id").alias("group"), F.col("component").alias("cluster"))
-    placed = _spread_over(lists.select("id", "group").distinct(), clusters, "group")
+    placed = stored(_spread_over(lists.select("id", "group").distinct(), clusters, "group"), "near_copies_placed")
     left = full.join(_apart(placed).hint("merge"), "id")
-    more = stored(_linked_in_blocks(left, percent, matches), "near_copies_more")
-    groups = components(links.union(more))
+    more = stored(_linked_in_blocks(left, _shared_tasks(placed), percent, matches), "near_copies_more")
+    groups = components(groups.union(more).toDF("a", "b"))
 
     named = texts.join(groups.hint("merge"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return signed.join(named.hint("merge"), "digest", "left").select(

@@ -94,6 +94,22 @@ def test_near_copies_gather_no_table_on_the_driver(spark, monkeypatch):
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
 
 
+def test_groups_around_their_smallest_node_take_one_round(spark, monkeypatch):
+    links = [(a, b) for a in (1, 100, 200) for b in range(a + 1, a + 9)] + [(5, 5), (None, 3), (2, 1)]
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(b, a) for a in (1, 100, 200) for b in range(a, a + 9)] and len(written) == 1
+
+
+def test_components_of_long_chains_and_no_links(spark):
+    order = list(range(60))
+    random.Random(3).shuffle(order)
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert sorted(map(tuple, components.components(chain).collect())) == [(i, 0) for i in range(60)]
+    assert components.components(chain.limit(0)).count() == 0
+
+
 def test_nearest_equals_all_pairs_with_ties(spark):
     r = np.random.default_rng(5)
     vectors = np.round(r.normal(0, 0.3, (300, 6)), 1)
