@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.sources.sinks import checkpointed
+from crease.sources.sinks import bucketed, checkpointed
 
 
 def two_way_effects(
@@ -23,13 +23,21 @@ def two_way_effects(
     ``penalty`` must be above 0, which makes the solution unique.
 
     Column effects follow from row effects directly, so only the row effects are solved for, by
-    conjugate gradients scaled by the diagonal. A step costs two joins with the cells. Fails if the
+    conjugate gradients scaled by the diagonal. A step costs two joins with the cells, which are stored
+    in buckets of either key, so that only sums per key are shuffled. Fails if the
     residual is not below ``tolerance`` of the first one after ``max_iterations`` steps.
     """
     if penalty <= 0:
         raise ValueError("penalty must be above 0")
-    by_row = checkpointed(cells.select("row", "col", F.col("n").cast("double").alias("n"), "total").repartition("row"))
-    by_col = checkpointed(by_row.repartition("col"))
+    cells = cells.select("row", "col", F.col("n").cast("double").alias("n"), "total")
+    with bucketed(cells, "row") as by_row, bucketed(cells, "col") as by_col:
+        return _solved(by_row, by_col, penalty, tolerance, max_iterations)
+
+
+def _solved(
+    by_row: DataFrame, by_col: DataFrame, penalty: float, tolerance: float, max_iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """The effects, from the cells in buckets of their row and of their column."""
     cols = checkpointed(
         by_col.groupBy("col").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
@@ -75,7 +83,7 @@ def two_way_effects(
         raise RuntimeError(f"effects not found to {tolerance} within {max_iterations} steps")
     effects = state.select("row", "x")
     pull = by_row.join(effects, "row").groupBy("col").agg(F.sum(F.col("n") * F.col("x")).alias("pull"))
-    columns = cols.join(pull, "col").select(
+    columns = checkpointed(cols.join(pull, "col").select(
         F.col("col").alias("key"), ((F.col("total") - F.col("pull")) / col_weight).alias("effect"), F.col("n").cast("long").alias("n")
-    )
+    ))
     return state.select(F.col("row").alias("key"), F.col("x").alias("effect"), F.col("n").cast("long").alias("n")), columns

@@ -9,10 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.functions.deliveries import meeting_totals
 from crease.functions.joins import with_dismissals, with_extras, with_season_year
 from crease.functions.least_squares import two_way_effects
 from crease.functions.measures import safe_ratio
 from crease.operators.sql_common import CLEAN_VIEWS_SQL
+from crease.sources.sinks import checkpointed
 from crease.sources.tables import DELIVERY_KEY, Tables
 
 # --------------------------------------------------------------------------------------------
@@ -26,9 +28,9 @@ def opposition_adjusted_ratings(t: Tables, penalty: float = 50) -> DataFrame:
     fitted together; ``penalty`` draws the effects of players with few deliveries towards 0.
     Deliveries without recorded runs don't count, nor do players with only such deliveries.
     """
-    scored = t.deliveries.where(F.col("runs_scored").isNotNull())
-    met = scored.groupBy(F.col("striker").alias("row"), F.col("bowler").alias("col")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("runs_scored").alias("runs")
+    met = checkpointed(
+        meeting_totals(t).where(F.col("scored") > 0)
+        .select(F.col("striker").alias("row"), F.col("bowler").alias("col"), F.col("scored").alias("n"), "runs")
     )
     mean = met.agg(F.sum("runs") / F.sum("n")).first()[0] or 0.0
     cells = met.select("row", "col", "n", (F.col("runs") - F.lit(mean) * F.col("n")).alias("total"))

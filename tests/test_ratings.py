@@ -6,7 +6,9 @@ import os
 import numpy as np
 import pytest
 
+from crease.functions.least_squares import two_way_effects
 from crease.operators import ratings
+from crease.sources.sinks import bucketed
 from crease.sources.tables import Tables
 from league import D, delivery, league, sheet
 
@@ -48,6 +50,31 @@ def test_adjusted_ratings_credit_runs_against_good_bowlers(spark):
     assert got[3, "batter"].balls == 80
 
 
+def test_the_pairs_stay_in_place_while_effects_are_sought(spark):
+    pairs = spark.range(1000).selectExpr("id % 37 AS row", "id % 41 AS col", "1D AS n")
+    effects = pairs.groupBy("col").count().hint("merge")
+    with bucketed(pairs, "col") as stored:
+        joined = stored.hint("merge").join(effects, "col").groupBy("col").sum("n", "count")
+        plan = joined._jdf.queryExecution().sparkPlan().toString() + joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1  # the effects' own
+        assert joined.count() == 41
+        assert sorted(stored.collect()) == sorted(pairs.collect())
+    before = {table.name for table in spark.catalog.listTables()}
+    batters, bowlers = two_way_effects(pairs.groupBy("row", "col").agg({"n": "sum"}).toDF("row", "col", "n").selectExpr("*", "row * n AS total"), 1)
+    assert {table.name for table in spark.catalog.listTables()} == before
+    assert (batters.count(), bowlers.count()) == (37, 41)
+
+
+def test_adjusted_ratings_count_copies_of_deliveries_once(spark):
+    balls = [delivery(m, 1, over, ball, 1, 2, 1 + ball % 2, 9, 11, ball % 7) for m in (1, 2) for over in range(1, 21) for ball in range(1, 18)]
+    once, twice = (
+        {(r.player_id, r.role): r for r in ratings.opposition_adjusted_ratings(league(spark, ball_by_ball=rows)).collect()}
+        for rows in (balls, balls + balls[::3])
+    )
+    assert once[11, "bowler"].balls == twice[11, "bowler"].balls == len(balls)
+    assert all(abs(once[k].adjusted_runs_per_ball - twice[k].adjusted_runs_per_ball) < 1e-12 for k in once)
+
+
 def test_adjusted_ratings_without_runs_are_empty_and_need_a_penalty(spark):
     nothing = league(spark, ball_by_ball=[delivery(1, 1, 1, 1, 1, 2, 1, 2, 3, None)])
     assert ratings.opposition_adjusted_ratings(nothing).count() == 0
